@@ -132,6 +132,7 @@ LOAD_AUDIT = TableSpec(
         ColumnSpec("complete", "BOOLEAN", "True when the load reached a short page with no gap."),
     ),
     comment="Rows per API page and running totals of every load, the ingestion audit trail.",
+    partition_by=("fleet",),
 )
 
 INCOMPLETE_LOADS = TableSpec(
@@ -146,4 +147,5 @@ INCOMPLETE_LOADS = TableSpec(
         ColumnSpec("bad_fetches", "BIGINT", "Failed, empty or cut-off responses of the load."),
     ),
     comment="API loads left out of the core tables because they are incomplete.",
+    partition_by=("fleet",),
 )

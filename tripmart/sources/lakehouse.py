@@ -9,6 +9,8 @@ shared storage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.schemas import TableSpec
@@ -82,6 +84,19 @@ class Lakehouse:
         name = self.declare(spec)
         self._aligned(spec, df).write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
 
+    def overwrite_partition(self, spec: TableSpec, df: DataFrame, values: dict[str, str]) -> None:
+        """Replace one static partition, clearing it even when ``df`` is empty."""
+        name = self.declare(spec)
+        view = f"_tripmart_{uuid.uuid4().hex[:12]}"
+        stored = [c for c in self.spark.table(name).columns if c not in values]
+        df.select(*stored).createOrReplaceTempView(view)
+        part = ", ".join(f"`{k}` = {_quote(v)}" for k, v in values.items())
+        cols = ", ".join(f"`{c}`" for c in stored)
+        try:
+            self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({part}) SELECT {cols} FROM {view}")
+        finally:
+            self.spark.catalog.dropTempView(view)
+
     def append(self, spec: TableSpec, df: DataFrame) -> None:
         """Add rows, matching columns by name."""
         name = self.declare(spec)
