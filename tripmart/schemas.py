@@ -149,3 +149,67 @@ INCOMPLETE_LOADS = TableSpec(
     comment="API loads left out of the core tables because they are incomplete.",
     partition_by=("fleet",),
 )
+
+
+def stream_table(base: TableSpec, table: str, comment: str) -> TableSpec:
+    """A stream-maintained copy of ``base`` with one partition per micro-batch and key.
+
+    Writing each micro-batch into its own static partition makes a replayed
+    batch overwrite, not repeat, what it wrote before.
+    """
+    keys = tuple(base.partition_by)
+    return TableSpec(
+        layer=base.layer,
+        table=table,
+        columns=base.columns + (ColumnSpec("batch_id", "BIGINT", "Micro-batch of the stream that wrote the rows."),),
+        comment=comment,
+        partition_by=keys + ("batch_id",),
+    )
+
+
+SILVER_STREAM = stream_table(
+    SILVER_TRIPS, "trips_refined_stream",
+    "Silver trips kept current by a stream over appended core rows; same rules as the silver table.",
+)
+REJECTS_STREAM = stream_table(
+    SILVER_REJECTS, "trips_rejected_stream",
+    "Quarantine of streamed core rows that fail a silver rule.",
+)
+
+CORE_STREAM = TableSpec(
+    layer="core",
+    table="trips_by_slice",
+    columns=(
+        ColumnSpec("fleet", "STRING", "Fleet the load requested."),
+        ColumnSpec("vendor_id", "STRING", _VENDOR),
+        ColumnSpec("pickup_datetime", "TIMESTAMP", _PICKUP),
+        ColumnSpec("dropoff_datetime", "TIMESTAMP", _DROPOFF),
+        ColumnSpec("total_amount", "FLOAT", _AMOUNT),
+        ColumnSpec("passenger_count", "FLOAT", _PASSENGERS),
+        ColumnSpec("slice_start", "TIMESTAMP", "Pickup slice the load covered, start inclusive."),
+        ColumnSpec("slice_end", "TIMESTAMP", "Pickup slice the load covered, end exclusive."),
+        ColumnSpec("slice_day", "DATE", "Calendar day of the slice start; the unit rows are replaced in."),
+    ),
+    comment="Core trips of every fleet kept current from streamed API fetches, one winning load per slice.",
+    partition_by=("fleet", "slice_day"),
+)
+
+PAGE_LOG = TableSpec(
+    layer="core",
+    table="page_log",
+    columns=(
+        ColumnSpec("page_id", "BIGINT", "Fetch id."),
+        ColumnSpec("load_id", "BIGINT", "One run over one slice for one fleet."),
+        ColumnSpec("fleet", "STRING", "Fleet the load requested."),
+        ColumnSpec("slice_start", "TIMESTAMP", "Requested pickup slice start, inclusive."),
+        ColumnSpec("slice_end", "TIMESTAMP", "Requested pickup slice end, exclusive."),
+        ColumnSpec("page_offset", "BIGINT", "Requested offset."),
+        ColumnSpec("page_limit", "INT", "Requested page size."),
+        ColumnSpec("fetched_at", "TIMESTAMP", "When the response arrived."),
+        ColumnSpec("status", "INT", "HTTP status of the response."),
+        ColumnSpec("body", "STRING", "Response text."),
+        ColumnSpec("batch_id", "BIGINT", "Micro-batch of the stream that logged the fetch."),
+    ),
+    comment="Every API fetch as it arrived, the raw log the streamed core tables are rebuilt from.",
+    partition_by=("batch_id",),
+)

@@ -67,11 +67,15 @@ class Lakehouse:
         return self.spark.catalog.tableExists(self.name(spec))
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.spark.table(self.name(spec))
+        """The table's current rows; the file listing is refreshed, since streams write
+        through cloned sessions whose writes this session's cache does not see."""
+        name = self.name(spec)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
     def _aligned(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         # insertInto matches by position; select by name in the table's stored order.
-        stored = self.spark.table(self.name(spec)).columns
+        stored = df.sparkSession.table(self.name(spec)).columns
         return df.select(*stored)
 
     def overwrite(self, spec: TableSpec, df: DataFrame) -> None:
@@ -87,15 +91,17 @@ class Lakehouse:
     def overwrite_partition(self, spec: TableSpec, df: DataFrame, values: dict[str, str]) -> None:
         """Replace one static partition, clearing it even when ``df`` is empty."""
         name = self.declare(spec)
+        # The frame's own session: inside foreachBatch it is a clone of this one.
+        session = df.sparkSession
         view = f"_tripmart_{uuid.uuid4().hex[:12]}"
-        stored = [c for c in self.spark.table(name).columns if c not in values]
+        stored = [c for c in session.table(name).columns if c not in values]
         df.select(*stored).createOrReplaceTempView(view)
         part = ", ".join(f"`{k}` = {_quote(v)}" for k, v in values.items())
         cols = ", ".join(f"`{c}`" for c in stored)
         try:
-            self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({part}) SELECT {cols} FROM {view}")
+            session.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({part}) SELECT {cols} FROM {view}")
         finally:
-            self.spark.catalog.dropTempView(view)
+            session.catalog.dropTempView(view)
 
     def append(self, spec: TableSpec, df: DataFrame) -> None:
         """Add rows, matching columns by name."""

@@ -140,15 +140,16 @@ def objects_of(pages: DataFrame, page_ids: DataFrame, fleet: Fleet | str | None
     keys = as_fleet(fleet).api_keys if fleet is not None else all_keys()
     selected = semi_join_checked(pages, page_ids.select("page_id"), "page_id", max_broadcast_rows)
     return selected.select(
-        "page_id", "load_id", "fleet",
+        "page_id", "load_id", "fleet", "slice_start", "slice_end",
         F.posexplode(decoded_body("body", keys)).alias("ordinal", "o"),
     )
 
 
-def typed_trips(objects: DataFrame, fleet: Fleet | str) -> DataFrame:
+def typed_trips(objects: DataFrame, fleet: Fleet | str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Core-typed trip rows of one fleet: text vendor code, ISO times, 32-bit numbers."""
     fl = as_fleet(fleet)
     return objects.select(
+        *keep,
         F.col("o.vendorid").alias("vendor_id"),
         parse_iso_timestamp(F.col(f"o.{fl.pickup}")).alias(fl.pickup),
         parse_iso_timestamp(F.col(f"o.{fl.dropoff}")).alias(fl.dropoff),
