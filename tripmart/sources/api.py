@@ -1,3 +1,258 @@
-"""Placeholder replaced below."""
-def fetch_trip_pages(spark, folder):
-    raise NotImplementedError
+"""The paged trip API as a Spark data source, fetched in parallel pickup slices.
+
+``spark.read.format("trip_api")`` returns a page log: one row per HTTP fetch,
+failures included, in the layout the core loads read. The load window is
+split into half-open pickup slices; each slice is one input partition, paged
+on an executor at offsets 0, L, 2L, ... until a short page. The request asks
+only for the five trip columns (``$select``), lets the server apply the slice
+(``$where``) and orders by every selected column (``$order``), so ties cannot
+move across a page boundary. A failed or cut-off response is logged and
+retried with a pause; after ``max_retries`` the task fails, and with it the
+job, so a partial load is never taken for a finished one.
+
+Options: ``url`` (an ``http(s)://`` endpoint, or a folder written by
+``write_replay`` for offline use), ``fleet``, ``start`` and ``end`` (ISO text,
+the half-open window), ``slice_minutes`` (default 1440), ``slices`` (a JSON
+list of ``[start, end]`` pairs instead of regular slicing), ``page_size``
+(default 50000), ``pause_seconds`` (between pages, default 0),
+``max_retries`` (default 3), ``timeout_seconds`` (default 60), ``token_env``
+(name of an environment variable holding the app token, so the token never
+appears in a plan or log), ``run_id`` (numbers the loads) and ``max_slices``
+(default 10000; the slice count multiplies the request rate).
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import os
+import time
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+from tripmart.fleets import FLEETS, fleet as as_fleet
+
+PAGE_LOG_SCHEMA = (
+    "page_id BIGINT, load_id BIGINT, fleet STRING, slice_start TIMESTAMP, slice_end TIMESTAMP, "
+    "page_offset BIGINT, page_limit INT, fetched_at TIMESTAMP, status INT, body STRING"
+)
+ISO = "%Y-%m-%dT%H:%M:%S"
+
+
+class SlicePartition(InputPartition):
+    def __init__(self, index: int, start: str, end: str):
+        super().__init__(index)
+        self.index = index
+        self.start = start
+        self.end = end
+
+
+def _parse(text: str) -> dt.datetime:
+    return dt.datetime.fromisoformat(text)
+
+
+def regular_slices(start: str, end: str, minutes: int) -> list[tuple[str, str]]:
+    """Half-open pickup slices of ``minutes`` covering [start, end)."""
+    lo, hi, step = _parse(start), _parse(end), dt.timedelta(minutes=minutes)
+    out = []
+    while lo < hi:
+        out.append((lo.strftime(ISO), min(lo + step, hi).strftime(ISO)))
+        lo += step
+    return out
+
+
+def request_params(fleet_name: str, start: str, end: str, offset: int, limit: int) -> dict[str, str]:
+    fl = as_fleet(fleet_name)
+    columns = ", ".join(fl.api_keys)
+    return {
+        "$select": columns,
+        "$where": f"{fl.pickup} >= '{start}' AND {fl.pickup} < '{end}'",
+        "$order": ", ".join(f"{c} ASC" for c in (fl.pickup, fl.dropoff, "vendorid", "total_amount", "passenger_count")),
+        "$limit": str(limit),
+        "$offset": str(offset),
+    }
+
+
+def http_fetch(url: str, params: dict[str, str], token: str | None, timeout: float) -> tuple[int, str | None]:
+    """One GET; returns the status and the body text, never raising on HTTP errors."""
+    import urllib.error
+    import urllib.parse
+    import urllib.request
+
+    request = urllib.request.Request(f"{url}?{urllib.parse.urlencode(params)}")
+    if token:
+        request.add_header("X-App-Token", token)
+    try:
+        with urllib.request.urlopen(request, timeout=timeout) as response:
+            return response.status, response.read().decode("utf-8", errors="replace")
+    except urllib.error.HTTPError as error:
+        return error.code, error.read().decode("utf-8", errors="replace")
+    except (urllib.error.URLError, TimeoutError, OSError) as error:
+        return 599, str(error)
+
+
+def replay_fetch(folder: str, fleet_name: str, start: str, offset: int, limit: int) -> tuple[int, str]:
+    """Serve one page from a replay folder as the API would: ordered objects [offset, offset + limit)."""
+    fl = as_fleet(fleet_name)
+    folder = folder[len("file:"):] if folder.startswith("file:") else folder
+    path = os.path.join(folder, f"fleet={fl.name}", f"slice={start.replace(':', '')}")
+    objects = []
+    if os.path.isdir(path):
+        for name in sorted(os.listdir(path)):
+            if name.startswith("part-"):
+                with open(os.path.join(path, name), encoding="utf-8") as handle:
+                    objects += [json.loads(line) for line in handle if line.strip()]
+    keys = (fl.pickup, fl.dropoff, "vendorid", "total_amount", "passenger_count")
+    objects.sort(key=lambda o: tuple((o.get(k) is not None, o.get(k) or "") for k in keys))
+    page = [{k: v for k, v in o.items() if v is not None} for o in objects[offset:offset + limit]]
+    return 200, json.dumps(page)
+
+
+def _is_array(body: str | None) -> int | None:
+    """Number of objects in a body that is a JSON array of objects, else None."""
+    if body is None:
+        return None
+    try:
+        value = json.loads(body)
+    except ValueError:
+        return None
+    if not isinstance(value, list) or not all(isinstance(o, dict) for o in value):
+        return None
+    return len(value)
+
+
+class TripApiReader(DataSourceReader):
+    def __init__(self, options: dict[str, str]):
+        self.url = options["url"]
+        self.fleet = as_fleet(options.get("fleet", "yellow")).name
+        self.page_size = int(options.get("page_size", 50000))
+        self.pause = float(options.get("pause_seconds", 0))
+        self.max_retries = int(options.get("max_retries", 3))
+        self.timeout = float(options.get("timeout_seconds", 60))
+        self.token_env = options.get("token_env")
+        self.run_id = int(options.get("run_id", 0))
+        if "slices" in options:
+            self.slices = [tuple(s) for s in json.loads(options["slices"])]
+        else:
+            self.slices = regular_slices(options["start"], options["end"], int(options.get("slice_minutes", 1440)))
+        limit = int(options.get("max_slices", 10000))
+        if len(self.slices) > limit:
+            raise ValueError(f"{len(self.slices)} slices exceed max_slices={limit}; use longer slices")
+
+    def partitions(self) -> list[SlicePartition]:
+        return [SlicePartition(i, s, e) for i, (s, e) in enumerate(self.slices)]
+
+    def _fetch(self, start: str, end: str, offset: int) -> tuple[int, str | None]:
+        if self.url.startswith(("http://", "https://")):
+            token = os.environ.get(self.token_env) if self.token_env else None
+            return http_fetch(self.url, request_params(self.fleet, start, end, offset, self.page_size), token, self.timeout)
+        return replay_fetch(self.url, self.fleet, start, offset, self.page_size)
+
+    def read(self, partition: SlicePartition) -> Iterator[tuple]:
+        load_id = self.run_id * 1_000_000 + partition.index
+        slice_start, slice_end = _parse(partition.start), _parse(partition.end)
+        fetch_no, offset = 0, 0
+        while True:
+            for attempt in range(self.max_retries + 1):
+                status, body = self._fetch(partition.start, partition.end, offset)
+                fetch_no += 1
+                yield (
+                    load_id * 10_000 + fetch_no, load_id, self.fleet, slice_start, slice_end,
+                    offset, self.page_size, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), status, body,
+                )
+                rows = _is_array(body) if status == 200 else None
+                if rows is not None:
+                    break
+                if attempt == self.max_retries:
+                    raise RuntimeError(
+                        f"{self.fleet} slice {partition.start} offset {offset}: no good response "
+                        f"after {self.max_retries + 1} attempts (last status {status})"
+                    )
+                time.sleep(self.pause or 1.0)
+            if rows < self.page_size:
+                return
+            offset += self.page_size
+            if self.pause:
+                time.sleep(self.pause)
+
+
+class TripApiSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "trip_api"
+
+    def schema(self) -> str:
+        return PAGE_LOG_SCHEMA
+
+    def reader(self, schema) -> TripApiReader:
+        return TripApiReader(self.options)
+
+
+def register(spark: SparkSession) -> None:
+    spark.dataSource.register(TripApiSource)
+
+
+def write_replay(trips: DataFrame, folder: str) -> None:
+    """Write decoded trip objects (``fleet``, ``slice_start`` and the text values) as a replay folder.
+
+    One sub-folder per fleet and slice holds the objects as JSON lines; the
+    replay transport then serves them page by page like the live API.
+    """
+    out = trips.select(
+        "fleet",
+        F.date_format("slice_start", "yyyy-MM-dd'T'HHmmss").alias("slice"),
+        F.to_json(F.col("o")).alias("value"),
+    )
+    out.write.mode("overwrite").partitionBy("fleet", "slice").text(folder)
+
+
+def fetch_pages(spark: SparkSession, url: str, fleet: str, slices: list[tuple[str, str]] | None = None,
+                start: str | None = None, end: str | None = None, **options) -> DataFrame:
+    """The page log of one fleet's window fetched from the API in parallel slices."""
+    register(spark)
+    reader = spark.read.format("trip_api").option("url", url).option("fleet", fleet)
+    if slices is not None:
+        reader = reader.option("slices", json.dumps(slices))
+    else:
+        reader = reader.option("start", start).option("end", end)
+    for key, value in options.items():
+        reader = reader.option(key, str(value))
+    return reader.load()
+
+
+def fetch_trip_pages(spark: SparkSession, folder: str, page_size: int = 1000) -> DataFrame:
+    """Re-fetch every fleet's slices of the page log through the paged source, offline.
+
+    The winning loads of the given page log are written as a replay folder that
+    answers like the API; the source then pages every slice again in parallel
+    with ``page_size`` objects per page. Loading the new page log gives the same
+    trips as loading the original one, whatever the page size.
+    """
+    from tripmart.plans.ingest import PageLog
+    from tripmart.session import run_folder, use_wall_clock
+    from tripmart.sources.tables import TripTables
+
+    use_wall_clock(spark)
+    log = PageLog(TripTables(spark, folder).pages())
+    replay = f"{run_folder(spark, 'replay')}/pages"
+    # The decoded objects of every winning load, values as text, by fleet and slice.
+    write_replay(log.objects(log.latest_loads()), replay)
+    frames = []
+    for run_id, name in enumerate(FLEETS, start=1):
+        slices = [
+            (r["s"], r["e"])
+            for r in log.latest_loads(name)
+            .select(F.date_format("slice_start", "yyyy-MM-dd'T'HH:mm:ss").alias("s"),
+                    F.date_format("slice_end", "yyyy-MM-dd'T'HH:mm:ss").alias("e"))
+            .orderBy("s")
+            .collect()
+        ]
+        if slices:
+            frames.append(fetch_pages(spark, replay, name, slices=slices, page_size=page_size, run_id=run_id))
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out

@@ -1,8 +1,7 @@
 """Structured Streaming jobs that keep the layers current as data arrives."""
 
-from tripmart.sources.api import fetch_trip_pages
 from tripmart.streaming.core_ingest import stream_core_ingest
 from tripmart.streaming.refine import stream_refine_trips
 from tripmart.streaming.vendor_day import stream_vendor_day_counts
 
-__all__ = ["fetch_trip_pages", "stream_core_ingest", "stream_refine_trips", "stream_vendor_day_counts"]
+__all__ = ["stream_core_ingest", "stream_refine_trips", "stream_vendor_day_counts"]
