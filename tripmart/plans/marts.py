@@ -9,7 +9,7 @@ from tripmart.fleets import GREEN, YELLOW
 from tripmart.functions import month_start, trip_date
 from tripmart.operators.aggregates import count_by, flag_above_mean, mean_of
 from tripmart.plans.lake import fresh_lakehouse
-from tripmart.plans.silver import refined_trips
+from tripmart.plans.silver import REFINED_TRIPS_SQL, refined_trips
 from tripmart.schemas import GOLD_VENDOR_DAY
 from tripmart.sources.lakehouse import Lakehouse
 from tripmart.sources.tables import TripTables
@@ -65,3 +65,25 @@ def vendor_day_mean(spark: SparkSession, folder: str) -> DataFrame:
     trips = refined_trips(TripTables(spark, folder)).where(F.col("source") == YELLOW.name)
     counts = count_by(trips, [F.col("vendor_id"), trip_date("pickup_datetime").alias("trip_date")])
     return mean_of(counts)
+
+
+# --- DuckDB statements of what these jobs return, over views named after the tables ---------
+
+
+def _vendor_period_sql(where: str, period: str, period_name: str, flag: str) -> str:
+    return f"""
+WITH c AS (SELECT vendor_id, {period} AS {period_name}, CAST(count(*) AS INTEGER) AS total_trips
+           FROM ({REFINED_TRIPS_SQL}) WHERE {where} GROUP BY ALL)
+SELECT *, COALESCE(total_trips > (SELECT avg(total_trips) FROM c), false) AS {flag} FROM c
+"""
+
+
+_DAY = "CAST(pickup_datetime AS DATE)"
+_MONTH = "CAST(date_trunc('month', pickup_datetime) AS DATE)"
+YELLOW_VENDOR_DAYS_SQL = _vendor_period_sql("source = 'yellow'", _DAY, "trip_date", "is_above_average")
+GREEN_VENDOR_DAYS_SQL = _vendor_period_sql("source = 'green'", _DAY, "trip_date", "is_above_average")
+ALL_FLEET_VENDOR_DAYS_SQL = _vendor_period_sql("true", _DAY, "trip_date", "is_above_average")
+YELLOW_VENDOR_MONTHS_SQL = _vendor_period_sql("source = 'yellow'", _MONTH, "trip_month", "above_average")
+YELLOW_VENDOR_DAY_MEAN_SQL = f"""
+SELECT count(*) AS vendor_days, avg(total_trips) AS mean_trips FROM ({YELLOW_VENDOR_DAYS_SQL})
+"""

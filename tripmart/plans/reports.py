@@ -15,8 +15,13 @@ from pyspark.sql import functions as F
 from tripmart.fleets import GREEN, YELLOW, Fleet
 from tripmart.operators import aggregates as agg
 from tripmart.operators.normalize import normalize_export
-from tripmart.plans.exports import union_wide_exports
-from tripmart.plans.silver import refined_trips
+from tripmart.plans.exports import (
+    NORMALIZED_GREEN_EXPORT_SQL,
+    NORMALIZED_YELLOW_EXPORT_SQL,
+    WIDE_EXPORTS_SQL,
+    union_wide_exports,
+)
+from tripmart.plans.silver import REFINED_TRIPS_SQL, refined_trips
 from tripmart.sources.tables import TripTables
 
 
@@ -121,3 +126,54 @@ def hourly_occupancy_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_occupancy_refined(spark: SparkSession, folder: str) -> DataFrame:
     """Mean passengers by pickup hour in May over silver rows of both fleets."""
     return hourly_occupancy_of(refined_trips(TripTables(spark, folder)))
+
+
+# --- DuckDB statements of what these jobs return, over views named after the tables ---------
+
+def _sums_sql(source_sql: str, when: str) -> str:
+    return f"""SELECT CAST(month({when}) AS INTEGER) AS month, sum(total_amount) AS total_amount_sum
+FROM ({source_sql}) WHERE {when} IS NOT NULL GROUP BY 1"""
+
+
+def _stats_sql(sums_sql: str) -> str:
+    return f"""SELECT count(total_amount_sum) AS count, avg(total_amount_sum) AS mean,
+       stddev_samp(total_amount_sum) AS stddev, min(total_amount_sum) AS min, max(total_amount_sum) AS max
+FROM ({sums_sql})"""
+
+
+def _hourly_sql(source_sql: str, where: str) -> str:
+    return f"""SELECT CAST(hour(pickup_datetime) AS INTEGER) AS hour, avg(passenger_count) AS avg_passenger_count
+FROM ({source_sql}) WHERE pickup_datetime IS NOT NULL AND {where} GROUP BY 1"""
+
+
+YELLOW_REVENUE_BY_DROPOFF_MONTH_SQL = _sums_sql(NORMALIZED_YELLOW_EXPORT_SQL, "tpep_dropoff_datetime")
+YELLOW_REVENUE_BY_PICKUP_MONTH_SQL = _sums_sql(NORMALIZED_YELLOW_EXPORT_SQL, "tpep_pickup_datetime")
+YELLOW_MONTHLY_REVENUE_STATS_SQL = _stats_sql(YELLOW_REVENUE_BY_DROPOFF_MONTH_SQL)
+GREEN_MONTHLY_REVENUE_STATS_SQL = _stats_sql(_sums_sql(NORMALIZED_GREEN_EXPORT_SQL, "lpep_dropoff_datetime"))
+REFINED_YELLOW_MONTHLY_REVENUE_STATS_SQL = _stats_sql(
+    _sums_sql(f"SELECT * FROM ({REFINED_TRIPS_SQL}) WHERE source = 'yellow'", "dropoff_datetime")
+)
+YELLOW_MONTHLY_REVENUE_FORMATTED_SQL = f"""
+SELECT count, format('{{:,.2f}}', mean) AS mean, format('{{:,.2f}}', stddev) AS stddev,
+       format('{{:,.2f}}', min) AS min, format('{{:,.2f}}', max) AS max
+FROM ({YELLOW_MONTHLY_REVENUE_STATS_SQL})
+"""
+REVENUE_BY_FLEET_DROPOFF_MONTH_SQL = f"""
+SELECT source, CAST(month(dropoff_datetime) AS INTEGER) AS month, count(*) AS trips, sum(total_amount) AS total_amount_sum
+FROM ({WIDE_EXPORTS_SQL}) WHERE dropoff_datetime IS NOT NULL GROUP BY ALL
+"""
+MAY_HOURLY_OCCUPANCY_SQL = _hourly_sql(WIDE_EXPORTS_SQL, "month(pickup_datetime) = 5")
+YELLOW_MAY_HOURLY_OCCUPANCY_SQL = _hourly_sql(
+    f"SELECT tpep_pickup_datetime AS pickup_datetime, passenger_count FROM ({NORMALIZED_YELLOW_EXPORT_SQL})",
+    "month(pickup_datetime) = 5",
+)
+MAY_2023_HOURLY_OCCUPANCY_SQL = _hourly_sql(
+    WIDE_EXPORTS_SQL,
+    "pickup_datetime >= TIMESTAMP '2023-05-01 00:00:00' AND pickup_datetime < TIMESTAMP '2023-06-01 00:00:00'",
+)
+REFINED_MAY_HOURLY_OCCUPANCY_SQL = _hourly_sql(REFINED_TRIPS_SQL, "month(pickup_datetime) = 5")
+MONTH_HOUR_OCCUPANCY_SQL = f"""
+SELECT CAST(month(pickup_datetime) AS INTEGER) AS month, CAST(hour(pickup_datetime) AS INTEGER) AS hour,
+       count(*) AS trips, avg(passenger_count) AS avg_passenger_count
+FROM ({WIDE_EXPORTS_SQL}) WHERE pickup_datetime IS NOT NULL GROUP BY ALL
+"""

@@ -171,3 +171,89 @@ def ordered_trip_page(spark: SparkSession, folder: str, offset: int = 1000, limi
         trips.select("vendor_id", "pickup_datetime", "dropoff_datetime", "total_amount", "passenger_count"),
         order, offset, limit,
     )
+
+
+# --- DuckDB statements of what these jobs return, over views named after the tables ---------
+
+
+def _refined_sql(table: str, prefix: str, source: str) -> str:
+    return f"""SELECT vendor_id, {prefix}_pickup_datetime AS pickup_datetime, {prefix}_dropoff_datetime AS dropoff_datetime,
+       CAST(total_amount AS DOUBLE) AS total_amount, CAST(trunc(passenger_count) AS INTEGER) AS passenger_count,
+       '{source}' AS source
+FROM {table}
+WHERE total_amount >= 0 AND NOT isnan(total_amount) AND passenger_count IS NOT NULL
+  AND NOT isnan(passenger_count) AND {prefix}_pickup_datetime < {prefix}_dropoff_datetime"""
+
+
+def _flagged_sql(table: str, prefix: str, source: str) -> str:
+    return f"""SELECT vendor_id, {prefix}_pickup_datetime AS pickup_datetime, {prefix}_dropoff_datetime AS dropoff_datetime,
+       total_amount, passenger_count, '{source}' AS source,
+       (total_amount IS NULL OR isnan(total_amount) OR total_amount < 0) AS fails_amount,
+       (passenger_count IS NULL OR isnan(passenger_count)) AS fails_passengers,
+       NOT COALESCE({prefix}_pickup_datetime < {prefix}_dropoff_datetime, false) AS fails_duration
+FROM {table}"""
+
+
+REFINED_TRIPS_SQL = (
+    _refined_sql("yellow_core", "tpep", "yellow") + "\nUNION ALL\n" + _refined_sql("green_core", "lpep", "green")
+)
+
+FLAGGED_CORE_TRIPS_SQL = (
+    _flagged_sql("yellow_core", "tpep", "yellow") + "\nUNION ALL\n" + _flagged_sql("green_core", "lpep", "green")
+)
+
+REJECTED_CORE_TRIPS_SQL = f"""
+SELECT vendor_id, pickup_datetime, dropoff_datetime, CAST(total_amount AS DOUBLE) AS total_amount,
+       CAST(passenger_count AS DOUBLE) AS passenger_count, source, fails_amount, fails_passengers, fails_duration
+FROM ({FLAGGED_CORE_TRIPS_SQL})
+WHERE fails_amount OR fails_passengers OR fails_duration
+"""
+
+CORE_SILVER_RECONCILIATION_SQL = f"""
+SELECT source, count(*) AS core_rows,
+       count(*) FILTER (WHERE NOT (fails_amount OR fails_passengers OR fails_duration)) AS silver_rows,
+       count(*) FILTER (WHERE fails_amount OR fails_passengers OR fails_duration) AS rejected_rows,
+       count(*) FILTER (WHERE fails_amount) AS fails_amount,
+       count(*) FILTER (WHERE fails_passengers) AS fails_passengers,
+       count(*) FILTER (WHERE fails_duration) AS fails_duration
+FROM ({FLAGGED_CORE_TRIPS_SQL}) GROUP BY source
+"""
+
+REJECTS_BY_FLEET_MONTH_RULE_SQL = f"""
+WITH f AS (SELECT *, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month FROM ({FLAGGED_CORE_TRIPS_SQL})),
+     m AS (SELECT source, pickup_month, count(*) AS core_rows FROM f GROUP BY ALL),
+     r AS (SELECT source, pickup_month, 'amount' AS rule, count(*) AS failed_rows FROM f WHERE fails_amount GROUP BY ALL
+           UNION ALL SELECT source, pickup_month, 'passengers', count(*) FROM f WHERE fails_passengers GROUP BY ALL
+           UNION ALL SELECT source, pickup_month, 'duration', count(*) FROM f WHERE fails_duration GROUP BY ALL)
+SELECT r.source, r.pickup_month, r.rule, r.failed_rows, m.core_rows FROM r JOIN m USING (source, pickup_month)
+"""
+
+REPEATED_CORE_DAYS_SQL = """
+SELECT source, trip_date, sum(n) AS core_rows, count(*) AS distinct_rows FROM (
+  SELECT 'yellow' AS source, CAST(tpep_pickup_datetime AS DATE) AS trip_date, count(*) AS n FROM yellow_core
+  GROUP BY vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime, total_amount, passenger_count
+  UNION ALL
+  SELECT 'green', CAST(lpep_pickup_datetime AS DATE), count(*) FROM green_core
+  GROUP BY vendor_id, lpep_pickup_datetime, lpep_dropoff_datetime, total_amount, passenger_count)
+GROUP BY ALL HAVING sum(n) > count(*)
+"""
+
+DAILY_REFINED_TRIPS_BY_FLEET_SQL = f"""
+SELECT source, CAST(pickup_datetime AS DATE) AS trip_date, count(*) AS total_trips, sum(total_amount) AS total_amount_sum
+FROM ({REFINED_TRIPS_SQL}) GROUP BY ALL
+"""
+
+REFINED_YELLOW_SERVING_SQL = f"""
+SELECT vendor_id AS vendorID, pickup_datetime AS tpep_pickup_datetime, dropoff_datetime AS tpep_dropoff_datetime,
+       passenger_count, total_amount
+FROM ({REFINED_TRIPS_SQL}) WHERE source = 'yellow'
+"""
+
+REFINED_YELLOW_PAGE_SQL = f"""
+SELECT 1000 + row_number() OVER (ORDER BY pickup_datetime, dropoff_datetime, vendor_id NULLS FIRST, total_amount,
+                                          passenger_count) AS position,
+       vendor_id, pickup_datetime, dropoff_datetime, total_amount, passenger_count
+FROM (SELECT * FROM ({REFINED_TRIPS_SQL}) WHERE source = 'yellow'
+      ORDER BY pickup_datetime, dropoff_datetime, vendor_id NULLS FIRST, total_amount, passenger_count
+      LIMIT 500 OFFSET 1000)
+"""
