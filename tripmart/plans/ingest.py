@@ -275,3 +275,127 @@ def ingest_window_half_open(spark: SparkSession, folder: str,
     """A recurring yellow load for the pickup range [start, end)."""
     lake = fresh_lakehouse(spark, "range")
     return spark.table(ingest_pickup_range(lake, _log(spark, folder), YELLOW, start, end))
+
+
+# --- DuckDB statements of what these jobs return, over views named after the tables ---------
+
+_ALL_KEYS = "vendorid, passenger_count, total_amount, tpep_pickup_datetime, tpep_dropoff_datetime, lpep_pickup_datetime, lpep_dropoff_datetime"
+_OBJECT_STRUCT = "[{" + ", ".join(f'"{k.strip()}": "VARCHAR"' for k in _ALL_KEYS.split(",")) + "}]"
+
+GOOD_FETCHES_SQL = """
+SELECT *, json_array_length(body) AS page_rows FROM trip_pages
+WHERE status = 200 AND COALESCE(CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' END, false)
+"""
+
+CHOSEN_FETCHES_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY load_id, page_offset ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM ({GOOD_FETCHES_SQL}))
+WHERE rn = 1
+"""
+
+LOAD_COMPLETENESS_SQL = f"""
+WITH c AS ({CHOSEN_FETCHES_SQL}),
+     s AS (SELECT load_id, min(page_offset) FILTER (WHERE page_rows < page_limit) AS short_offset FROM c GROUP BY load_id),
+     g AS (SELECT c.load_id, count(*) AS grid_pages FROM c JOIN s USING (load_id)
+           WHERE c.page_offset <= s.short_offset AND c.page_offset % c.page_limit = 0 GROUP BY c.load_id)
+SELECT DISTINCT c.load_id, c.fleet, c.slice_start, c.slice_end, c.page_limit, s.short_offset,
+       COALESCE(s.short_offset IS NOT NULL AND s.short_offset % c.page_limit = 0
+                AND g.grid_pages = s.short_offset // c.page_limit + 1, false) AS complete
+FROM c JOIN s USING (load_id) LEFT JOIN g USING (load_id)
+"""
+
+WINNING_LOAD_OBJECTS_SQL = f"""
+WITH c AS ({CHOSEN_FETCHES_SQL}),
+     l AS ({LOAD_COMPLETENESS_SQL}),
+     f AS (SELECT load_id, fetched_at AS first_at, page_id AS first_id FROM c WHERE page_offset = 0),
+     w AS (SELECT * EXCLUDE (rn) FROM (
+             SELECT l.*, row_number() OVER (PARTITION BY fleet, slice_start, slice_end
+                                            ORDER BY first_at DESC, first_id DESC) AS rn
+             FROM l JOIN f USING (load_id) WHERE complete) WHERE rn = 1)
+SELECT c.page_id, c.fleet, unnest(from_json(c.body, '{_OBJECT_STRUCT}')) AS o
+FROM c JOIN w USING (load_id)
+WHERE c.page_offset <= w.short_offset AND c.page_offset % w.page_limit = 0
+"""
+
+
+def _core_sql(fleet: str, prefix: str, where: str) -> str:
+    return f"""
+SELECT * FROM (
+  SELECT o.vendorid AS vendor_id,
+         TRY_CAST(o.{prefix}_pickup_datetime AS TIMESTAMP) AS {prefix}_pickup_datetime,
+         TRY_CAST(o.{prefix}_dropoff_datetime AS TIMESTAMP) AS {prefix}_dropoff_datetime,
+         TRY_CAST(o.total_amount AS FLOAT) AS total_amount,
+         TRY_CAST(o.passenger_count AS FLOAT) AS passenger_count
+  FROM ({WINNING_LOAD_OBJECTS_SQL}) WHERE fleet = '{fleet}')
+WHERE {where.format(p=prefix)}
+"""
+
+
+_WINDOW = (
+    "{p}_pickup_datetime >= TIMESTAMP '2023-01-01 00:00:00' "
+    "AND {p}_dropoff_datetime <= TIMESTAMP '2023-05-31 23:59:59'"
+)
+YELLOW_CORE_FROM_PAGES_SQL = _core_sql("yellow", "tpep", _WINDOW)
+GREEN_CORE_FROM_PAGES_SQL = _core_sql("green", "lpep", _WINDOW)
+YELLOW_MARCH_2023_PICKUPS_FROM_PAGES_SQL = _core_sql(
+    "yellow", "tpep",
+    "{p}_pickup_datetime >= TIMESTAMP '2023-03-01 00:00:00' AND {p}_pickup_datetime < TIMESTAMP '2023-04-01 00:00:00'",
+)
+
+DECODED_GOOD_FETCHES_SQL = f"""
+SELECT page_id, CAST(ordinal AS INTEGER) AS ordinal, fleet, o.vendorid AS vendorid, o.passenger_count AS passenger_count,
+       o.total_amount AS total_amount,
+       CASE fleet WHEN 'yellow' THEN o.tpep_pickup_datetime WHEN 'green' THEN o.lpep_pickup_datetime END AS pickup_datetime,
+       CASE fleet WHEN 'yellow' THEN o.tpep_dropoff_datetime WHEN 'green' THEN o.lpep_dropoff_datetime END AS dropoff_datetime
+FROM (SELECT page_id, fleet, unnest(generate_series(0, len(x) - 1)) AS ordinal, unnest(x) AS o
+      FROM (SELECT page_id, fleet, from_json(body, '{_OBJECT_STRUCT}') AS x FROM ({GOOD_FETCHES_SQL})))
+"""
+
+LOAD_AUDIT_SQL = f"""
+SELECT c.load_id, c.page_offset, c.fleet, c.page_rows,
+       sum(c.page_rows) OVER (PARTITION BY c.load_id ORDER BY c.page_offset) AS running_total, l.complete
+FROM ({CHOSEN_FETCHES_SQL}) c JOIN ({LOAD_COMPLETENESS_SQL}) l USING (load_id)
+"""
+
+INCOMPLETE_LOADS_SQL = f"""
+SELECT load_id, fleet, slice_start, slice_end,
+       count(DISTINCT page_offset) FILTER (WHERE good) AS good_pages, count(*) FILTER (WHERE NOT good) AS bad_fetches
+FROM (SELECT *, status = 200 AND COALESCE(CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' END, false) AS good FROM trip_pages)
+WHERE load_id NOT IN (SELECT load_id FROM ({LOAD_COMPLETENESS_SQL}) WHERE complete)
+GROUP BY load_id, fleet, slice_start, slice_end
+"""
+
+_ENTRIES = """list_sort(map_entries(from_json(json_extract(body, '{path}'), '"MAP(VARCHAR, VARCHAR)"')))"""
+REPEATED_PAGE_BOUNDARIES_SQL = f"""
+WITH c AS (SELECT load_id, fleet, page_offset, page_limit,
+                  {_ENTRIES.format(path='$[0]')} AS first_object,
+                  {_ENTRIES.format(path='$[#-1]')} AS last_object
+           FROM ({CHOSEN_FETCHES_SQL}) WHERE page_rows > 0)
+SELECT cur.load_id, cur.page_offset, cur.fleet
+FROM c AS cur JOIN c AS prev
+  ON prev.load_id = cur.load_id AND prev.page_offset = cur.page_offset - cur.page_limit
+WHERE cur.page_offset > 0 AND cur.first_object = prev.last_object
+"""
+
+BOTH_CORES_FROM_PAGES_SQL = f"""
+SELECT 'yellow' AS fleet, vendor_id, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+       total_amount, passenger_count FROM ({YELLOW_CORE_FROM_PAGES_SQL})
+UNION ALL
+SELECT 'green', vendor_id, lpep_pickup_datetime, lpep_dropoff_datetime, total_amount, passenger_count
+FROM ({GREEN_CORE_FROM_PAGES_SQL})
+"""
+
+YELLOW_CORE_WITH_COMPLETE_LOADS_APPENDED_SQL = f"""
+WITH c AS ({CHOSEN_FETCHES_SQL}),
+     l AS (SELECT * FROM ({LOAD_COMPLETENESS_SQL}) WHERE complete AND fleet = 'yellow'),
+     o AS (SELECT unnest(from_json(c.body, '{_OBJECT_STRUCT}')) AS o FROM c JOIN l USING (load_id)
+           WHERE c.page_offset <= l.short_offset AND c.page_offset % l.page_limit = 0),
+     t AS (SELECT o.vendorid AS vendor_id, TRY_CAST(o.tpep_pickup_datetime AS TIMESTAMP) AS tpep_pickup_datetime,
+                  TRY_CAST(o.tpep_dropoff_datetime AS TIMESTAMP) AS tpep_dropoff_datetime,
+                  TRY_CAST(o.total_amount AS FLOAT) AS total_amount, TRY_CAST(o.passenger_count AS FLOAT) AS passenger_count
+           FROM o)
+SELECT * FROM t WHERE {_WINDOW.format(p="tpep")}
+UNION ALL
+SELECT vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime, total_amount, passenger_count FROM yellow_core
+"""

@@ -17,7 +17,7 @@ from tripmart.fleets import FLEETS, fleet as as_fleet
 from tripmart.functions import month_start
 from tripmart.operators import quality
 from tripmart.operators.quality import WINDOW_END, WINDOW_START
-from tripmart.plans.ingest import PageLog, ingest_core
+from tripmart.plans.ingest import YELLOW_CORE_FROM_PAGES_SQL, PageLog, ingest_core
 from tripmart.plans.lake import fresh_lakehouse
 from tripmart.plans.marts import publish_gold
 from tripmart.plans.silver import publish_silver, refine_all
@@ -165,3 +165,15 @@ def refresh_silver(lake: Lakehouse, cores: Mapping[str, DataFrame]) -> list[tupl
         lake.overwrite_partition(SILVER_TRIPS, lake.staged(rows), {"source": source})
     lake.overwrite(SILVER_MONTHS, staged_months)
     return changed
+
+
+# --- DuckDB statement of the gold rows a refresh from the page log returns -------------------
+
+GOLD_FROM_PAGES_SQL = f"""
+WITH s AS (SELECT vendor_id, tpep_pickup_datetime AS pickup_datetime FROM ({YELLOW_CORE_FROM_PAGES_SQL})
+           WHERE total_amount >= 0 AND NOT isnan(total_amount) AND passenger_count IS NOT NULL
+             AND NOT isnan(passenger_count) AND tpep_pickup_datetime < tpep_dropoff_datetime),
+     c AS (SELECT vendor_id, CAST(pickup_datetime AS DATE) AS trip_date, CAST(count(*) AS INTEGER) AS total_trips
+           FROM s GROUP BY ALL)
+SELECT *, COALESCE(total_trips > (SELECT avg(total_trips) FROM c), false) AS is_above_average FROM c
+"""
