@@ -32,11 +32,13 @@ class PageLog:
     def __init__(self, pages: DataFrame, max_broadcast_rows: int = 2_000_000):
         self.pages = pages
         self.max_broadcast_rows = max_broadcast_rows
-        # Narrow (no bodies) and bounded by the number of fetches; materialized
-        # once in the shared checkpoint folder so later steps do not parse again.
+        # The summary, the chosen fetches and the load status are narrow (no
+        # bodies; one row per fetch, page or load). Each is materialized once in
+        # the shared checkpoint folder, so the bodies are parsed once for the
+        # summary and every later step reads small files instead of recomputing.
         self.summary = pg.fetch_summary(pages).checkpoint(eager=True)
-        self.chosen = pg.chosen_fetches(self.summary)
-        self.status = pg.load_status(self.chosen)
+        self.chosen = pg.chosen_fetches(self.summary).checkpoint(eager=True)
+        self.status = pg.load_status(self.chosen).checkpoint(eager=True)
 
     def _fleet(self, df: DataFrame, fleet: Fleet | str | None) -> DataFrame:
         return df if fleet is None else df.where(F.col("fleet") == as_fleet(fleet).name)
