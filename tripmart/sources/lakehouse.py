@@ -78,15 +78,26 @@ class Lakehouse:
         stored = df.sparkSession.table(self.name(spec)).columns
         return df.select(*stored)
 
+    def _insert_overwrite(self, spec: TableSpec, df: DataFrame, mode: str) -> None:
+        name = self.declare(spec)
+        # insertInto takes the partition overwrite mode from the session, so it is
+        # set on the frame's own session for this write and restored afterwards.
+        session = df.sparkSession
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = session.conf.get(key)
+        session.conf.set(key, mode)
+        try:
+            self._aligned(spec, df).write.insertInto(name, overwrite=True)
+        finally:
+            session.conf.set(key, before)
+
     def overwrite(self, spec: TableSpec, df: DataFrame) -> None:
         """Replace the whole table; declaration and comments stay."""
-        name = self.declare(spec)
-        self._aligned(spec, df).write.option("partitionOverwriteMode", "static").insertInto(name, overwrite=True)
+        self._insert_overwrite(spec, df, "static")
 
     def replace_partitions(self, spec: TableSpec, df: DataFrame) -> None:
         """Replace only the partitions present in ``df`` (dynamic overwrite)."""
-        name = self.declare(spec)
-        self._aligned(spec, df).write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+        self._insert_overwrite(spec, df, "dynamic")
 
     def overwrite_partition(self, spec: TableSpec, df: DataFrame, values: dict[str, str]) -> None:
         """Replace one static partition, clearing it even when ``df`` is empty."""
