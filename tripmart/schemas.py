@@ -26,6 +26,9 @@ class TableSpec:
     columns: tuple[ColumnSpec, ...]
     comment: str
     partition_by: tuple[str, ...] = field(default=())
+    # Rows are sorted by these within each written file, so Parquet min/max
+    # statistics let range filters on them skip row groups.
+    sort_by: tuple[str, ...] = field(default=())
 
     @property
     def column_names(self) -> list[str]:
@@ -54,6 +57,7 @@ def core_table(fleet: Fleet) -> TableSpec:
             f"{fleet.name.capitalize()} fleet trips as loaded from the trip API: typed and limited to "
             "the load window but not cleansed. Kept as the audit source for later layers."
         ),
+        sort_by=(fleet.pickup,),
     )
 
 
@@ -73,6 +77,7 @@ SILVER_TRIPS = TableSpec(
         "known and pickup strictly before dropoff. Source for the gold marts."
     ),
     partition_by=("source",),
+    sort_by=("pickup_datetime",),
 )
 
 SILVER_REJECTS = TableSpec(
@@ -91,6 +96,7 @@ SILVER_REJECTS = TableSpec(
     ),
     comment="Quarantine of core trips that the silver rules drop, with the rules each one fails.",
     partition_by=("source",),
+    sort_by=("pickup_datetime",),
 )
 
 SILVER_MONTHS = TableSpec(
@@ -164,6 +170,7 @@ def stream_table(base: TableSpec, table: str, comment: str) -> TableSpec:
         columns=base.columns + (ColumnSpec("batch_id", "BIGINT", "Micro-batch of the stream that wrote the rows."),),
         comment=comment,
         partition_by=keys + ("batch_id",),
+        sort_by=base.sort_by,
     )
 
 
@@ -192,6 +199,7 @@ CORE_STREAM = TableSpec(
     ),
     comment="Core trips of every fleet kept current from streamed API fetches, one winning load per slice.",
     partition_by=("fleet", "slice_day"),
+    sort_by=("pickup_datetime",),
 )
 
 PAGE_LOG = TableSpec(

@@ -76,7 +76,11 @@ class Lakehouse:
     def _aligned(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         # insertInto matches by position; select by name in the table's stored order.
         stored = df.sparkSession.table(self.name(spec)).columns
-        return df.select(*stored)
+        out = df.select(*stored)
+        if spec.sort_by:
+            # A sort within each task (no shuffle), partition columns first as the writer wants.
+            out = out.sortWithinPartitions(*spec.partition_by, *spec.sort_by)
+        return out
 
     def _insert_overwrite(self, spec: TableSpec, df: DataFrame, mode: str) -> None:
         name = self.declare(spec)
@@ -106,7 +110,10 @@ class Lakehouse:
         session = df.sparkSession
         view = f"_tripmart_{uuid.uuid4().hex[:12]}"
         stored = [c for c in session.table(name).columns if c not in values]
-        df.select(*stored).createOrReplaceTempView(view)
+        frame = df.select(*stored)
+        if spec.sort_by:
+            frame = frame.sortWithinPartitions(*[c for c in spec.partition_by if c not in values], *spec.sort_by)
+        frame.createOrReplaceTempView(view)
         part = ", ".join(f"`{k}` = {_quote(v)}" for k, v in values.items())
         cols = ", ".join(f"`{c}`" for c in stored)
         try:
