@@ -23,6 +23,7 @@ CASES = [
     (ingest.incomplete_loads, ingest.INCOMPLETE_LOADS_SQL),
     (ingest.page_boundary_repeats, ingest.REPEATED_PAGE_BOUNDARIES_SQL),
     (refresh.layered_refresh, refresh.GOLD_FROM_PAGES_SQL),
+    (ingest.late_reported_trips, ingest.LATE_REPORTED_TRIPS_SQL),
 ]
 
 

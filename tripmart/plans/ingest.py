@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.fleets import FLEETS, GREEN, YELLOW, Fleet, fleet as as_fleet
@@ -401,3 +401,66 @@ SELECT * FROM t WHERE {_WINDOW.format(p="tpep")}
 UNION ALL
 SELECT vendor_id, tpep_pickup_datetime, tpep_dropoff_datetime, total_amount, passenger_count FROM yellow_core
 """
+
+
+def late_reported(log: PageLog) -> DataFrame:
+    """Trips that a newer complete load of a slice returned but the previous complete load lacked.
+
+    Only slices loaded completely at least twice take part. The two newest
+    complete loads of each such slice are decoded and compared as bags, so a
+    trip reported twice in the newer load and once in the older counts once.
+    """
+    ranked = log.status.where("complete").withColumn(
+        "rank",
+        F.row_number().over(
+            Window.partitionBy("fleet", "slice_start", "slice_end").orderBy(F.col("first_fetch").desc())
+        ),
+    )
+    pair = ranked.where(F.col("rank") <= 2)
+    reloaded = pair.where(F.col("rank") == 2).select("fleet", "slice_start", "slice_end")
+    pair = pair.join(reloaded, ["fleet", "slice_start", "slice_end"], "left_semi")
+    frames = []
+    for fl in FLEETS.values():
+        loads = pair.where(F.col("fleet") == fl.name)
+        trips = pg.typed_trips(log.objects(loads, fl), fl, keep=("fleet", "slice_start", "slice_end", "load_id"))
+        frames.append(
+            trips.join(loads.select("load_id", "rank"), "load_id").select(
+                "rank", "fleet", "slice_start", "slice_end", "vendor_id",
+                F.col(fl.pickup).alias("pickup_datetime"), F.col(fl.dropoff).alias("dropoff_datetime"),
+                "total_amount", "passenger_count",
+            )
+        )
+    rows = frames[0]
+    for df in frames[1:]:
+        rows = rows.unionByName(df)
+    newer = rows.where(F.col("rank") == 1).drop("rank")
+    older = rows.where(F.col("rank") == 2).drop("rank")
+    return newer.exceptAll(older)
+
+
+def late_reported_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-reported trips: what a reload of a slice added over the load before it."""
+    return late_reported(_log(spark, folder))
+
+LATE_REPORTED_TRIPS_SQL = f"""
+WITH c AS ({CHOSEN_FETCHES_SQL}),
+     l AS (SELECT * FROM ({LOAD_COMPLETENESS_SQL}) WHERE complete),
+     f AS (SELECT load_id, fetched_at AS first_at, page_id AS first_id FROM c WHERE page_offset = 0),
+     r AS (SELECT l.*, row_number() OVER w AS rank, count(*) OVER (PARTITION BY fleet, slice_start, slice_end) AS loads
+           FROM l JOIN f USING (load_id)
+           WINDOW w AS (PARTITION BY fleet, slice_start, slice_end ORDER BY first_at DESC, first_id DESC)),
+     p AS (SELECT * FROM r WHERE rank <= 2 AND loads >= 2),
+     o AS (SELECT p.rank, p.fleet, p.slice_start, p.slice_end, unnest(from_json(c.body, '{_OBJECT_STRUCT}')) AS o
+           FROM c JOIN p USING (load_id)
+           WHERE c.page_offset <= p.short_offset AND c.page_offset % p.page_limit = 0),
+     t AS (SELECT rank, fleet, slice_start, slice_end, o.vendorid AS vendor_id,
+                  TRY_CAST(CASE fleet WHEN 'yellow' THEN o.tpep_pickup_datetime ELSE o.lpep_pickup_datetime END AS TIMESTAMP) AS pickup_datetime,
+                  TRY_CAST(CASE fleet WHEN 'yellow' THEN o.tpep_dropoff_datetime ELSE o.lpep_dropoff_datetime END AS TIMESTAMP) AS dropoff_datetime,
+                  TRY_CAST(o.total_amount AS FLOAT) AS total_amount, TRY_CAST(o.passenger_count AS FLOAT) AS passenger_count
+           FROM o)
+SELECT fleet, slice_start, slice_end, vendor_id, pickup_datetime, dropoff_datetime, total_amount, passenger_count
+FROM t WHERE rank = 1
+EXCEPT ALL
+SELECT fleet, slice_start, slice_end, vendor_id, pickup_datetime, dropoff_datetime, total_amount, passenger_count
+FROM t WHERE rank = 2
+"""
