@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tripmart.fleets import FLEETS, GREEN, YELLOW, Fleet, fleet as as_fleet
 from tripmart.operators import quality
 from tripmart.operators.joins import semi_join_checked
+from tripmart.operators.partitioning import spread
 from tripmart.operators.quality import WINDOW_END, WINDOW_START
 from tripmart.plans.lake import fresh_lakehouse
 from tripmart.schemas import INCOMPLETE_LOADS, LOAD_AUDIT, core_table
@@ -30,7 +31,7 @@ class PageLog:
     """Selections over one page log; the per-fetch summary is computed once."""
 
     def __init__(self, pages: DataFrame, max_broadcast_rows: int = 2_000_000):
-        self.pages = pages
+        self.pages = spread(pages, "page_id")
         self.max_broadcast_rows = max_broadcast_rows
         # The summary, the chosen fetches and the load status are narrow (no
         # bodies; one row per fetch, page or load). Each is materialized once in
@@ -182,7 +183,7 @@ def decode_trip_pages(spark: SparkSession, folder: str) -> DataFrame:
     No fetch is dropped as a repeat here; this is the raw decoded log. One pass,
     no shuffle: each body is decoded where it is read.
     """
-    pages = TripTables(spark, folder).pages()
+    pages = spread(TripTables(spark, folder).pages(), "page_id")
     objects = pg.decoded_body("body", pg.all_keys())
     good = pages.where((F.col("status") == 200) & objects.isNotNull())
     return good.select("page_id", "fleet", F.posexplode(objects).alias("ordinal", "o")).select(
