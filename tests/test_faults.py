@@ -137,3 +137,14 @@ def test_regular_slices_are_half_open_and_cover_the_window():
     assert slices == [("2023-01-01T00:00:00", "2023-01-02T00:00:00"),
                       ("2023-01-02T00:00:00", "2023-01-03T00:00:00"),
                       ("2023-01-03T00:00:00", "2023-01-03T12:00:00")]
+
+
+def test_window_options_choose_the_slices(spark, tmp_path):
+    folder = str(tmp_path / "replay")
+    _replay(spark, folder, [trip(1), trip(2)])
+    pages = api.fetch_pages(spark, folder, "yellow", start="2023-04-30T00:00:00", end="2023-05-03T00:00:00",
+                            slice_minutes=1440, page_size=10)
+    assert pages.rdd.getNumPartitions() == 3
+    rows = {r["slice_start"]: r["body"] for r in pages.collect()}
+    assert len(json.loads(rows[dt.datetime(2023, 5, 1)])) == 2
+    assert json.loads(rows[dt.datetime(2023, 4, 30)]) == []
