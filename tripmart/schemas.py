@@ -29,6 +29,9 @@ class TableSpec:
     # Rows are sorted by these within each written file, so Parquet min/max
     # statistics let range filters on them skip row groups.
     sort_by: tuple[str, ...] = field(default=())
+    # External tables live at a fixed path under the lakehouse root, so their
+    # files outlive the catalog entry (the audit copy of the raw loads).
+    external: bool = False
 
     @property
     def column_names(self) -> list[str]:
@@ -58,6 +61,7 @@ def core_table(fleet: Fleet) -> TableSpec:
             "the load window but not cleansed. Kept as the audit source for later layers."
         ),
         sort_by=(fleet.pickup,),
+        external=True,
     )
 
 
@@ -124,6 +128,7 @@ GOLD_VENDOR_DAY = TableSpec(
         ),
     ),
     comment="Yellow fleet trips per vendor and pickup date, flagged against the mean vendor-day count.",
+    sort_by=("trip_date",),
 )
 
 LOAD_AUDIT = TableSpec(

@@ -57,6 +57,8 @@ class Lakehouse:
         ddl = f"CREATE TABLE IF NOT EXISTS {name} (\n  {columns}\n) USING parquet"
         if spec.partition_by:
             ddl += f" PARTITIONED BY ({', '.join(spec.partition_by)})"
+        if location is None and spec.external:
+            location = f"{self.root}/{spec.layer}/{spec.table}"
         if location:
             ddl += f" LOCATION {_quote(location)}"
         ddl += f" COMMENT {_quote(spec.comment)}"
