@@ -31,6 +31,7 @@ class PageLog:
     """Selections over one page log; the per-fetch summary is computed once."""
 
     def __init__(self, pages: DataFrame, max_broadcast_rows: int = 2_000_000):
+        shared_folder(pages.sparkSession)
         self.pages = spread(pages, "page_id")
         self.max_broadcast_rows = max_broadcast_rows
         # The summary, the chosen fetches and the load status are narrow (no

@@ -226,3 +226,11 @@ PAGE_LOG = TableSpec(
     comment="Every API fetch as it arrived, the raw log the streamed core tables are rebuilt from.",
     partition_by=("batch_id",),
 )
+
+FETCHED_PAGES = TableSpec(
+    layer="core",
+    table="api_page_log",
+    columns=tuple(c for c in PAGE_LOG.columns if c.name != "batch_id"),
+    comment="Every API fetch of the parallel loader, stored as soon as it is fetched so no page is fetched twice.",
+    partition_by=("fleet",),
+)

@@ -39,6 +39,7 @@ PAGE_LOG_SCHEMA = (
     "page_id BIGINT, load_id BIGINT, fleet STRING, slice_start TIMESTAMP, slice_end TIMESTAMP, "
     "page_offset BIGINT, page_limit INT, fetched_at TIMESTAMP, status INT, body STRING"
 )
+PAGE_LOG_SCHEMA_COLUMNS = [part.split()[0] for part in PAGE_LOG_SCHEMA.split(", ")]
 ISO = "%Y-%m-%dT%H:%M:%S"
 
 
@@ -211,7 +212,12 @@ def write_replay(trips: DataFrame, folder: str) -> None:
 
 def fetch_pages(spark: SparkSession, url: str, fleet: str, slices: list[tuple[str, str]] | None = None,
                 start: str | None = None, end: str | None = None, **options) -> DataFrame:
-    """The page log of one fleet's window fetched from the API in parallel slices."""
+    """The page log of one fleet's window fetched from the API in parallel slices.
+
+    The frame fetches when it is evaluated; write it to a table once (as the
+    page log) rather than evaluating it twice, since a second evaluation is a
+    second round of requests.
+    """
     register(spark)
     reader = spark.read.format("trip_api").option("url", url).option("fleet", fleet)
     if slices is not None:
@@ -232,6 +238,8 @@ def fetch_trip_pages(spark: SparkSession, folder: str, page_size: int = 1000) ->
     trips as loading the original one, whatever the page size.
     """
     from tripmart.plans.ingest import PageLog
+    from tripmart.plans.lake import fresh_lakehouse
+    from tripmart.schemas import FETCHED_PAGES
     from tripmart.session import run_folder, use_wall_clock
     from tripmart.sources.tables import TripTables
 
@@ -240,7 +248,7 @@ def fetch_trip_pages(spark: SparkSession, folder: str, page_size: int = 1000) ->
     replay = f"{run_folder(spark, 'replay')}/pages"
     # The decoded objects of every winning load, values as text, by fleet and slice.
     write_replay(log.objects(log.latest_loads()), replay)
-    frames = []
+    lake = fresh_lakehouse(spark, "fetch")
     for run_id, name in enumerate(FLEETS, start=1):
         slices = [
             (r["s"], r["e"])
@@ -251,8 +259,8 @@ def fetch_trip_pages(spark: SparkSession, folder: str, page_size: int = 1000) ->
             .collect()
         ]
         if slices:
-            frames.append(fetch_pages(spark, replay, name, slices=slices, page_size=page_size, run_id=run_id))
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df)
-    return out
+            fetched = fetch_pages(spark, replay, name, slices=slices, page_size=page_size, run_id=run_id)
+            # Fetching is not repeatable (responses and fetch times change), so
+            # the log is written once; later reads never trigger a new fetch.
+            lake.overwrite_partition(FETCHED_PAGES, fetched, {"fleet": name})
+    return lake.read(FETCHED_PAGES).select(*PAGE_LOG_SCHEMA_COLUMNS)

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.schemas import TableSpec
+from tripmart.session import shared_folder
 
 LAYER_COMMENTS = {
     "core": "Typed trip records as loaded, kept for audit.",
@@ -133,4 +134,5 @@ class Lakehouse:
 
         Needed before rewriting a table from a plan that reads that same table.
         """
+        shared_folder(df.sparkSession)
         return df.checkpoint(eager=True)
