@@ -222,15 +222,18 @@ PAGE_LOG = TableSpec(
         ColumnSpec("status", "INT", "HTTP status of the response."),
         ColumnSpec("body", "STRING", "Response text."),
         ColumnSpec("batch_id", "BIGINT", "Micro-batch of the stream that logged the fetch."),
+        ColumnSpec("slice_day", "DATE", "Calendar day of the slice start."),
     ),
     comment="Every API fetch as it arrived, the raw log the streamed core tables are rebuilt from.",
-    partition_by=("batch_id",),
+    # By batch so a replayed micro-batch overwrites its own fetches, then by
+    # fleet and day so a rebuild reads only the days it touches.
+    partition_by=("batch_id", "fleet", "slice_day"),
 )
 
 FETCHED_PAGES = TableSpec(
     layer="core",
     table="api_page_log",
-    columns=tuple(c for c in PAGE_LOG.columns if c.name != "batch_id"),
+    columns=tuple(c for c in PAGE_LOG.columns if c.name not in ("batch_id", "slice_day")),
     comment="Every API fetch of the parallel loader, stored as soon as it is fetched so no page is fetched twice.",
     partition_by=("fleet",),
 )

@@ -107,7 +107,10 @@ class Lakehouse:
         self._insert_overwrite(spec, df, "dynamic")
 
     def overwrite_partition(self, spec: TableSpec, df: DataFrame, values: dict[str, str]) -> None:
-        """Replace one static partition, clearing it even when ``df`` is empty."""
+        """Replace everything under the static partition ``values``, clearing it even when ``df`` is empty.
+
+        Partition columns not in ``values`` are filled from ``df``.
+        """
         name = self.declare(spec)
         # The frame's own session: inside foreachBatch it is a clone of this one.
         session = df.sparkSession
@@ -117,7 +120,10 @@ class Lakehouse:
         if spec.sort_by:
             frame = frame.sortWithinPartitions(*[c for c in spec.partition_by if c not in values], *spec.sort_by)
         frame.createOrReplaceTempView(view)
-        part = ", ".join(f"`{k}` = {_quote(v)}" for k, v in values.items())
+        # Static values for the given columns; any other partition column is dynamic.
+        part = ", ".join(
+            f"`{k}` = {_quote(values[k])}" if k in values else f"`{k}`" for k in spec.partition_by
+        )
         cols = ", ".join(f"`{c}`" for c in stored)
         try:
             session.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({part}) SELECT {cols} FROM {view}")
