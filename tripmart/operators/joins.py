@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 def semi_join_checked(big: DataFrame, keys: DataFrame, on: str | list[str], max_broadcast_rows: int) -> DataFrame:
     """Rows of ``big`` whose key is in ``keys``.
 
-    ``keys`` is counted first. Within ``max_broadcast_rows`` it is broadcast, so
+    ``keys`` is counted first (repeated keys are harmless in a semi join, so
+    they are not removed). Within ``max_broadcast_rows`` it is broadcast, so
     ``big`` is filtered where it is read and never shuffled; above that the join
     falls back to a shuffled semi join on the key.
     """
-    keys = keys.distinct()
     if keys.count() <= max_broadcast_rows:
         return big.join(F.broadcast(keys), on, "left_semi")
     return big.join(keys, on, "left_semi")

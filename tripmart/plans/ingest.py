@@ -137,16 +137,20 @@ def ingest_core_resumable(lake: Lakehouse, log: PageLog, fleet: Fleet | str, sta
     fl = as_fleet(fleet)
     spark = lake.spark
     loads = log.latest_loads(fl).withColumn("batch", F.date_format(F.col("slice_start"), "yyyy-MM"))
-    # One small row per month: the month and the sorted load ids that make it.
+    # One small row per month: the month, its number of loads and an
+    # order-free hash of their ids, so a month whose loads changed gets a new folder.
     batches = (
         loads.groupBy("batch")
-        .agg(F.array_sort(F.collect_list("load_id")).alias("load_ids"))
+        .agg(
+            F.count(F.lit(1)).alias("loads"),
+            F.sum(F.xxhash64("load_id").cast("decimal(38,0)")).alias("ids_hash"),
+        )
         .orderBy("batch")
         .collect()
     )
     folders = []
     for row in batches:
-        digest = hashlib.sha1(",".join(map(str, row["load_ids"])).encode()).hexdigest()[:16]
+        digest = hashlib.sha1(f"{row['loads']}:{row['ids_hash']}".encode()).hexdigest()[:16]
         folder = f"{lake.root}/_batches/{fl.name}/{row['batch']}-{digest}"
         folders.append(folder)
         if _exists(spark, f"{folder}/_SUCCESS"):
