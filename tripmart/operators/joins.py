@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def semi_join_checked(big: DataFrame, keys: DataFrame, on: str | list[str], max_broadcast_rows: int) -> DataFrame:
+def semi_join_checked(big: DataFrame, keys: DataFrame, on: str | list[str], max_broadcast_rows: int,
+                      known_rows: int | None = None) -> DataFrame:
     """Rows of ``big`` whose key is in ``keys``.
 
     ``keys`` is counted first (repeated keys are harmless in a semi join, so
     they are not removed). Within ``max_broadcast_rows`` it is broadcast, so
     ``big`` is filtered where it is read and never shuffled; above that the join
-    falls back to a shuffled semi join on the key.
+    falls back to a shuffled semi join on the key. ``known_rows``, an upper
+    bound already known to the caller, saves the count.
     """
-    if keys.count() <= max_broadcast_rows:
+    rows = known_rows if known_rows is not None else keys.count()
+    if rows <= max_broadcast_rows:
         return big.join(F.broadcast(keys), on, "left_semi")
     return big.join(keys, on, "left_semi")

@@ -41,6 +41,9 @@ class PageLog:
         self.summary = pg.fetch_summary(pages).checkpoint(eager=True)
         self.chosen = pg.chosen_fetches(self.summary).checkpoint(eager=True)
         self.status = pg.load_status(self.chosen).checkpoint(eager=True)
+        # Any set of pages to decode is a subset of the chosen ones, so this one
+        # count bounds every later broadcast of page ids.
+        self.chosen_pages = self.chosen.count()
 
     def _fleet(self, df: DataFrame, fleet: Fleet | str | None) -> DataFrame:
         return df if fleet is None else df.where(F.col("fleet") == as_fleet(fleet).name)
@@ -55,7 +58,7 @@ class PageLog:
 
     def objects(self, loads: DataFrame, fleet: Fleet | str | None = None) -> DataFrame:
         page_ids = pg.load_pages(self.chosen, loads).select("page_id")
-        return pg.objects_of(self.pages, page_ids, fleet, self.max_broadcast_rows)
+        return pg.objects_of(self.pages, page_ids, fleet, self.max_broadcast_rows, known_rows=self.chosen_pages)
 
     def trips(self, fleet: Fleet | str, loads: DataFrame | None = None) -> DataFrame:
         """Core-typed trips of the given loads (default: the winning load of every slice)."""
@@ -229,7 +232,9 @@ def page_boundary_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """
     log = _log(spark, folder)
     chosen = log.chosen.where(F.col("page_rows") > 0)
-    bodies = semi_join_checked(log.pages, chosen.select("page_id"), "page_id", log.max_broadcast_rows)
+    bodies = semi_join_checked(
+        log.pages, chosen.select("page_id"), "page_id", log.max_broadcast_rows, known_rows=log.chosen_pages
+    )
     as_maps = F.from_json("body", "array<map<string,string>>")
 
     def text(obj):

@@ -130,15 +130,15 @@ def load_pages(chosen: DataFrame, loads: DataFrame) -> DataFrame:
 
 
 def objects_of(pages: DataFrame, page_ids: DataFrame, fleet: Fleet | str | None = None,
-               max_broadcast_rows: int = 2_000_000) -> DataFrame:
+               max_broadcast_rows: int = 2_000_000, known_rows: int | None = None) -> DataFrame:
     """One row per trip object of the selected pages, values as text.
 
     ``page_ids`` is narrow and bounded by the number of pages; it is broadcast
-    when its counted size allows, so the bodies are decoded where they are read
-    and never shuffled.
+    when its counted size (or a known upper bound, ``known_rows``) allows, so
+    the bodies are decoded where they are read and never shuffled.
     """
     keys = as_fleet(fleet).api_keys if fleet is not None else all_keys()
-    selected = semi_join_checked(pages, page_ids.select("page_id"), "page_id", max_broadcast_rows)
+    selected = semi_join_checked(pages, page_ids.select("page_id"), "page_id", max_broadcast_rows, known_rows)
     return selected.select(
         "page_id", "load_id", "fleet", "slice_start", "slice_end",
         F.posexplode(decoded_body("body", keys)).alias("ordinal", "o"),
