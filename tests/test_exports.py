@@ -49,6 +49,7 @@ def _raw(spark, rows):
 
 
 def test_parsing_edge_cases(spark):
+    # Made-up export rows for the test.
     rows = [
         {"VendorID": "1", "tpep_pickup_datetime": "05/01/2023 12:05:00 AM", "tpep_dropoff_datetime": "05/01/2023 12:20:00 PM",
          "passenger_count": "1.0", "total_amount": "1,234.50"},
@@ -68,6 +69,7 @@ def test_parsing_edge_cases(spark):
 
 
 def test_strict_load_passes_clean_input(spark):
+    # A made-up clean export row.
     rows = [{"VendorID": "1", "tpep_pickup_datetime": "05/01/2023 12:05:00 AM",
              "tpep_dropoff_datetime": "05/01/2023 12:20:00 AM", "passenger_count": "2", "total_amount": "14.30"}]
     out = normalize_export(_raw(spark, rows), YELLOW, strict=True).collect()
@@ -75,6 +77,7 @@ def test_strict_load_passes_clean_input(spark):
 
 
 def test_strict_load_rejects_decimal_passenger_count(spark):
+    # A made-up export row whose passenger count is decimal text.
     rows = [{"VendorID": "1", "tpep_pickup_datetime": "05/01/2023 12:05:00 AM",
              "tpep_dropoff_datetime": "05/01/2023 12:20:00 AM", "passenger_count": "1.0", "total_amount": "1"}]
     with pytest.raises(ParseError, match="passenger_count"):

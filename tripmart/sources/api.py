@@ -216,7 +216,7 @@ def fetch_pages(spark: SparkSession, url: str, fleet: str, slices: list[tuple[st
 
     The frame fetches when it is evaluated; write it to a table once (as the
     page log) rather than evaluating it twice, since a second evaluation is a
-    second round of requests.
+    second set of requests.
     """
     register(spark)
     reader = spark.read.format("trip_api").option("url", url).option("fleet", fleet)
