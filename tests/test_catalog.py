@@ -11,16 +11,39 @@ from tripmart.schemas import GOLD_VENDOR_DAY, core_table
 from tripmart.sources.tables import TripTables, read_csv_export
 
 
-def test_core_tables_are_external_with_comments(spark):
+def test_core_table_is_a_documented_view_over_monthly_storage(spark):
     lake = fresh_lakehouse(spark, "t_external")
-    name = lake.declare(core_table(YELLOW))
-    table = spark.catalog.getTable(name)
-    assert table.tableType == "EXTERNAL"
-    assert table.description
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()[0][1]
+    spec = core_table(YELLOW)
+    name = lake.declare(spec)
+    view = spark.catalog.getTable(name)
+    assert view.tableType == "VIEW" and view.description
+    assert [c.name for c in spark.catalog.listColumns(name)] == list(YELLOW.core_columns)
+    assert all(c.description for c in spark.catalog.listColumns(name))
+    stored = spark.catalog.getTable(lake.stored_name(spec))
+    assert stored.tableType == "EXTERNAL"
+    partitions = [c.name for c in spark.catalog.listColumns(lake.stored_name(spec)) if c.isPartition]
+    assert partitions == ["pickup_month"]
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {lake.stored_name(spec)}").where("col_name = 'Location'").collect()[0][1]
     assert location.rstrip("/").endswith("core/yellow_trips")
 
 
+def test_a_load_replaces_only_its_own_months(spark, small_dir):
+    import datetime as dt
+
+    from tripmart.plans import ingest
+
+    lake = fresh_lakehouse(spark, "t_months")
+    log = ingest.PageLog(TripTables(spark, small_dir).pages())
+    name = ingest.ingest_core(lake, log, YELLOW, dt.datetime(2023, 1, 1), dt.datetime(2023, 2, 28, 23, 59, 59))
+    early = spark.table(name).count()
+    ingest.ingest_core(lake, log, YELLOW, dt.datetime(2023, 3, 1), dt.datetime(2023, 5, 31, 23, 59, 59))
+    whole = fresh_lakehouse(spark, "t_months_whole")
+    expected = spark.table(ingest.ingest_core(whole, log, YELLOW)).count()
+    assert early > 0 and spark.table(name).count() == expected
+    months = [r[0] for r in spark.sql(f"SHOW PARTITIONS {lake.stored_name(core_table(YELLOW))}").collect()]
+    assert len(months) == 5
+
+
 def test_overwrite_keeps_comments_and_rows_replace(spark, small_dir):
     lake = fresh_lakehouse(spark, "t_modes")
     core = TripTables(spark, small_dir).core(GREEN)

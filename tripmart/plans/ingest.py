@@ -22,7 +22,7 @@ from tripmart.operators.quality import WINDOW_END, WINDOW_START
 from tripmart.plans.lake import fresh_lakehouse
 from tripmart.schemas import INCOMPLETE_LOADS, LOAD_AUDIT, core_table
 from tripmart.sources import pages as pg
-from tripmart.sources.lakehouse import Lakehouse
+from tripmart.sources.lakehouse import Lakehouse, months_between
 from tripmart.sources.tables import TripTables
 from tripmart.session import shared_folder
 
@@ -84,9 +84,13 @@ def record_audit(lake: Lakehouse, log: PageLog, fleet: Fleet) -> None:
 
 
 def ingest_core(lake: Lakehouse, log: PageLog, fleet: Fleet | str, start=WINDOW_START, end=WINDOW_END) -> str:
-    """Load one fleet's window into its core table, uncleansed, replacing earlier contents."""
+    """Load one fleet's window into its core table, uncleansed.
+
+    The window's pickup months are replaced (a month left without rows ends
+    empty); months outside the window are not touched.
+    """
     fl = as_fleet(fleet)
-    lake.overwrite(core_table(fl), windowed(log.trips(fl), fl, start, end))
+    lake.replace_months(core_table(fl), windowed(log.trips(fl), fl, start, end), months_between(start, end))
     record_audit(lake, log, fl)
     return lake.name(core_table(fl))
 
@@ -95,16 +99,19 @@ def ingest_pickup_range(lake: Lakehouse, log: PageLog, fleet: Fleet | str, start
     """Load trips picked up in [start, end) and replace only that range's rows in the core table.
 
     The dropoff is not tested, so consecutive ranges hold every trip exactly once.
-    The kept rows and the new ones are staged in the shared folder before the
-    table is rewritten, since the plan reads the table it replaces.
+    The kept rows of the overlapped months and the new ones are staged in the
+    shared folder before those months are rewritten, since the plan reads the
+    partitions it replaces.
     """
     fl = as_fleet(fleet)
     spec = core_table(fl)
+    months = months_between(start, end - dt.timedelta(microseconds=1))
     fresh = log.trips(fl).where(quality.in_pickup_range(fl.pickup, start, end))
     if lake.exists(spec):
-        kept = lake.read(spec).where(~quality.in_pickup_range(fl.pickup, start, end))
+        # Only the months the range overlaps are read and rewritten.
+        kept = lake.read_months(spec, months).where(~quality.in_pickup_range(fl.pickup, start, end))
         fresh = lake.staged(kept.unionByName(fresh))
-    lake.overwrite(spec, fresh)
+    lake.replace_months(spec, fresh, months)
     record_audit(lake, log, fl)
     return lake.name(spec)
 
@@ -135,7 +142,8 @@ def ingest_core_resumable(lake: Lakehouse, log: PageLog, fleet: Fleet | str, sta
     inputs skips batches already committed and redoes the rest, and a batch
     whose loads changed gets a new folder. The core table is only replaced once
     every batch is in place, so a stopped run never leaves a partial load
-    visible. ``after_batch(month)`` is called after each committed batch.
+    visible; the window's months are then replaced in one write.
+    ``after_batch(month)`` is called after each committed batch.
     """
     fl = as_fleet(fleet)
     spark = lake.spark
@@ -167,7 +175,7 @@ def ingest_core_resumable(lake: Lakehouse, log: PageLog, fleet: Fleet | str, sta
         rows = spark.read.schema(lake_schema(lake, spec)).parquet(*folders)
     else:
         rows = spark.createDataFrame([], lake_schema(lake, spec))
-    lake.overwrite(spec, rows)
+    lake.replace_months(spec, rows, months_between(start, end))
     record_audit(lake, log, fl)
     return lake.name(spec)
 

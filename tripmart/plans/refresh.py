@@ -129,10 +129,10 @@ def refresh_silver(lake: Lakehouse, cores: Mapping[str, DataFrame]) -> list[tupl
 
     The current month fingerprints are compared with those stored when silver
     was last built; the list of changed (fleet, month) pairs is small (fleets
-    times months). Rows of unchanged months are kept as they are, changed months
-    are refined again from core (read with pickup-range filters that reach the
-    scan), and a month whose core rows all disappeared ends with no silver rows.
-    Returns the changed pairs.
+    times months). Changed months are refined again from core (read with
+    pickup-range filters that reach the scan) and replace their silver
+    partitions; unchanged months are not read or written, and a month whose
+    core rows all disappeared ends with no silver rows. Returns the changed pairs.
     """
     current = month_fingerprints(cores)
     if not (lake.exists(SILVER_TRIPS) and lake.exists(SILVER_MONTHS)):
@@ -153,16 +153,13 @@ def refresh_silver(lake: Lakehouse, cores: Mapping[str, DataFrame]) -> list[tupl
     for source in sorted({s for s, _ in changed}):
         months = [m for s, m in changed if s == source]
         fl = as_fleet(source)
-        kept = lake.read(SILVER_TRIPS).where((F.col("source") == source) & ~in_months("pickup_datetime", months))
-        fresh = in_months(fl.pickup, months)
         core = cores.get(source)
-        parts = [kept]
-        if core is not None:
-            parts.append(quality.refine(core.where(fresh), fl))
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        lake.overwrite_partition(SILVER_TRIPS, lake.staged(rows), {"source": source})
+        if core is None:
+            fresh = lake.read_months(SILVER_TRIPS, months).limit(0)
+        else:
+            fresh = quality.refine(core.where(in_months(fl.pickup, months)), fl)
+        # Silver is stored by fleet and month: only the changed months are written.
+        lake.replace_months(SILVER_TRIPS, fresh, months, fixed={"source": source})
     lake.overwrite(SILVER_MONTHS, staged_months)
     return changed
 

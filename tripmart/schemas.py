@@ -32,11 +32,28 @@ class TableSpec:
     # External tables live at a fixed path under the lakehouse root, so their
     # files outlive the catalog entry (the audit copy of the raw loads).
     external: bool = False
+    # When set, rows are stored in ``<table>_by_month``, partitioned (after
+    # ``partition_by``) by the calendar month of this timestamp column, and the
+    # declared name is a documented view with exactly ``columns``. Loads then
+    # replace only the months they touch.
+    month_of: str | None = None
 
     @property
     def column_names(self) -> list[str]:
         return [c.name for c in self.columns]
 
+    @property
+    def stored_table(self) -> str:
+        return f"{self.table}_by_month" if self.month_of else self.table
+
+    @property
+    def stored_partitions(self) -> tuple[str, ...]:
+        return self.partition_by + ((MONTH_COLUMN,) if self.month_of else ())
+
+
+MONTH_COLUMN = "pickup_month"
+MONTH_COLUMN_COMMENT = "First day of the pickup month; the partition rows are replaced in."
+
 
 _VENDOR = "Code of the technology provider that recorded the trip; null when unknown."
 _PICKUP = "Wall-clock time the meter was engaged (pickup)."
@@ -62,6 +79,7 @@ def core_table(fleet: Fleet) -> TableSpec:
         ),
         sort_by=(fleet.pickup,),
         external=True,
+        month_of=fleet.pickup,
     )
 
 
@@ -82,6 +100,7 @@ SILVER_TRIPS = TableSpec(
     ),
     partition_by=("source",),
     sort_by=("pickup_datetime",),
+    month_of="pickup_datetime",
 )
 
 SILVER_REJECTS = TableSpec(
