@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -126,10 +127,18 @@ def append_core_loads(lake: Lakehouse, log: PageLog, fleet: Fleet | str, start=W
 # --- resumable loading -------------------------------------------------------------------------
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _finished_attempt(spark: SparkSession, batch_folder: str) -> str | None:
+    """An attempt folder under ``batch_folder`` whose write committed (it holds ``_SUCCESS``)."""
     jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+    base = jvm.org.apache.hadoop.fs.Path(batch_folder)
+    fs = base.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return None
+    for status in fs.listStatus(base):
+        attempt = status.getPath()
+        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(attempt, "_SUCCESS")):
+            return attempt.toString()
+    return None
 
 
 def ingest_core_resumable(lake: Lakehouse, log: PageLog, fleet: Fleet | str, start=WINDOW_START,
@@ -137,10 +146,10 @@ def ingest_core_resumable(lake: Lakehouse, log: PageLog, fleet: Fleet | str, sta
     """Load a fleet's window in monthly batches that survive a restart.
 
     Each batch (the winning loads whose slice starts in one month) is written to
-    its own folder under the lakehouse; the job commit protocol leaves a
+    a new attempt folder under the lakehouse; the job commit protocol leaves a
     ``_SUCCESS`` marker only when the write finished. A restart with the same
-    inputs skips batches already committed and redoes the rest, and a batch
-    whose loads changed gets a new folder. The core table is only replaced once
+    inputs reuses committed attempts and redoes the rest, and a batch whose
+    loads changed gets a new folder. The core table is only replaced once
     every batch is in place, so a stopped run never leaves a partial load
     visible; the window's months are then replaced in one write.
     ``after_batch(month)`` is called after each committed batch.
@@ -162,12 +171,17 @@ def ingest_core_resumable(lake: Lakehouse, log: PageLog, fleet: Fleet | str, sta
     folders = []
     for row in batches:
         digest = hashlib.sha1(f"{row['loads']}:{row['ids_hash']}".encode()).hexdigest()[:16]
-        folder = f"{lake.root}/_batches/{fl.name}/{row['batch']}-{digest}"
-        folders.append(folder)
-        if _exists(spark, f"{folder}/_SUCCESS"):
+        batch_folder = f"{lake.root}/_batches/{fl.name}/{row['batch']}-{digest}"
+        done = _finished_attempt(spark, batch_folder)
+        if done is not None:
+            folders.append(done)
             continue
+        # Each attempt writes a new folder; an attempt cut short is left as it is
+        # and ignored, so nothing a stopped run wrote is ever overwritten.
+        attempt = f"{batch_folder}/attempt-{uuid.uuid4().hex[:12]}"
         month_loads = loads.where(F.col("batch") == row["batch"])
-        windowed(log.trips(fl, month_loads), fl, start, end).write.mode("overwrite").parquet(folder)
+        windowed(log.trips(fl, month_loads), fl, start, end).write.mode("errorifexists").parquet(attempt)
+        folders.append(attempt)
         if after_batch is not None:
             after_batch(row["batch"])
     spec = core_table(fl)
