@@ -39,7 +39,7 @@ class PageLog:
         # bodies; one row per fetch, page or load). Each is materialized once in
         # the shared checkpoint folder, so the bodies are parsed once for the
         # summary and every later step reads small files instead of recomputing.
-        self.summary = pg.fetch_summary(pages).checkpoint(eager=True)
+        self.summary = pg.fetch_summary(self.pages).checkpoint(eager=True)
         self.chosen = pg.chosen_fetches(self.summary).checkpoint(eager=True)
         self.status = pg.load_status(self.chosen).checkpoint(eager=True)
         # Any set of pages to decode is a subset of the chosen ones, so this one
@@ -210,8 +210,9 @@ def _log(spark: SparkSession, folder: str) -> PageLog:
 def decode_trip_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every good fetch's body as one row per trip object, values kept as text.
 
-    No fetch is dropped as a repeat here; this is the raw decoded log. One pass,
-    no shuffle: each body is decoded where it is read.
+    No fetch is dropped as a repeat here; this is the raw decoded log, made in
+    one pass: each body is decoded where it is read (a log arriving in fewer
+    splits than cores is first spread over them).
     """
     pages = spread(TripTables(spark, folder).pages(), "page_id")
     objects = pg.decoded_body("body", pg.all_keys())
