@@ -76,3 +76,23 @@ def test_csv_round_trip_is_lossless(spark, small_dir, tmp_path):
         assert back.columns == list(fleet.export_columns)
         assert_same_bag(spark_rows(back), spark_rows(raw), f"{fleet.name} csv")
         assert any(name.endswith(".csv") for name in os.listdir(path))
+
+
+def test_replaced_month_without_rows_ends_empty(spark):
+    import datetime as dt
+
+    lake = fresh_lakehouse(spark, "t_drop")
+    spec = core_table(YELLOW)
+    schema = "vendor_id string, tpep_pickup_datetime timestamp, tpep_dropoff_datetime timestamp, " \
+             "total_amount float, passenger_count float"
+    # Made-up trips in February and March.
+    feb = ("1", dt.datetime(2023, 2, 3, 10), dt.datetime(2023, 2, 3, 11), 5.0, 1.0)
+    mar = ("2", dt.datetime(2023, 3, 3, 10), dt.datetime(2023, 3, 3, 11), 7.0, 2.0)
+    months = [dt.date(2023, 2, 1), dt.date(2023, 3, 1)]
+    lake.replace_months(spec, spark.createDataFrame([feb, mar], schema), months)
+    assert lake.read(spec).count() == 2
+    lake.replace_months(spec, spark.createDataFrame([mar], schema), months)
+    rows = lake.read(spec).collect()
+    assert [r["vendor_id"] for r in rows] == ["2"]
+    lake.replace_months(spec, spark.createDataFrame([], schema), months)
+    assert lake.read(spec).count() == 0

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tripmart.fleets import FLEETS, GREEN, YELLOW, Fleet, fleet as as_fleet
 from tripmart.operators import quality
 from tripmart.operators.joins import semi_join_checked
+from tripmart.operators.normalize import union_fleets
 from tripmart.operators.partitioning import spread
 from tripmart.operators.quality import WINDOW_END, WINDOW_START
 from tripmart.plans.lake import fresh_lakehouse
@@ -464,9 +465,7 @@ def late_reported(log: PageLog) -> DataFrame:
                 "total_amount", "passenger_count",
             )
         )
-    rows = frames[0]
-    for df in frames[1:]:
-        rows = rows.unionByName(df)
+    rows = union_fleets(frames)
     newer = rows.where(F.col("rank") == 1).drop("rank")
     older = rows.where(F.col("rank") == 2).drop("rank")
     return newer.exceptAll(older)

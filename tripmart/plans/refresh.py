@@ -20,6 +20,7 @@ from tripmart.operators.quality import WINDOW_END, WINDOW_START
 from tripmart.plans.ingest import YELLOW_CORE_FROM_PAGES_SQL, PageLog, ingest_core
 from tripmart.plans.lake import fresh_lakehouse
 from tripmart.plans.marts import publish_gold
+from tripmart.operators.normalize import union_fleets
 from tripmart.plans.silver import publish_silver, refine_all
 from tripmart.schemas import GOLD_VENDOR_DAY, SILVER_MONTHS, SILVER_TRIPS, TableSpec, core_table
 from tripmart.session import shared_folder
@@ -108,10 +109,7 @@ def month_fingerprints(cores: Mapping[str, DataFrame]) -> DataFrame:
                 F.pmod(F.col("h"), F.lit(2**63 - 1)).cast("bigint").alias("core_fingerprint"),
             )
         )
-    out = frames[0]
-    for df in frames[1:]:
-        out = out.unionByName(df)
-    return out
+    return union_fleets(frames)
 
 
 def in_months(when: str, months) -> Column:
