@@ -22,7 +22,6 @@ def build_session(master: str | None = None, app: str = "tripmart", **conf: str)
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.python.filterPushdown.enabled": "true",
         "spark.ui.enabled": "false",
     }
     settings.update(conf)
