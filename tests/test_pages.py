@@ -24,6 +24,7 @@ CASES = [
     (ingest.page_boundary_repeats, ingest.REPEATED_PAGE_BOUNDARIES_SQL),
     (refresh.layered_refresh, refresh.GOLD_FROM_PAGES_SQL),
     (ingest.late_reported_trips, ingest.LATE_REPORTED_TRIPS_SQL),
+    (ingest.slice_load_latency, ingest.SLICE_LOAD_LATENCY_SQL),
 ]
 
 

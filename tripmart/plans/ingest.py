@@ -497,3 +497,50 @@ EXCEPT ALL
 SELECT fleet, slice_start, slice_end, vendor_id, pickup_datetime, dropoff_datetime, total_amount, passenger_count
 FROM t WHERE rank = 2
 """
+
+
+def slice_load_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fleet and slice, how long the winning load took and how many fetches it needed.
+
+    Reads only the narrow per-fetch summary: pages are the winning load's chosen
+    pages up to its short page, fetches count every attempt of that load
+    (failed, cut-off and repeated ones included), and the time runs from its
+    first fetch to the last chosen page. Slow or retry-heavy slices point at
+    throttling by the API.
+    """
+    log = _log(spark, folder)
+    winners = log.latest_loads()
+    pages = pg.load_pages(log.chosen, winners).groupBy("load_id").agg(
+        F.count(F.lit(1)).alias("pages"), F.max("fetched_at").alias("last_fetched_at")
+    )
+    attempts = log.summary.groupBy("load_id").agg(
+        F.count(F.lit(1)).alias("fetches"), F.min("fetched_at").alias("first_fetched_at")
+    )
+    return (
+        winners.select("fleet", "slice_start", "slice_end", "load_id")
+        .join(pages, "load_id")
+        .join(attempts, "load_id")
+        .select(
+            "fleet", "slice_start", "slice_end", "load_id", "pages", "fetches", "first_fetched_at",
+            "last_fetched_at",
+            ((F.unix_micros("last_fetched_at") - F.unix_micros("first_fetched_at")) / 1e6).alias("load_seconds"),
+        )
+    )
+
+
+SLICE_LOAD_LATENCY_SQL = f"""
+WITH c AS ({CHOSEN_FETCHES_SQL}),
+     l AS (SELECT * FROM ({LOAD_COMPLETENESS_SQL}) WHERE complete),
+     f AS (SELECT load_id, fetched_at AS first_at, page_id AS first_id FROM c WHERE page_offset = 0),
+     w AS (SELECT * EXCLUDE (rn) FROM (
+             SELECT l.*, row_number() OVER (PARTITION BY fleet, slice_start, slice_end
+                                            ORDER BY first_at DESC, first_id DESC) AS rn
+             FROM l JOIN f USING (load_id)) WHERE rn = 1),
+     p AS (SELECT c.load_id, count(*) AS pages, max(c.fetched_at) AS last_fetched_at
+           FROM c JOIN w USING (load_id)
+           WHERE c.page_offset <= w.short_offset AND c.page_offset % w.page_limit = 0 GROUP BY c.load_id),
+     a AS (SELECT load_id, count(*) AS fetches, min(fetched_at) AS first_fetched_at FROM trip_pages GROUP BY load_id)
+SELECT w.fleet, w.slice_start, w.slice_end, w.load_id, p.pages, a.fetches, a.first_fetched_at, p.last_fetched_at,
+       (epoch_us(p.last_fetched_at) - epoch_us(a.first_fetched_at)) / 1e6 AS load_seconds
+FROM w JOIN p USING (load_id) JOIN a USING (load_id)
+"""
