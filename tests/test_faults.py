@@ -6,7 +6,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tripmart.fleets import YELLOW
 from tripmart.plans import ingest

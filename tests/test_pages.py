@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_bag, check_against_sql, spark_rows
 from tripmart.fleets import YELLOW

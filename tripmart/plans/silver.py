@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tripmart.fleets import FLEETS, YELLOW, fleet as as_fleet
 from tripmart.functions import month_start, trip_date
 from tripmart.operators import quality
-from tripmart.operators.aggregates import count_by
 from tripmart.operators.normalize import union_fleets
 from tripmart.operators.paging import ordered_page
 from tripmart.plans.lake import fresh_lakehouse
