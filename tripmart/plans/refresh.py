@@ -21,19 +21,24 @@ from tripmart.plans.ingest import YELLOW_CORE_FROM_PAGES_SQL, PageLog, ingest_co
 from tripmart.plans.lake import fresh_lakehouse
 from tripmart.plans.marts import publish_gold
 from tripmart.operators.normalize import union_fleets
-from tripmart.plans.silver import publish_silver, refine_all
-from tripmart.schemas import GOLD_VENDOR_DAY, SILVER_MONTHS, SILVER_TRIPS, TableSpec, core_table
+from tripmart.plans.silver import publish_silver
+from tripmart.schemas import GOLD_VENDOR_DAY, SILVER_MONTHS, SILVER_REJECTS, SILVER_TRIPS, TableSpec, core_table
 from tripmart.session import shared_folder
 from tripmart.sources.lakehouse import Lakehouse
 from tripmart.sources.tables import TripTables
 
 
 def refresh(lake: Lakehouse, pages: DataFrame, fleets=tuple(FLEETS), start=WINDOW_START, end=WINDOW_END) -> DataFrame:
-    """Take raw API pages through core, silver and gold; return the gold table."""
+    """Take raw API pages through core, silver and gold; return the gold table.
+
+    Core replaces the window's months; silver and its quarantine are refreshed
+    only for the fleet-months whose core rows changed; gold is rewritten whole,
+    because any change moves the mean behind every flag.
+    """
     log = PageLog(pages)
     for name in fleets:
         ingest_core(lake, log, name, start, end)
-    publish_silver(lake, {name: lake.read(core_table(as_fleet(name))) for name in fleets})
+    refresh_silver(lake, {name: lake.read(core_table(as_fleet(name))) for name in fleets})
     publish_gold(lake, lake.read(SILVER_TRIPS))
     return lake.read(GOLD_VENDOR_DAY)
 
@@ -134,7 +139,7 @@ def refresh_silver(lake: Lakehouse, cores: Mapping[str, DataFrame]) -> list[tupl
     """
     current = month_fingerprints(cores)
     if not (lake.exists(SILVER_TRIPS) and lake.exists(SILVER_MONTHS)):
-        lake.overwrite(SILVER_TRIPS, refine_all(cores))
+        publish_silver(lake, cores)
         lake.overwrite(SILVER_MONTHS, current)
         return [(r["source"], r["pickup_month"]) for r in current.select("source", "pickup_month").collect()]
 
@@ -153,11 +158,14 @@ def refresh_silver(lake: Lakehouse, cores: Mapping[str, DataFrame]) -> list[tupl
         fl = as_fleet(source)
         core = cores.get(source)
         if core is None:
-            fresh = lake.read_months(SILVER_TRIPS, months).limit(0)
+            kept = lake.read_months(SILVER_TRIPS, months).limit(0)
+            dropped = lake.read_months(SILVER_REJECTS, months).limit(0)
         else:
-            fresh = quality.refine(core.where(in_months(fl.pickup, months)), fl)
-        # Silver is stored by fleet and month: only the changed months are written.
-        lake.replace_months(SILVER_TRIPS, fresh, months, fixed={"source": source})
+            changed_rows = core.where(in_months(fl.pickup, months))
+            kept, dropped = quality.refine(changed_rows, fl), quality.rejects(changed_rows, fl)
+        # Silver and quarantine are stored by fleet and month: only changed months are written.
+        lake.replace_months(SILVER_TRIPS, kept, months, fixed={"source": source})
+        lake.replace_months(SILVER_REJECTS, dropped, months, fixed={"source": source})
     lake.overwrite(SILVER_MONTHS, staged_months)
     return changed
 
