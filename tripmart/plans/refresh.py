@@ -13,16 +13,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.fleets import FLEETS, fleet as as_fleet
-from tripmart.functions import month_start
+from tripmart.fleets import FLEETS, YELLOW, fleet as as_fleet
+from tripmart.functions import month_start, trip_date
 from tripmart.operators import quality
 from tripmart.operators.quality import WINDOW_END, WINDOW_START
 from tripmart.plans.ingest import YELLOW_CORE_FROM_PAGES_SQL, PageLog, ingest_core
 from tripmart.plans.lake import fresh_lakehouse
-from tripmart.plans.marts import publish_gold
+from tripmart.operators.aggregates import count_by, flag_above_mean
 from tripmart.operators.normalize import union_fleets
 from tripmart.plans.silver import publish_silver
-from tripmart.schemas import GOLD_VENDOR_DAY, SILVER_MONTHS, SILVER_REJECTS, SILVER_TRIPS, TableSpec, core_table
+from tripmart.schemas import (
+    GOLD_COUNTS,
+    GOLD_VENDOR_DAY,
+    SILVER_MONTHS,
+    SILVER_REJECTS,
+    SILVER_TRIPS,
+    TableSpec,
+    core_table,
+)
 from tripmart.session import shared_folder
 from tripmart.sources.lakehouse import Lakehouse
 from tripmart.sources.tables import TripTables
@@ -31,18 +39,36 @@ from tripmart.sources.tables import TripTables
 def refresh(lake: Lakehouse, pages: DataFrame, fleets=tuple(FLEETS), start=WINDOW_START, end=WINDOW_END) -> DataFrame:
     """Take raw API pages through core, silver and gold; return the gold table.
 
-    Core replaces the window's months; silver and its quarantine are refreshed
-    only for the fleet-months whose core rows changed; gold is rewritten whole,
+    Core replaces the window's months; silver, its quarantine and the
+    vendor-day counts are refreshed only for the fleet-months whose core rows
+    changed; the gold table is then re-flagged from the small count table,
     because any change moves the mean behind every flag.
     """
     log = PageLog(pages)
     for name in fleets:
         ingest_core(lake, log, name, start, end)
-    refresh_silver(lake, {name: lake.read(core_table(as_fleet(name))) for name in fleets})
-    publish_gold(lake, lake.read(SILVER_TRIPS))
+    changed = refresh_silver(lake, {name: lake.read(core_table(as_fleet(name))) for name in fleets})
+    refresh_counts(lake, changed)
+    lake.overwrite(GOLD_VENDOR_DAY, flag_above_mean(fleet_counts(lake.read(GOLD_COUNTS))))
     return lake.read(GOLD_VENDOR_DAY)
 
 
+def refresh_counts(lake: Lakehouse, changed: list[tuple[str, object]]) -> None:
+    """Recount vendor-days of the changed fleet-months from silver (partition-pruned reads)."""
+    for source in sorted({s for s, _ in changed}):
+        months = [m for s, m in changed if s == source]
+        rows = lake.read_months(SILVER_TRIPS, months).where(F.col("source") == source)
+        counts = count_by(rows, [F.col("vendor_id"), trip_date("pickup_datetime").alias("trip_date")])
+        lake.replace_months(GOLD_COUNTS, counts.withColumn("source", F.lit(source)), months, fixed={"source": source})
+
+
+def fleet_counts(counts: DataFrame, fleets: tuple[str, ...] | None = (YELLOW.name,)) -> DataFrame:
+    """Vendor-day counts of the chosen fleets (summed across them when several are chosen)."""
+    if fleets is not None:
+        counts = counts.where(F.col("source").isin(list(fleets)))
+    return counts.groupBy("vendor_id", "trip_date").agg(F.sum("total_trips").cast("int").alias("total_trips"))
+
+
 def layer_tables(fleets=tuple(FLEETS)) -> dict[str, TableSpec]:
     tables = {f"core_{name}": core_table(as_fleet(name)) for name in fleets}
     tables.update(silver=SILVER_TRIPS, gold=GOLD_VENDOR_DAY)

@@ -151,6 +151,23 @@ GOLD_VENDOR_DAY = TableSpec(
     sort_by=("trip_date",),
 )
 
+GOLD_COUNTS = TableSpec(
+    layer="gold",
+    table="vendor_day_counts",
+    columns=(
+        ColumnSpec("vendor_id", "STRING", "Code of the technology provider; null groups trips with no vendor."),
+        ColumnSpec("trip_date", "DATE", "Calendar date the trips started."),
+        ColumnSpec("total_trips", "INT", "Valid trips of the fleet, vendor and date."),
+        ColumnSpec("source", "STRING", "Fleet the trips belong to."),
+    ),
+    comment=(
+        "Valid trips per fleet, vendor and pickup date, kept by month so a refresh recounts only "
+        "changed months; the vendor-day marts are flagged from these counts."
+    ),
+    partition_by=("source",),
+    month_of="trip_date",
+)
+
 LOAD_AUDIT = TableSpec(
     layer="core",
     table="load_audit",
