@@ -20,3 +20,17 @@ def semi_join_checked(big: DataFrame, keys: DataFrame, on: str | list[str], max_
     if rows <= max_broadcast_rows:
         return big.join(F.broadcast(keys), on, "left_semi")
     return big.join(keys, on, "left_semi")
+
+
+def join_checked(big: DataFrame, small: DataFrame, on: str | list[str], max_broadcast_rows: int,
+                 how: str = "inner") -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` when its counted size allows.
+
+    Broadcasting keeps a hot key of ``big`` (one value holding a large share of
+    its rows) spread over the tasks that read it, instead of landing in one
+    shuffle partition; above the bound the join is left to the shuffled plan,
+    where adaptive execution splits skewed partitions.
+    """
+    if small.count() <= max_broadcast_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tripmart.fleets import FLEETS, GREEN, YELLOW, Fleet, fleet as as_fleet
 from tripmart.operators import quality
-from tripmart.operators.joins import semi_join_checked
+from tripmart.operators.joins import join_checked, semi_join_checked
 from tripmart.operators.normalize import union_fleets
 from tripmart.operators.partitioning import spread
 from tripmart.operators.quality import WINDOW_END, WINDOW_START
@@ -458,8 +458,9 @@ def late_reported(log: PageLog) -> DataFrame:
     for fl in FLEETS.values():
         loads = pair.where(F.col("fleet") == fl.name)
         trips = pg.typed_trips(log.objects(loads, fl), fl, keep=("fleet", "slice_start", "slice_end", "load_id"))
+        ranks = join_checked(trips, loads.select("load_id", "rank"), "load_id", log.max_broadcast_rows)
         frames.append(
-            trips.join(loads.select("load_id", "rank"), "load_id").select(
+            ranks.select(
                 "rank", "fleet", "slice_start", "slice_end", "vendor_id",
                 F.col(fl.pickup).alias("pickup_datetime"), F.col(fl.dropoff).alias("dropoff_datetime"),
                 "total_amount", "passenger_count",
