@@ -29,8 +29,9 @@ def test_decoding_chosen_pages_only_broadcasts(spark, small_dir):
     pages = TripTables(spark, small_dir).pages()
     ids = spark.createDataFrame([(1,)], "page_id bigint")
     plan = _plan(pg.objects_of(pages, ids, YELLOW))
-    assert "BroadcastExchange" in plan
-    assert "Exchange hashpartitioning" not in plan
+    # The selection is a broadcast join: bodies are never shuffled to meet their ids.
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
 
 
 def test_fleet_filter_prunes_silver_partitions(spark, small_dir):

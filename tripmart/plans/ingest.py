@@ -34,13 +34,13 @@ class PageLog:
 
     def __init__(self, pages: DataFrame, max_broadcast_rows: int = 2_000_000):
         shared_folder(pages.sparkSession)
-        self.pages = spread(pages, "page_id")
+        self.pages = pages
         self.max_broadcast_rows = max_broadcast_rows
         # The summary, the chosen fetches and the load status are narrow (no
         # bodies; one row per fetch, page or load). Each is materialized once in
         # the shared checkpoint folder, so the bodies are parsed once for the
         # summary and every later step reads small files instead of recomputing.
-        self.summary = pg.fetch_summary(self.pages).checkpoint(eager=True)
+        self.summary = pg.fetch_summary(spread(pages, "page_id")).checkpoint(eager=True)
         self.chosen = pg.chosen_fetches(self.summary).checkpoint(eager=True)
         self.status = pg.load_status(self.chosen).checkpoint(eager=True)
         # Any set of pages to decode is a subset of the chosen ones, so this one
@@ -256,8 +256,11 @@ def page_boundary_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """
     log = _log(spark, folder)
     chosen = log.chosen.where(F.col("page_rows") > 0)
-    bodies = semi_join_checked(
-        log.pages, chosen.select("page_id"), "page_id", log.max_broadcast_rows, known_rows=log.chosen_pages
+    bodies = spread(
+        semi_join_checked(
+            log.pages, chosen.select("page_id"), "page_id", log.max_broadcast_rows, known_rows=log.chosen_pages
+        ),
+        "page_id",
     )
     as_maps = F.from_json("body", "array<map<string,string>>")
 

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from tripmart.fleets import FLEETS, Fleet, fleet as as_fleet
 from tripmart.functions import parse_float32, parse_iso_timestamp
 from tripmart.operators.joins import semi_join_checked
+from tripmart.operators.partitioning import spread
 
 FETCH_COLUMNS = ("page_id", "load_id", "fleet", "slice_start", "slice_end", "page_offset", "page_limit", "fetched_at")
 LOAD_COLUMNS = ("load_id", "fleet", "slice_start", "slice_end", "page_limit")
@@ -139,6 +140,8 @@ def objects_of(pages: DataFrame, page_ids: DataFrame, fleet: Fleet | str | None
     """
     keys = as_fleet(fleet).api_keys if fleet is not None else all_keys()
     selected = semi_join_checked(pages, page_ids.select("page_id"), "page_id", max_broadcast_rows, known_rows)
+    # Filter first, then spread what is left when it sits in fewer splits than cores.
+    selected = spread(selected, "page_id")
     return selected.select(
         "page_id", "load_id", "fleet", "slice_start", "slice_end",
         F.posexplode(decoded_body("body", keys)).alias("ordinal", "o"),
