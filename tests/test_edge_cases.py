@@ -141,3 +141,16 @@ def test_nan_amount_fails_the_rule(spark):
     assert refine_all({"yellow": core}).count() == 0
     flags = quality.rejects(core, YELLOW).collect()
     assert [(r["fails_amount"], r["fails_passengers"]) for r in flags] == [(True, False), (False, True)]
+
+
+def test_report_functions_take_fleets_and_dating(spark):
+    from tripmart.plans.reports import revenue_report
+
+    wide = union_wide({"yellow": normalize_export(_export(spark, YELLOW), YELLOW),
+                       "green": normalize_export(_export(spark, GREEN), GREEN)})
+    yellow = revenue_report(wide).collect()[0]
+    assert yellow["count"] == 4 and yellow["max"] == pytest.approx(1309.8)
+    by_pickup = revenue_report(wide, by="pickup").collect()[0]
+    assert by_pickup["count"] == 3
+    green_hours = {r["hour"]: r["avg_passenger_count"] for r in hourly_occupancy_of(wide, fleets=("green",)).collect()}
+    assert green_hours == pytest.approx({12: 3.0, 23: 1.0})

@@ -34,6 +34,18 @@ def revenue_by_month(trips: DataFrame, by: str) -> DataFrame:
     return agg.sum_by_month(trips.select(by, "total_amount"), by)
 
 
+def revenue_report(trips: DataFrame, fleets: tuple[str, ...] | None = (YELLOW.name,), by: str = "dropoff") -> DataFrame:
+    """Statistics of monthly revenue totals over any trip frame in common names.
+
+    ``fleets`` picks the ``source`` values (``None`` takes every row), ``by``
+    dates revenue by ``dropoff`` or ``pickup``; months of different years merge.
+    The headline is the mean of the monthly totals.
+    """
+    if fleets is not None:
+        trips = trips.where(F.col("source").isin(list(fleets)))
+    return agg.summary_statistics(revenue_by_month(trips, f"{by}_datetime"))
+
+
 def monthly_revenue_sums(spark: SparkSession, folder: str) -> DataFrame:
     """Yellow export revenue per dropoff month number, years merged, nothing cleansed."""
     return revenue_by_month(_export(spark, folder, YELLOW), YELLOW.dropoff)
@@ -95,8 +107,15 @@ def in_month(when: str, month: int, year: int | None = None):
     return (c >= F.lit(start)) & (c < F.lit(end))
 
 
-def hourly_occupancy_of(trips: DataFrame, month: int = 5, year: int | None = None) -> DataFrame:
-    """Mean passengers by pickup hour for pickups in the month, in hour order."""
+def hourly_occupancy_of(trips: DataFrame, month: int = 5, year: int | None = None,
+                        fleets: tuple[str, ...] | None = None) -> DataFrame:
+    """Mean passengers by pickup hour for pickups in the month, in hour order.
+
+    ``year`` keeps one year only (as a pickup range); ``fleets`` picks ``source``
+    values, all rows when ``None``.
+    """
+    if fleets is not None:
+        trips = trips.where(F.col("source").isin(list(fleets)))
     chosen = trips.select("pickup_datetime", "passenger_count").where(in_month("pickup_datetime", month, year))
     return agg.hours_in_order(agg.mean_by_hour(chosen))
 
