@@ -7,8 +7,8 @@ on an executor at offsets 0, L, 2L, ... until a short page. The request asks
 only for the five trip columns (``$select``), lets the server apply the slice
 (``$where``) and orders by every selected column (``$order``), so ties cannot
 move across a page boundary. A failed or cut-off response is logged and
-retried with a pause; after ``max_retries`` the task fails, and with it the
-job, so a partial load is never taken for a finished one.
+retried with an exponential backoff; after ``max_retries`` the task fails,
+and with it the job, so a partial load is never taken for a finished one.
 
 Options: ``url`` (an ``http(s)://`` endpoint, or a folder written by
 ``write_replay`` for offline use), ``fleet``, ``start`` and ``end`` (ISO text,
@@ -172,7 +172,8 @@ class TripApiReader(DataSourceReader):
                         f"{self.fleet} slice {partition.start} offset {offset}: no good response "
                         f"after {self.max_retries + 1} attempts (last status {status})"
                     )
-                time.sleep(self.pause or 1.0)
+                # Exponential backoff, since throttled (429) and busy (503) answers come in bursts.
+                time.sleep(min(60.0, (self.pause or 1.0) * 2**attempt))
             if rows < self.page_size:
                 return
             offset += self.page_size
