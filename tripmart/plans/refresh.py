@@ -163,7 +163,9 @@ def refresh_silver(lake: Lakehouse, cores: Mapping[str, DataFrame]) -> list[tupl
     partitions; unchanged months are not read or written, and a month whose
     core rows all disappeared ends with no silver rows. Returns the changed pairs.
     """
-    current = month_fingerprints(cores)
+    # One aggregate pass over core, kept so the comparison, the stored copy
+    # and the returned list do not scan core again.
+    current = lake.staged(month_fingerprints(cores))
     if not (lake.exists(SILVER_TRIPS) and lake.exists(SILVER_MONTHS)):
         publish_silver(lake, cores)
         lake.overwrite(SILVER_MONTHS, current)
@@ -178,7 +180,6 @@ def refresh_silver(lake: Lakehouse, cores: Mapping[str, DataFrame]) -> list[tupl
     if not changed:
         return changed
 
-    staged_months = lake.staged(current)
     for source in sorted({s for s, _ in changed}):
         months = [m for s, m in changed if s == source]
         fl = as_fleet(source)
@@ -192,7 +193,7 @@ def refresh_silver(lake: Lakehouse, cores: Mapping[str, DataFrame]) -> list[tupl
         # Silver and quarantine are stored by fleet and month: only changed months are written.
         lake.replace_months(SILVER_TRIPS, kept, months, fixed={"source": source})
         lake.replace_months(SILVER_REJECTS, dropped, months, fixed={"source": source})
-    lake.overwrite(SILVER_MONTHS, staged_months)
+    lake.overwrite(SILVER_MONTHS, current)
     return changed
 
 
