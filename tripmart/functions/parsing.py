@@ -27,10 +27,15 @@ def _col(c: Column | str) -> Column:
 def parse_us_timestamp(c: Column | str) -> Column:
     """``MM/dd/yyyy hh:mm:ss a`` text to a timestamp; 12 AM is hour 0, 12 PM hour 12.
 
-    Only the exact shape with padded fields is read; anything else is null.
+    Only the exact shape with padded fields is read (``US_TIMESTAMP_SHAPE``);
+    anything else is null. The pattern parser already insists on fixed-width
+    ASCII fields, real dates and nothing around them, but reads the marker
+    without regard to case, so the marker is checked separately, which is
+    cheaper than matching the whole shape.
     """
     c = _col(c)
-    return F.when(c.rlike(US_TIMESTAMP_SHAPE), F.try_to_timestamp(c, F.lit(US_TIMESTAMP_FORMAT)))
+    parsed = F.try_to_timestamp(c, F.lit(US_TIMESTAMP_FORMAT))
+    return F.when(F.substring(c, -2, 2).isin("AM", "PM"), parsed)
 
 
 def us_timestamp_is_valid(c: Column | str) -> Column:
