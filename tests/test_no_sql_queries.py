@@ -58,3 +58,23 @@ def test_refetching_the_log_loads_the_same_trips(spark, sf_dir):
         got = ingest.windowed(refetched.trips(fleet), fleet)
         want = ingest.windowed(original.trips(fleet), fleet)
         assert_same_bag(spark_rows(got), spark_rows(want), fleet.name)
+
+
+def test_month_fingerprints_count_rows_and_ignore_order(spark, sf_dir, duck):
+    from pyspark.sql import functions as F
+
+    from tripmart.fleets import YELLOW
+    from tripmart.plans.refresh import CORE_MONTH_ROWS_SQL, core_month_fingerprints, month_fingerprints
+
+    prints = core_month_fingerprints(spark, sf_dir)
+    counts = [tuple(r) for r in prints.select("source", "pickup_month", "core_rows").collect()]
+    assert_same_bag(counts, duck.execute(CORE_MONTH_ROWS_SQL).fetchall(), "month rows")
+
+    core = TripTables(spark, sf_dir).core(YELLOW)
+    base = {(r[0], r[1]): r[3] for r in month_fingerprints({"yellow": core}).collect()}
+    shuffled = {(r[0], r[1]): r[3] for r in month_fingerprints({"yellow": core.repartition(7)}).collect()}
+    assert shuffled == base
+    bumped = core.withColumn("total_amount", F.when(F.month(YELLOW.pickup) == 3, (F.col("total_amount") + 1).cast("float"))
+                             .otherwise(F.col("total_amount")))
+    changed = {(r[0], r[1]): r[3] for r in month_fingerprints({"yellow": bumped}).collect()}
+    assert [k for k in base if base[k] != changed[k]] == [k for k in base if k[1].month == 3]

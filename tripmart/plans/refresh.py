@@ -207,3 +207,22 @@ WITH s AS (SELECT vendor_id, tpep_pickup_datetime AS pickup_datetime FROM ({YELL
            FROM s GROUP BY ALL)
 SELECT *, COALESCE(total_trips > (SELECT avg(total_trips) FROM c), false) AS is_above_average FROM c
 """
+
+
+def core_month_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and an order-free hash of the core rows per fleet and pickup month.
+
+    The change detector behind the incremental silver refresh: two builds of a
+    month hold the same bag of rows exactly when both numbers agree (up to hash
+    collisions), so comparing two runs' fingerprints lists the months to redo.
+    """
+    tables = TripTables(spark, folder)
+    return month_fingerprints({name: tables.core(name) for name in FLEETS})
+
+
+CORE_MONTH_ROWS_SQL = """
+SELECT 'yellow' AS source, CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_month, count(*) AS core_rows
+FROM yellow_core GROUP BY ALL
+UNION ALL
+SELECT 'green', CAST(date_trunc('month', lpep_pickup_datetime) AS DATE), count(*) FROM green_core GROUP BY ALL
+"""
