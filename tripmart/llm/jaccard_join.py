@@ -17,12 +17,12 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import components
 from tripmart.llm.hashing import batches, mixed, word_hashes
-from tripmart.llm.tables import stored
+from tripmart.llm.tables import stored, table
 from tripmart.operators.joins import semi_join_checked
 
 HASH_BITS = 53
@@ -289,3 +289,8 @@ def _bits_apart(sketch: bytes, others: list[bytes]) -> np.ndarray:
         return np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, width // 8), axis=0)
 
     return np.bitwise_count(np.stack([folded(x) for x in others]) ^ folded(sketch)).sum(axis=1, dtype=np.int64)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return similar_groups(table(spark, folder, "documents"), words=4, percent=85)
