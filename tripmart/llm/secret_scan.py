@@ -74,12 +74,12 @@ def secret_digest(spark: SparkSession, folder: str) -> DataFrame:
     def joined(secrets):
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
+    def of_kinds(*kinds):
+        return F.filter("secrets", lambda s: s.kind.isin(*kinds))
+
     return found.select(
         "doc_id",
-        *(
-            F.size(F.filter("secrets", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
-            for kind in base
-        ),
-        F.sha2(joined(F.filter("secrets", lambda s: s.kind.isin(base))), 256).alias("base_sha256"),
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(joined(of_kinds(*base)), 256).alias("base_sha256"),
         joined(F.col("secrets")).alias("spans"),
     )
