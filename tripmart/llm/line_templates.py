@@ -26,7 +26,8 @@ def _fixed(text: Column) -> Column:
 
 def _word_count(text: Column) -> Column:
     """How many words single spaces and line ends make of a text."""
-    return F.length(text) - F.length(F.translate(text, " \n", "")) + 1
+    spaced = F.replace(text, F.lit("\n"), F.lit(" "))
+    return F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" "), F.lit(""))) + 1
 
 
 def recurring_lines(
@@ -40,7 +41,8 @@ def recurring_lines(
     document isn't returned.
     """
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = lines.withColumn("text", F.trim("text")).withColumn("words", _word_count(F.col("text")))
+    spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "), F.lit("")))
+    lines = lines.withColumn("text", F.trim("text")).withColumn("words", spaces + 1)
     leading = _fixed(F.substring_index("text", " ", leading_words))
     lines = lines.where(F.col("words") >= least_words).withColumn("leaf", F.xxhash64("words", leading))
     first = F.min("doc_id").alias("first")
