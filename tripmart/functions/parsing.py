@@ -15,9 +15,9 @@ US_TIMESTAMP_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 # Two-digit month, day, hour, minute and second, four-digit year, AM or PM.
 US_TIMESTAMP_SHAPE = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)$"
 # An integer: optional sign, then digits.
-INTEGER_SHAPE = r"^[+-]?\d+$"
+INTEGER_SHAPE = r"\A[+-]?[0-9]+\z"
 # A decimal number once grouping commas are removed.
-DECIMAL_SHAPE = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+DECIMAL_SHAPE = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -49,20 +49,25 @@ def parse_iso_timestamp(c: Column | str) -> Column:
     return _col(c).try_cast("timestamp")
 
 
+def _number(c: Column) -> Column:
+    """The text if all of it is a plain number, else null; casts alone also read ``12d`` and ``NaN``."""
+    return F.when(c.rlike(DECIMAL_SHAPE), c)
+
+
 def parse_float32(c: Column | str) -> Column:
     """Numeric text to a 32-bit float, as the core tables store it."""
-    return _col(c).try_cast("float")
+    return _number(_col(c)).try_cast("float")
 
 
 def parse_int_lenient(c: Column | str) -> Column:
     """Integer text to INT; other numeric text (``1.0``) truncates toward zero."""
-    c = _col(c)
+    c = _number(_col(c))
     return F.coalesce(c.try_cast("int"), c.try_cast("double").try_cast("int"))
 
 
 def integer_text_is_valid(c: Column | str) -> Column:
     c = _col(c)
-    return c.isNull() | c.rlike(INTEGER_SHAPE)
+    return c.isNull() | (c.rlike(INTEGER_SHAPE) & c.try_cast("int").isNotNull())
 
 
 def _strip_grouping(c: Column) -> Column:
@@ -71,7 +76,7 @@ def _strip_grouping(c: Column) -> Column:
 
 def parse_grouped_number(c: Column | str) -> Column:
     """Text with thousands commas (``1,234.50``) to DOUBLE; unreadable is null."""
-    return _strip_grouping(_col(c)).try_cast("double")
+    return _number(_strip_grouping(_col(c))).try_cast("double")
 
 
 def grouped_number_is_valid(c: Column | str) -> Column:

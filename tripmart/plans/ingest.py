@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions.calendar import month_start
 from tripmart.fleets import FLEETS, GREEN, YELLOW, Fleet, fleet as as_fleet
 from tripmart.operators import quality
 from tripmart.operators.joins import join_checked, semi_join_checked
@@ -88,15 +89,32 @@ def record_audit(lake: Lakehouse, log: PageLog, fleet: Fleet) -> None:
 def ingest_core(lake: Lakehouse, log: PageLog, fleet: Fleet | str, start=WINDOW_START, end=WINDOW_END) -> str:
     """Load one fleet's window into its core table, uncleansed.
 
-    The window's pickup months are replaced (a month left without rows ends
-    empty); months outside the window are not touched.
+    Trips inside the window are replaced; all others stay, also those in the same months.
     """
     fl = as_fleet(fleet)
-    lake.replace_months(core_table(fl), windowed(log.trips(fl), fl, start, end), months_between(start, end))
+    replace_window(lake, fl, windowed(log.trips(fl), fl, start, end), start, end)
     record_audit(lake, log, fl)
     return lake.name(core_table(fl))
 
 
+def replace_window(lake: Lakehouse, fleet: Fleet, trips: DataFrame, start, end) -> None:
+    """Make the core table's trips inside the window exactly the given ones.
+
+    A trip whose dropoff precedes its pickup can lie inside the window and yet be
+    stored in a later month, so such months are rewritten too, with the rest of their rows.
+    """
+    spec, months = core_table(fleet), set(months_between(start, end))
+    if lake.exists(spec):
+        trips = lake.staged(trips)
+        core = lake.read(spec)
+        late = windowed(core, fleet, start, end).where(F.col(fleet.pickup) > F.lit(end)).select(fleet.pickup)
+        reached = trips.select(fleet.pickup).union(late).select(month_start(fleet.pickup).alias("month")).distinct()
+        months |= {row["month"] for row in reached.collect()}
+        inside = F.coalesce(quality.inside_window(fleet.pickup, fleet.dropoff, start, end), F.lit(False))
+        trips = lake.staged(lake.read_months(spec, sorted(months)).where(~inside).unionByName(trips))
+    lake.replace_months(spec, trips, sorted(months))
+
+
 def ingest_pickup_range(lake: Lakehouse, log: PageLog, fleet: Fleet | str, start, end) -> str:
     """Load trips picked up in [start, end) and replace only that range's rows in the core table.
 
@@ -157,21 +175,23 @@ def ingest_core_resumable(lake: Lakehouse, log: PageLog, fleet: Fleet | str, sta
     """
     fl = as_fleet(fleet)
     spark = lake.spark
-    loads = log.latest_loads(fl).withColumn("batch", F.date_format(F.col("slice_start"), "yyyy-MM"))
-    # One small row per month: the month, its number of loads and an
-    # order-free hash of their ids, so a month whose loads changed gets a new folder.
+    month = F.date_format(F.col("slice_start"), "yyyy-MM")
+    loads = log.latest_loads(fl).withColumn("batch", month)
+    # One small row per month: the month, its number of chosen pages and an
+    # order-free hash of their ids, so a month whose pages changed gets a new folder.
     batches = (
-        loads.groupBy("batch")
+        pg.load_pages(log.chosen, loads)
+        .groupBy(month.alias("batch"))
         .agg(
-            F.count(F.lit(1)).alias("loads"),
-            F.sum(F.xxhash64("load_id").cast("decimal(38,0)")).alias("ids_hash"),
+            F.count(F.lit(1)).alias("pages"),
+            F.sum(F.xxhash64("load_id", "page_id").cast("decimal(38,0)")).alias("ids_hash"),
         )
         .orderBy("batch")
         .collect()
     )
     folders = []
     for row in batches:
-        digest = hashlib.sha1(f"{row['loads']}:{row['ids_hash']}".encode()).hexdigest()[:16]
+        digest = hashlib.sha1(f"{row['pages']}:{row['ids_hash']}:{start}:{end}".encode()).hexdigest()[:16]
         batch_folder = f"{lake.root}/_batches/{fl.name}/{row['batch']}-{digest}"
         done = _finished_attempt(spark, batch_folder)
         if done is not None:
@@ -190,7 +210,7 @@ def ingest_core_resumable(lake: Lakehouse, log: PageLog, fleet: Fleet | str, sta
         rows = spark.read.schema(lake_schema(lake, spec)).parquet(*folders)
     else:
         rows = spark.createDataFrame([], lake_schema(lake, spec))
-    lake.replace_months(spec, rows, months_between(start, end))
+    replace_window(lake, fl, rows, start, end)
     record_audit(lake, log, fl)
     return lake.name(spec)
 

@@ -7,7 +7,7 @@ replaces instead of appending, so running a refresh twice gives the same tables.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,8 +47,8 @@ def refresh(lake: Lakehouse, pages: DataFrame, fleets=tuple(FLEETS), start=WINDO
     log = PageLog(pages)
     for name in fleets:
         ingest_core(lake, log, name, start, end)
-    changed = refresh_silver(lake, {name: lake.read(core_table(as_fleet(name))) for name in fleets})
-    refresh_counts(lake, changed)
+    cores = {name: lake.read(core_table(as_fleet(name))) for name in fleets}
+    refresh_silver(lake, cores, then=lambda changed: refresh_counts(lake, changed))
     lake.overwrite(GOLD_VENDOR_DAY, flag_above_mean(fleet_counts(lake.read(GOLD_COUNTS))))
     return lake.read(GOLD_VENDOR_DAY)
 
@@ -153,9 +153,15 @@ def in_months(when: str, months) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def refresh_silver(lake: Lakehouse, cores: Mapping[str, DataFrame]) -> list[tuple[str, object]]:
+def refresh_silver(
+    lake: Lakehouse, cores: Mapping[str, DataFrame], then: Callable[[list], None] | None = None
+) -> list[tuple[str, object]]:
     """Bring silver up to date with the core frames, replacing only changed fleet-months.
 
+    Fleets that aren't given keep what they have. ``then`` gets the changed pairs
+    and updates what depends on silver; only after it are the months' fingerprints
+    stored, so a run that stops before is repeated by the next one.
+
     The current month fingerprints are compared with those stored when silver
     was last built; the list of changed (fleet, month) pairs is small (fleets
     times months). Changed months are refined again from core (read with
@@ -168,10 +174,15 @@ def refresh_silver(lake: Lakehouse, cores: Mapping[str, DataFrame]) -> list[tupl
     current = lake.staged(month_fingerprints(cores))
     if not (lake.exists(SILVER_TRIPS) and lake.exists(SILVER_MONTHS)):
         publish_silver(lake, cores)
+        changed = [(r["source"], r["pickup_month"]) for r in current.select("source", "pickup_month").collect()]
+        if then:
+            then(changed)
         lake.overwrite(SILVER_MONTHS, current)
-        return [(r["source"], r["pickup_month"]) for r in current.select("source", "pickup_month").collect()]
+        return changed
 
-    stored = lake.read(SILVER_MONTHS)
+    given = F.col("source").isin([as_fleet(name).name for name in cores])
+    others = lake.staged(lake.read(SILVER_MONTHS).where(~given))
+    stored = lake.read(SILVER_MONTHS).where(given)
     joined = current.alias("c").join(stored.alias("s"), ["source", "pickup_month"], "full_outer")
     differs = ~F.col("c.core_rows").eqNullSafe(F.col("s.core_rows")) | ~F.col("c.core_fingerprint").eqNullSafe(
         F.col("s.core_fingerprint")
@@ -193,7 +204,9 @@ def refresh_silver(lake: Lakehouse, cores: Mapping[str, DataFrame]) -> list[tupl
         # Silver and quarantine are stored by fleet and month: only changed months are written.
         lake.replace_months(SILVER_TRIPS, kept, months, fixed={"source": source})
         lake.replace_months(SILVER_REJECTS, dropped, months, fixed={"source": source})
-    lake.overwrite(SILVER_MONTHS, current)
+    if then:
+        then(changed)
+    lake.overwrite(SILVER_MONTHS, current.unionByName(others))
     return changed
 
 

@@ -17,16 +17,19 @@ list of ``[start, end]`` pairs instead of regular slicing), ``page_size``
 (default 50000), ``pause_seconds`` (between pages, default 0),
 ``max_retries`` (default 3), ``timeout_seconds`` (default 60), ``token_env``
 (name of an environment variable holding the app token, so the token never
-appears in a plan or log), ``run_id`` (numbers the loads) and ``max_slices``
-(default 10000; the slice count multiplies the request rate).
+appears in a plan or log) and ``run_id`` (any text; load and page ids derive
+from it, from the fleet and from the slice, and by default every run gets ids
+of its own, so that logs of several runs can be kept in one table).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import os
 import time
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,6 +128,11 @@ def _is_array(body: str | None) -> int | None:
     return len(value)
 
 
+def _id_of(name: str) -> int:
+    """A positive 63-bit id for a name, so ids of different runs, fleets, slices and fetches don't meet."""
+    return int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest()) >> 1
+
+
 class TripApiReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.url = options["url"]
@@ -134,14 +142,11 @@ class TripApiReader(DataSourceReader):
         self.max_retries = int(options.get("max_retries", 3))
         self.timeout = float(options.get("timeout_seconds", 60))
         self.token_env = options.get("token_env")
-        self.run_id = int(options.get("run_id", 0))
+        self.run_id = options.get("run_id") or uuid.uuid4().hex
         if "slices" in options:
             self.slices = [tuple(s) for s in json.loads(options["slices"])]
         else:
             self.slices = regular_slices(options["start"], options["end"], int(options.get("slice_minutes", 1440)))
-        limit = int(options.get("max_slices", 10000))
-        if len(self.slices) > limit:
-            raise ValueError(f"{len(self.slices)} slices exceed max_slices={limit}; use longer slices")
 
     def partitions(self) -> list[SlicePartition]:
         return [SlicePartition(i, s, e) for i, (s, e) in enumerate(self.slices)]
@@ -153,7 +158,8 @@ class TripApiReader(DataSourceReader):
         return replay_fetch(self.url, self.fleet, start, offset, self.page_size)
 
     def read(self, partition: SlicePartition) -> Iterator[tuple]:
-        load_id = self.run_id * 1_000_000 + partition.index
+        load = f"{self.run_id}/{self.fleet}/{partition.start}/{partition.end}"
+        load_id = _id_of(load)
         slice_start, slice_end = _parse(partition.start), _parse(partition.end)
         fetch_no, offset = 0, 0
         while True:
@@ -161,7 +167,7 @@ class TripApiReader(DataSourceReader):
                 status, body = self._fetch(partition.start, partition.end, offset)
                 fetch_no += 1
                 yield (
-                    load_id * 10_000 + fetch_no, load_id, self.fleet, slice_start, slice_end,
+                    _id_of(f"{load}/{fetch_no}"), load_id, self.fleet, slice_start, slice_end,
                     offset, self.page_size, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), status, body,
                 )
                 rows = _is_array(body) if status == 200 else None

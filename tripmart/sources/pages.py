@@ -45,15 +45,18 @@ def objects_schema(keys: tuple[str, ...]) -> T.ArrayType:
 
 
 def decoded_body(body: Column | str, keys: tuple[str, ...]) -> Column:
-    """The body as an array of objects, or null when it is not a JSON array.
+    """The body as an array of objects, or null when it is anything but one JSON array of objects.
 
-    ``from_json`` alone would accept a bare object or trailing text after the
-    array, so the outer brackets are checked as well; a cut-off body fails to
-    parse and gives null.
+    ``from_json`` alone would accept a bare object or text after the array. As
+    the value of an object's only key, the body has to be whole; null elements
+    are looked for separately.
     """
     body = F.col(body) if isinstance(body, str) else body
     bracketed = body.rlike(r"^\s*\[") & body.rlike(r"\]\s*$")
-    return F.when(bracketed, F.from_json(body, objects_schema(keys)))
+    wrapped = T.StructType([T.StructField("a", objects_schema(keys))])
+    text = F.concat(F.lit('{"a":'), body, F.lit("}"))
+    objects = F.from_json(text, wrapped, {"allowSingleQuotes": "false"})["a"]
+    return F.when(bracketed & ~F.exists(objects, lambda o: o.isNull()), objects)
 
 
 def fetch_summary(pages: DataFrame) -> DataFrame:
@@ -82,11 +85,12 @@ def chosen_fetches(summary: DataFrame) -> DataFrame:
 def load_status(chosen: DataFrame) -> DataFrame:
     """One row per load with chosen pages: whether it is complete and where it ends.
 
-    ``short_offset`` is the first page holding fewer than ``page_limit`` objects;
-    the load is complete when that page sits on the offset grid and every grid
-    offset before it has a chosen page.
+    ``short_offset`` is the first page on the offset grid that holds fewer than
+    ``page_limit`` objects; the load is complete when every grid offset before it
+    has a chosen page. Pages off the grid don't count.
     """
-    short = F.min(F.when(F.col("page_rows") < F.col("page_limit"), F.col("page_offset")))
+    is_short = (F.col("page_rows") < F.col("page_limit")) & (F.col("page_offset") % F.col("page_limit") == 0)
+    short = F.min(F.when(is_short, F.col("page_offset")))
     first = F.max_by(F.struct("fetched_at", "page_id"), F.col("page_offset") == 0)
     has_first = F.max(F.col("page_offset") == 0)
     loads = chosen.groupBy(*LOAD_COLUMNS).agg(
