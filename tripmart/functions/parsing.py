@@ -16,8 +16,8 @@ US_TIMESTAMP_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 US_TIMESTAMP_SHAPE = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)$"
 # An integer: optional sign, then digits.
 INTEGER_SHAPE = r"\A[+-]?[0-9]+\z"
-# A decimal number once grouping commas are removed.
-DECIMAL_SHAPE = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# A decimal number once grouping commas are removed; blanks around it and a short exponent are allowed.
+DECIMAL_SHAPE = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,2})? *\z"
 
 
 def _col(c: Column | str) -> Column:
