@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
 
 import numpy as np
@@ -29,6 +29,7 @@ HASH_BITS = 53
 HASH_MASK = np.uint64((1 << HASH_BITS) - 1)
 MAX_BROADCAST_ROWS = 2_000_000
 BLOCK_ROWS = 4096
+LEADERS = 8
 
 
 def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -47,13 +48,15 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     in 10**19 per pair.
     """
     sets = stored(_shingle_sets(documents, words, percent), "shingle-sets")
-    classes = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     buckets = stored(_buckets(sets), "equal-parts")
-    first = buckets.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    links = _linked(first, classes, documents, words, percent)
-    links = stored(links, "links")
-    more = _unsettled_pairs(buckets, components(links), sets, percent)
-    links = links.union(_linked(more, classes, documents, words, percent))
+    known = stored(_described(sets, buckets), "candidates")
+    first = buckets.select(F.col("leader").alias("a"), F.col("node").alias("b"))
+    links = stored(_linked(first, known, documents, words, percent), "links")
+    second = _pairs_with_other_leaders(buckets, components(links))
+    links = stored(links.union(_linked(second, known, documents, words, percent)), "links")
+    rest = _unsettled_pairs(buckets, components(links), known, percent)
+    links = links.union(_linked(rest, known, documents, words, percent))
+    classes = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     roots = components(links)
     lowest = roots.join(classes, "node").groupBy("root").agg(F.min("doc_id").alias("lowest"))
     linked = roots.join(lowest, "root").select("node", "lowest")
@@ -142,7 +145,7 @@ def part_keys(values: np.ndarray, percent: int) -> np.ndarray:
 def parity_sketch(values: np.ndarray, percent: int) -> bytes:
     """One bit per hash slot, flipped by each shingle; sizes are powers of two, so that sketches fold."""
     bits = 64
-    while bits < 8 * most_different(len(values), len(values), percent):
+    while bits < 16 * most_different(len(values), len(values), percent):
         bits *= 2
     flips = np.bincount((mixed(values + np.uint64(1)) & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits(flips.astype(np.uint8) & 1, bitorder="little").tobytes()
@@ -191,15 +194,40 @@ def _buckets(sets: DataFrame) -> DataFrame:
     return keys.withColumn("leader", leader).where("node <> leader").distinct()
 
 
-def _linked(pairs: DataFrame, classes: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of sets that are similar, by counting their common shingles."""
-    pairs = stored(pairs, "pairs")
+def _described(sets: DataFrame, buckets: DataFrame) -> DataFrame:
+    """For each set in a bucket its size and sketch, and the first document that has it."""
+    nodes = buckets.select(F.explode(F.array("leader", "node")).alias("node")).distinct()
+    rows = semi_join_checked(sets.drop("keys"), stored(nodes, "candidate-nodes"), "node", MAX_BROADCAST_ROWS)
+    return rows.groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")
+    )
+
+
+def _linked(pairs: DataFrame, known: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets that are similar, by counting their common shingles.
+
+    Sketches rule out most pairs before any text is read.
+    """
+    sketches = known.select("node", F.struct("size", "sketch").alias("set"))
+    sides = pairs.distinct().join(sketches.toDF("a", "set_a"), "a").join(sketches.toDF("b", "set_b"), "b")
+    columns = ("a", "b", "set_a.size", "set_b.size", "set_a.sketch", "set_b.sketch")
+    sides = sides.select(*columns).toDF("a", "b", "size_a", "size_b", "sketch_a", "sketch_b")
+
+    def plausible(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            a, b = (batch.column(c).to_numpy() for c in ("size_a", "size_b"))
+            sketches = zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist())
+            apart = np.array([np.bitwise_count(np.bitwise_xor(*folded(pair))).sum() for pair in sketches], np.int64)
+            near = apart <= (a + b) * (100 - percent) // (100 + percent)
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    pairs = stored(sides.mapInArrow(plausible, "a long, b long"), "pairs")
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = stored(classes.join(nodes, "node"), "compared")
+    wanted = stored(known.select("node", "doc_id").join(nodes, "node"), "compared")
     texts = semi_join_checked(
         documents.select(F.col("doc_id").cast("long"), "text"), wanted.select("doc_id"), "doc_id", MAX_BROADCAST_ROWS
     ).join(wanted, "doc_id")
-    texts = stored(texts.select("node", "text"), "compared-texts")
+    texts = texts.select("node", "text")
     sides = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
 
     def compare(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,12 +241,31 @@ def _linked(pairs: DataFrame, classes: DataFrame, documents: DataFrame, words: i
                     a, b = values[starts[i] : starts[i + 1]], values[starts[j] : starts[j + 1]]
                     common = len(np.intersect1d(a, b, assume_unique=True))
                     same[first + i] = 100 * common >= percent * (len(a) + len(b) - common)
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(same))
+            yield batch.select(["a", "b"]).filter(pa.array(same))
 
     return sides.mapInArrow(compare, "a long, b long")
 
 
-def _unsettled_pairs(buckets: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def folded(sketches: Sequence[bytes]) -> np.ndarray:
+    """Sketches as rows of one matrix; longer ones are folded to the shortest length."""
+    width = min(map(len, sketches)) // 8
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, width), axis=0) for x in sketches])
+
+
+def _pairs_with_other_leaders(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Sets that no link ties to their bucket's first leader's group yet, each beside another member.
+
+    A few members take turns as leaders, the same in buckets with the same members,
+    which joins most of what belongs together before all remaining pairs are looked at.
+    """
+    named = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    turn = F.xxhash64("node", F.pmod("key", F.lit(LEADERS)))
+    leaders = named.groupBy("key").agg(F.min(F.struct(turn, "node", "root")).alias("other"))
+    pairs = named.join(leaders, "key").where("root <> other.root")
+    return pairs.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
+
+
+def _unsettled_pairs(buckets: DataFrame, roots: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """Pairs of one bucket that earlier links leave apart and whose sketches allow a link.
 
     Pairs with the leader have been compared, so only the others matter. Large
@@ -230,16 +277,13 @@ def _unsettled_pairs(buckets: DataFrame, roots: DataFrame, sets: DataFrame, perc
         F.count("*").alias("rows"), F.min("root").alias("low_root"), F.max("root").alias("high_root")
     )
     apart = sizes.where("low_root <> high_root").select("key", F.ceil(F.col("rows") / BLOCK_ROWS).alias("blocks"))
-    sketches = sets.where("n_shingles > 0").groupBy("node").agg(
-        F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")
-    )
     own = F.pmod(F.xxhash64("node"), "blocks")
     blocks = (
         named.join(apart, "key")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("pair", F.struct(F.least("own", "other"), F.greatest("own", "other")))
-        .join(sketches, "node")
+        .join(known, "node")
         .select(F.xxhash64("key", "pair").alias("group"), "node", "root", "size", "sketch")
     )
     ordered = blocks.repartition("group").sortWithinPartitions("group", "size")
@@ -264,33 +308,22 @@ def _close_pairs(rows: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
 
 def _pairs_of_groups(block: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
     group, node, root, size = (block.column(c).to_numpy() for c in ("group", "node", "root", "size"))
-    sketch = block.column("sketch").to_pylist()
+    sketches = block.column("sketch").to_pylist()
     edges = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1], [True]))) if len(group) else [0]
     for first, last in zip(edges[:-1], edges[1:]):
-        found = []
+        found, bits = [], folded(sketches[first:last])
         for i in range(first, last - 1):
             others = np.arange(i + 1, last)
             others = others[(root[i + 1 : last] != root[i]) & (100 * size[i] >= percent * size[i + 1 : last])]
             if len(others):
-                near = _bits_apart(sketch[i], [sketch[j] for j in others])
-                allowed = (size[i] + size[others]) * (100 - percent) // (100 + percent)
-                others = others[near <= allowed]
+                apart = np.bitwise_count(bits[others - first] ^ bits[i - first]).sum(axis=1, dtype=np.int64)
+                others = others[apart <= (size[i] + size[others]) * (100 - percent) // (100 + percent)]
                 found.append(np.stack([np.full(len(others), node[i]), node[others]]))
         if found:
             a, b = np.concatenate(found, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
 
-def _bits_apart(sketch: bytes, others: list[bytes]) -> np.ndarray:
-    """Hamming distances; longer sketches are folded to the shortest length first."""
-    width = min(len(sketch), *map(len, others)) if others else len(sketch)
-
-    def folded(x: bytes) -> np.ndarray:
-        return np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, width // 8), axis=0)
-
-    return np.bitwise_count(np.stack([folded(x) for x in others]) ^ folded(sketch)).sum(axis=1, dtype=np.int64)
-
-
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return similar_groups(table(spark, folder, "documents"), words=4, percent=85)
