@@ -89,7 +89,7 @@ def word_hashes(texts: list[bytes], lower: bool = True, kinds: np.ndarray = SPAC
     return Words(hashes, np.searchsorted(begin, offsets))
 
 
-def batches(texts: list[bytes], most_bytes: int = 1 << 22, most_texts: int = 2048):
+def batches(texts: list[bytes], most_bytes: int = 1 << 20, most_texts: int = 2048):
     """Cut a list of texts into ranges (first, last) within both limits, one text at least."""
     first = size = 0
     for last, text in enumerate(texts):
