@@ -20,16 +20,17 @@ def components(links: DataFrame) -> DataFrame:
     longest path, not with its length.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    edges, before = stored(edges.distinct(), "links"), None
-    while (now := _signature(edges)) != before:
-        before = now
+    edges = stored(edges.distinct(), "links")
+    while not _settled(edges):
         edges = stored(_tie_smaller(_tie_larger(edges)), "links")
     return edges.union(edges.select("root", "root").distinct())
 
 
-def _signature(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-    return tuple(row)
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node hangs on one root, and no root on another."""
+    ends = edges.select("node", F.lit(1).alias("roots")).union(edges.select("root", F.lit(0)))
+    nodes = ends.groupBy("node").agg(F.sum("roots").alias("roots"), F.min("roots").alias("least"))
+    return nodes.where("roots > 1 or (roots = 1 and least = 0)").isEmpty()
 
 
 def _tie_larger(edges: DataFrame) -> DataFrame:

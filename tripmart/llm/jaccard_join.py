@@ -51,13 +51,12 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     buckets = stored(_buckets(sets), "equal-parts")
     known = stored(_described(sets, buckets), "candidates")
     first = buckets.select(F.col("leader").alias("a"), F.col("node").alias("b"))
-    links = stored(_linked(first, known, documents, words, percent), "links")
-    second = _pairs_with_other_leaders(buckets, components(links))
-    links = stored(links.union(_linked(second, known, documents, words, percent)), "links")
-    rest = _unsettled_pairs(buckets, components(links), known, percent)
-    links = links.union(_linked(rest, known, documents, words, percent))
+    tied = components(_linked(first, known, documents, words, percent))
+    second = _pairs_with_other_leaders(buckets, tied)
+    tied = components(_linked(second, known, documents, words, percent).union(tied))
+    rest = _unsettled_pairs(buckets, tied, known, percent)
+    roots = components(_linked(rest, known, documents, words, percent).union(tied))
     classes = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    roots = components(links)
     lowest = roots.join(classes, "node").groupBy("root").agg(F.min("doc_id").alias("lowest"))
     linked = roots.join(lowest, "root").select("node", "lowest")
     named = classes.join(linked, "node", "left").select("node", F.coalesce("lowest", "doc_id").alias("component_id"))
