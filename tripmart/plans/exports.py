@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from tripmart.operators import quality
 from tripmart.operators.aggregates import count_by, flag_above_mean
 from tripmart.operators.normalize import TRIP_COLUMNS, normalize_export, parse_errors, union_fleets, union_wide
 from tripmart.functions import trip_date
-from tripmart.sources.tables import TripTables
+from tripmart.session import use_wall_clock
+from tripmart.sources.tables import TripTables, read_csv_export
 
 
 def normalized_exports(tables: TripTables, strict: bool = False) -> dict[str, DataFrame]:
@@ -43,6 +46,12 @@ def union_wide_exports(spark: SparkSession, folder: str) -> DataFrame:
     return union_wide(normalized_exports(TripTables(spark, folder)))
 
 
+def load_export_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """The CSV exports of several fleets, given as paths by fleet name, typed and stacked at full width."""
+    use_wall_clock(spark)
+    return union_wide({name: normalize_export(read_csv_export(spark, path, name), name) for name, path in paths.items()})
+
+
 def window_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Exported trips wholly inside the load window, both bounds inclusive."""
     wide = union_wide_exports(spark, folder)

@@ -223,9 +223,11 @@ def lake_schema(lake: Lakehouse, spec):
 # --- jobs over a data folder -------------------------------------------------------------------
 
 
-def _log(spark: SparkSession, folder: str) -> PageLog:
+def _log(spark: SparkSession, folder: str, fleet: Fleet | str | None = None) -> PageLog:
+    """The page log; with a fleet, only its pages are read."""
     shared_folder(spark)  # the page log checkpoints its fetch summary there
-    return PageLog(TripTables(spark, folder).pages())
+    pages = TripTables(spark, folder).pages()
+    return PageLog(pages if fleet is None else pages.where(F.col("fleet") == as_fleet(fleet).name))
 
 
 def decode_trip_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,7 +310,7 @@ def page_boundary_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ingest_fleet(spark: SparkSession, folder: str, fleet: Fleet) -> DataFrame:
     lake = fresh_lakehouse(spark, f"core_{fleet.name}")
-    return spark.table(ingest_core(lake, _log(spark, folder), fleet))
+    return spark.table(ingest_core(lake, _log(spark, folder, fleet), fleet))
 
 
 def ingest_core_yellow(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,7 +336,7 @@ def ingest_window_half_open(spark: SparkSession, folder: str,
                             end: dt.datetime = dt.datetime(2023, 4, 1)) -> DataFrame:
     """A recurring yellow load for the pickup range [start, end)."""
     lake = fresh_lakehouse(spark, "range")
-    return spark.table(ingest_pickup_range(lake, _log(spark, folder), YELLOW, start, end))
+    return spark.table(ingest_pickup_range(lake, _log(spark, folder, YELLOW), YELLOW, start, end))
 
 
 # --- DuckDB statements of what these jobs return, over views named after the tables ---------

@@ -145,7 +145,7 @@ def objects_of(pages: DataFrame, page_ids: DataFrame, fleet: Fleet | str | None
     keys = as_fleet(fleet).api_keys if fleet is not None else all_keys()
     selected = semi_join_checked(pages, page_ids.select("page_id"), "page_id", max_broadcast_rows, known_rows)
     # Filter first, then spread what is left when it sits in fewer splits than cores.
-    selected = spread(selected, "page_id")
+    selected = spread(selected, "page_id", scan=pages)
     return selected.select(
         "page_id", "load_id", "fleet", "slice_start", "slice_end",
         F.posexplode(decoded_body("body", keys)).alias("ordinal", "o"),

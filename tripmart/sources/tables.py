@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.fleets import Fleet, fleet as as_fleet
@@ -29,20 +32,25 @@ class TripTables:
         return self.frame(f"{as_fleet(fleet).name}_export")
 
 
-def export_schema(fleet: Fleet | str) -> T.StructType:
-    """Every export column as text, in header order."""
-    return T.StructType([T.StructField(c, T.StringType()) for c in as_fleet(fleet).export_columns])
-
-
 def read_csv_export(spark: SparkSession, path: str, fleet: Fleet | str) -> DataFrame:
     """Read a yearly CSV export with its header, every column as text; empty fields are null.
 
-    The schema is given, not inferred, so the read needs no extra pass over the
-    files and splits them freely across tasks.
+    path is a file or a folder of files that each have a header. Columns are found
+    by name, so files may order them differently. Quoted fields may hold line
+    breaks, which is why one task reads a whole file.
     """
-    return (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .schema(export_schema(fleet))
-        .csv(path)
+    reader = spark.read.options(
+        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
+    files: dict[tuple[str, ...], list[str]] = {}
+    for file in spark.read.text(path).inputFiles():
+        files.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    columns = as_fleet(fleet).export_columns
+    parts = [
+        reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in header]))
+        .option("multiLine", True)
+        .csv(same)
+        .select(*(F.nullif(F.col(name), F.lit("")).alias(name) for name in columns))
+        for header, same in files.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
