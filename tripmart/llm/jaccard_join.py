@@ -29,7 +29,7 @@ HASH_BITS = 53
 HASH_MASK = np.uint64((1 << HASH_BITS) - 1)
 MAX_BROADCAST_ROWS = 2_000_000
 BLOCK_ROWS = 4096
-LEADERS = 8
+LEADERS = 256
 
 
 def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -254,7 +254,7 @@ def folded(sketches: Sequence[bytes]) -> np.ndarray:
 def _pairs_with_other_leaders(buckets: DataFrame, roots: DataFrame) -> DataFrame:
     """Sets that no link ties to their bucket's first leader's group yet, each beside another member.
 
-    A few members take turns as leaders, the same in buckets with the same members,
+    Many members take turns as leaders, the same in buckets with the same members,
     which joins most of what belongs together before all remaining pairs are looked at.
     """
     named = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
