@@ -79,6 +79,14 @@ def test_variable_fields_are_one_template(spark):
     assert sorted((r.doc_id, r.dropped_lines) for r in kept) == [(0, 0), (1, 1)]
 
 
+def test_copies_of_boilerplate_lose_the_same_lines(spark):
+    lines = [prose(200 + i, 12) for i in range(6)]
+    texts = ["\n".join(lines[:3]), "\n".join(lines[3:]), "\n".join(lines), "\n".join([*lines, prose(210, 6)])]
+    rows = spark.createDataFrame(list(enumerate([*texts, texts[3]])), "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in drop_recurring_lines(rows).collect()}
+    assert kept == {0: texts[0], 1: texts[1], 2: "", 3: prose(210, 6), 4: prose(210, 6)}
+
+
 def test_shards_are_gapless_and_even(documents, nothing):
     rows = shard_documents(documents, 3).collect()
     assert len(rows) == documents.count() and "node" in rows[0].asDict()

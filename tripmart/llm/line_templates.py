@@ -16,7 +16,7 @@ from tripmart.operators.joins import join_checked
 
 VARIABLE = "<*>"
 MAX_BROADCAST_LEAVES = 2_000_000
-MAX_BROADCAST_DOCUMENTS = 500_000
+MAX_BROADCAST_TEXTS = 500_000
 
 
 def _fixed(text: Column) -> Column:
@@ -24,66 +24,60 @@ def _fixed(text: Column) -> Column:
     return F.regexp_replace(text, r"\S*[0-9]\S*", VARIABLE)
 
 
-def _word_count(text: Column) -> Column:
-    """How many words single spaces and line ends make of a text."""
-    spaced = F.replace(text, F.lit("\n"), F.lit(" "))
-    return F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" "), F.lit(""))) + 1
-
-
 def recurring_lines(
     documents: DataFrame, least_words: int = 5, leading_words: int = 3, agreement: float = 0.8
 ) -> DataFrame:
-    """Lines whose template occurred in a document with a smaller doc_id.
+    """Lines whose template occurred in another text with a smaller doc_id.
 
-    Returns doc_id, line (its number in the text, from 0) and words (how many it
-    has). Lines of fewer than ``least_words`` words recur by chance and never
+    Returns source (the text's xxhash64) and line (its number in the text, from 0).
+    Equal texts count as one, so that each loses the same lines and they stay equal.
+    Lines of fewer than ``least_words`` words recur by chance and never
     count. Null and empty texts have no lines; a line that only recurs within one
-    document isn't returned.
+    text isn't returned.
     """
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    texts = documents.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("source"), "text")
+    lines = texts.select("doc_id", "source", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "), F.lit("")))
     lines = lines.withColumn("text", F.trim("text")).withColumn("words", spaces + 1)
     leading = _fixed(F.substring_index("text", " ", leading_words))
     lines = lines.where(F.col("words") >= least_words).withColumn("leaf", F.xxhash64("words", leading))
-    first = F.min("doc_id").alias("first")
-    leaves = lines.groupBy("leaf").agg(first, F.max("doc_id").alias("last")).where("first < last").drop("last")
+    first = F.min_by("source", "doc_id").alias("first")
+    several = F.min("source") < F.max("source")
+    leaves = lines.groupBy("leaf").agg(first, several.alias("several")).where("several").drop("several")
     leaves = stored(leaves, "shared-leaves")
     shared = stored(join_checked(lines, leaves, "leaf", MAX_BROADCAST_LEAVES), "shared-lines")
     shared = shared.withColumn("split", F.split(_fixed(F.col("text")), " "))
 
     template = F.min_by("split", "line").alias("template")
-    templates = shared.where("doc_id = first").groupBy("leaf").agg(template)
+    templates = shared.where("source = first").groupBy("leaf").agg(template)
     equal = F.zip_with("split", "template", lambda a, b: a == b)
     agrees = F.size(F.filter(equal, lambda same: same)) >= agreement * F.size("split")
     own = F.when(agrees, F.lit(0)).otherwise(F.xxhash64("split"))
-    named = shared.join(templates, "leaf").select("doc_id", "line", "words", "leaf", own.alias("own"))
-    firsts = named.groupBy("leaf", "own").agg(first, F.max("doc_id").alias("last")).where("first < last").drop("last")
-    return named.join(firsts, ["leaf", "own"]).where("doc_id > first").select("doc_id", "line", "words")
+    named = shared.join(templates, "leaf").select("doc_id", "source", "line", "leaf", own.alias("own"))
+    firsts = named.groupBy("leaf", "own").agg(first, several.alias("several")).where("several").drop("several")
+    return named.join(firsts, ["leaf", "own"]).where("source <> first").select("source", "line")
 
 
-def drop_recurring_lines(documents: DataFrame, most_dropped: float = 0.8, **options: float) -> DataFrame:
+def drop_recurring_lines(documents: DataFrame, **options: float) -> DataFrame:
     """The documents without lines that recur from earlier ones; all columns and rows stay.
 
-    options are those of recurring_lines. A document that would lose more than
-    ``most_dropped`` of its words is a copy rather than a text with boilerplate; it
-    is left whole for a step that compares documents. n_chars, if there, follows
-    the text. A column named dropped_lines is added or replaced: how many went.
+    options are those of recurring_lines. A text of which no line is new becomes
+    empty. Copies of a whole text stay equal: to keep one of them is for a step that
+    compares documents. n_chars, if there, follows the text. A column named
+    dropped_lines is added or replaced: how many went.
     """
     kept = [name for name in documents.columns if name.lower() != "dropped_lines"]
-    found = recurring_lines(documents, **options).distinct().groupBy("doc_id")
-    found = found.agg(F.collect_list("line").alias("_lines"), F.sum("words").alias("_words"))
-    found = stored(found, "recurring-lines")
-    rows = join_checked(documents.select(*kept), found, "doc_id", MAX_BROADCAST_DOCUMENTS, "left")
-    drops = F.coalesce(F.col("_words") <= most_dropped * _word_count(F.col("text")), F.lit(False))
+    found = recurring_lines(documents, **options).groupBy("source").agg(F.collect_set("line").alias("_lines"))
+    found = stored(found.withColumnRenamed("source", "_source"), "recurring-lines")
+    rows = documents.select(*kept, F.xxhash64("text").alias("_source"))
+    rows = join_checked(rows, found, "_source", MAX_BROADCAST_TEXTS, "left")
+    drops = F.col("_lines").isNotNull()
     rest = F.filter(F.split("text", "\n"), lambda _, line: ~F.array_contains("_lines", line))
-    rows = rows.withColumn("_drops", drops).withColumn(
-        "text", F.when(F.col("_drops"), F.array_join(rest, "\n")).otherwise(F.col("text"))
-    )
+    rows = rows.withColumn("text", F.when(drops, F.array_join(rest, "\n")).otherwise(F.col("text")))
     if "n_chars" in kept:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
-        rows = rows.withColumn("n_chars", F.when(F.col("_drops"), length).otherwise(F.col("n_chars")))
-    count = F.when(F.col("_drops"), F.size("_lines")).otherwise(0).alias("dropped_lines")
-    return rows.select(*kept, count)
+        rows = rows.withColumn("n_chars", F.when(drops, length).otherwise(F.col("n_chars")))
+    return rows.select(*kept, F.when(drops, F.size("_lines")).otherwise(0).alias("dropped_lines"))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
