@@ -87,6 +87,13 @@ def test_copies_of_boilerplate_lose_the_same_lines(spark):
     assert kept == {0: texts[0], 1: texts[1], 2: "", 3: prose(210, 6), 4: prose(210, 6)}
 
 
+def test_passages_recur_within_lines(spark):
+    passage = f"{prose(220, 9)}. Yes. {prose(221, 8)}! No."
+    texts = [f"{prose(230 + i, 7)}. {passage} {prose(240 + i, 7)}.\nYes. {prose(250 + i, 7)}" for i in range(3)]
+    kept = drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in kept} == {i: t.replace(f"{passage} ", "") if i else t for i, t in enumerate(texts)}
+
+
 def test_shards_are_gapless_and_even(documents, nothing):
     rows = shard_documents(documents, 3).collect()
     assert len(rows) == documents.count() and "node" in rows[0].asDict()

@@ -1,9 +1,10 @@
-"""Dropping lines that recur across documents, also when their variable fields differ.
+"""Dropping passages that recur across texts, also when their variable fields differ.
 
-Lines are sorted into a tree of fixed depth: by their number of words, then by
+A passage is a sentence, or several in a row where single ones are too short.
+Passages are sorted into a tree of fixed depth: by their number of words, then by
 their leading words, with numbers and the like taken as variable. In a leaf, the
-earliest line is the template; lines that agree with it in most places belong to
-it, and others form a template with the lines that equal them.
+earliest passage is the template; passages that agree with it in most places belong
+to it, and others form a template with the passages that equal them.
 """
 
 from __future__ import annotations
@@ -18,66 +19,129 @@ VARIABLE = "<*>"
 MAX_BROADCAST_LEAVES = 2_000_000
 MAX_BROADCAST_TEXTS = 500_000
 
+#: The space after a sentence's full stop, exclamation or question mark, which a quote or bracket may follow.
+SENTENCE_END = r""" (?<=[.!?]["')]{0,1} )"""
+#: More sentences than a line can have: line * MOST_SENTENCES + sentence is a place in a text.
+MOST_SENTENCES = 1 << 31
+
 
 def _fixed(text: Column) -> Column:
     """The text with every word that holds a digit taken as variable."""
-    return F.regexp_replace(text, r"\S*[0-9]\S*", VARIABLE)
+    return F.when(text.rlike("[0-9]"), F.regexp_replace(text, r"(?<!\S)[^\s0-9]*+[0-9]\S*", VARIABLE)).otherwise(text)
+
+
+def _word_count(text: Column) -> Column:
+    """How many words single spaces make of a text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit(""))) + 1
+
+
+def _place(line: Column, sentence: Column) -> Column:
+    return line.cast("long") * MOST_SENTENCES + sentence
+
+
+def _sentences(text: Column) -> Column:
+    """The text's sentences that aren't blank, each with its place and its number of words."""
+
+    def of_line(line: Column, number: Column) -> Column:
+        def described(sentence: Column, i: Column) -> Column:
+            plain = F.trim(sentence)
+            return F.struct(
+                plain.alias("text"), _word_count(plain).alias("words"), F.array(_place(number, i)).alias("places")
+            )
+
+        return F.transform(F.split(line, SENTENCE_END), described)
 
+    return F.filter(F.flatten(F.transform(F.split(text, "\n"), of_line)), lambda sentence: sentence.text != "")
 
-def recurring_lines(
+
+def _passages(text: Column, least_words: int) -> Column:
+    """Every sentence of enough words; a shorter one with those after it, and with those before it, that it takes."""
+
+    def joined(first: Column, second: Column) -> Column:
+        return F.struct(
+            F.concat_ws(" ", first.text, second.text).alias("text"),
+            (first.words + second.words).alias("words"),
+            F.concat(first.places, second.places).alias("places"),
+        )
+
+    def around(sentences: Column) -> Column:
+        def of(sentence: Column, i: Column) -> Column:
+            # Each of them has a word at least.
+            most = F.greatest(least_words - sentence.words, F.lit(0))
+            after = F.slice(sentences, i + 2, most)
+            before = F.reverse(F.slice(sentences, F.greatest(i + 1 - most, F.lit(1)), F.least(i, most)))
+            forward = F.aggregate(after, sentence, lambda a, b: F.when(a.words < least_words, joined(a, b)).otherwise(a))
+            backward = F.aggregate(before, sentence, lambda a, b: F.when(a.words < least_words, joined(b, a)).otherwise(a))
+            return F.when(sentence.words >= least_words, F.array(sentence)).otherwise(F.array(forward, backward))
+
+        return F.flatten(F.transform(sentences, of))
+
+    # As the only element of an array, the sentences are worked out once instead of at each use.
+    found = F.flatten(F.transform(F.array(_sentences(text)), around))
+    return F.filter(found, lambda passage: passage.words >= least_words)
+
+
+def recurring_passages(
     documents: DataFrame, least_words: int = 5, leading_words: int = 3, agreement: float = 0.8
 ) -> DataFrame:
-    """Lines whose template occurred in another text with a smaller doc_id.
+    """Passages whose template occurred in another text with a smaller doc_id.
 
-    Returns source (the text's xxhash64) and line (its number in the text, from 0).
-    Equal texts count as one, so that each loses the same lines and they stay equal.
-    Lines of fewer than ``least_words`` words recur by chance and never
-    count. Null and empty texts have no lines; a line that only recurs within one
-    text isn't returned.
+    Returns source (the text's xxhash64) and places (which sentences the passage
+    covers). Equal texts count as one, so that each loses the same passages and they
+    stay equal. Fewer than ``least_words`` words recur by chance and never count. Null
+    and empty texts have no passages; one that only recurs within a text isn't returned.
     """
     texts = documents.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("source"), "text")
-    lines = texts.select("doc_id", "source", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "), F.lit("")))
-    lines = lines.withColumn("text", F.trim("text")).withColumn("words", spaces + 1)
-    leading = _fixed(F.substring_index("text", " ", leading_words))
-    lines = lines.where(F.col("words") >= least_words).withColumn("leaf", F.xxhash64("words", leading))
+    lines = texts.select("doc_id", "source", F.inline(_passages(F.col("text"), least_words)))
+    lines = lines.withColumn("leading", F.substring_index("text", " ", leading_words))
+    lines = lines.withColumn("leaf", F.xxhash64("words", _fixed(F.col("leading")))).drop("leading")
     first = F.min_by("source", "doc_id").alias("first")
     several = F.min("source") < F.max("source")
     leaves = lines.groupBy("leaf").agg(first, several.alias("several")).where("several").drop("several")
     leaves = stored(leaves, "shared-leaves")
-    shared = stored(join_checked(lines, leaves, "leaf", MAX_BROADCAST_LEAVES), "shared-lines")
+    shared = stored(join_checked(lines, leaves, "leaf", MAX_BROADCAST_LEAVES), "shared-passages")
     shared = shared.withColumn("split", F.split(_fixed(F.col("text")), " "))
 
-    template = F.min_by("split", "line").alias("template")
-    templates = shared.where("source = first").groupBy("leaf").agg(template)
+    template = F.min_by("split", F.col("places")[0]).alias("template")
+    templates = stored(shared.where("source = first").groupBy("leaf").agg(template), "templates")
     equal = F.zip_with("split", "template", lambda a, b: a == b)
     agrees = F.size(F.filter(equal, lambda same: same)) >= agreement * F.size("split")
     own = F.when(agrees, F.lit(0)).otherwise(F.xxhash64("split"))
-    named = shared.join(templates, "leaf").select("doc_id", "source", "line", "leaf", own.alias("own"))
+    named = join_checked(shared, templates, "leaf", MAX_BROADCAST_LEAVES)
+    named = named.select("doc_id", "source", "places", "leaf", own.alias("own"))
     firsts = named.groupBy("leaf", "own").agg(first, several.alias("several")).where("several").drop("several")
-    return named.join(firsts, ["leaf", "own"]).where("source <> first").select("source", "line")
+    firsts = stored(firsts, "shared-templates")
+    return join_checked(named, firsts, ["leaf", "own"], MAX_BROADCAST_LEAVES).where("source <> first").select("source", "places")
 
 
 def drop_recurring_lines(documents: DataFrame, **options: float) -> DataFrame:
-    """The documents without lines that recur from earlier ones; all columns and rows stay.
+    """The documents without passages that recur from earlier ones; all columns and rows stay.
 
-    options are those of recurring_lines. A text of which no line is new becomes
-    empty. Copies of a whole text stay equal: to keep one of them is for a step that
-    compares documents. n_chars, if there, follows the text. A column named
-    dropped_lines is added or replaced: how many went.
+    options are those of recurring_passages. A line goes with its last sentence, and a
+    text of which nothing is new becomes empty. Copies of a whole text stay equal: to
+    keep one of them is for a step that compares documents. n_chars, if there, follows
+    the text. A column named dropped_lines is added or replaced: how many sentences
+    went, where a line without sentence ends counts as one.
     """
     kept = [name for name in documents.columns if name.lower() != "dropped_lines"]
-    found = recurring_lines(documents, **options).groupBy("source").agg(F.collect_set("line").alias("_lines"))
-    found = stored(found.withColumnRenamed("source", "_source"), "recurring-lines")
+    found = recurring_passages(documents, **options).groupBy("source")
+    found = found.agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("_places"))
+    found = stored(found.withColumnRenamed("source", "_source"), "recurring-passages")
     rows = documents.select(*kept, F.xxhash64("text").alias("_source"))
     rows = join_checked(rows, found, "_source", MAX_BROADCAST_TEXTS, "left")
-    drops = F.col("_lines").isNotNull()
-    rest = F.filter(F.split("text", "\n"), lambda _, line: ~F.array_contains("_lines", line))
-    rows = rows.withColumn("text", F.when(drops, F.array_join(rest, "\n")).otherwise(F.col("text")))
+
+    def rest(line: Column, number: Column) -> Column:
+        sentences = F.split(line, SENTENCE_END)
+        return F.filter(sentences, lambda _, i: ~F.array_contains("_places", _place(number, i)))
+
+    lines = F.filter(F.transform(F.split("text", "\n"), rest), lambda line: F.size(line) > 0)
+    text = F.array_join(F.transform(lines, lambda line: F.array_join(line, " ")), "\n")
+    drops = F.col("_places").isNotNull()
+    rows = rows.withColumn("text", F.when(drops, text).otherwise(F.col("text")))
     if "n_chars" in kept:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
         rows = rows.withColumn("n_chars", F.when(drops, length).otherwise(F.col("n_chars")))
-    return rows.select(*kept, F.when(drops, F.size("_lines")).otherwise(0).alias("dropped_lines"))
+    return rows.select(*kept, F.when(drops, F.size("_places")).otherwise(0).alias("dropped_lines"))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
