@@ -1,11 +1,14 @@
-"""Toxicity scores from two Kneser-Ney language models, one per class.
-
-The models are over the beginnings of words and, in long words, strings of eight
-letters, so that inflected and compounded forms of an expression count too. Each class has discounted counts;
-what the discount sets free goes to a distribution that both classes share: in
-how many documents of the whole corpus a string occurs. A rare string is thus
-about as likely in either class, and only what one class uses markedly more
-often moves the score.
+"""Toxicity scores from two models of strings of letters, one per class.
+
+The strings are the beginnings of words and, in long words, strings of eight letters, so
+that inflected and compounded forms of an expression count too. Each class has discounted
+counts; what the discount sets free goes to a distribution that both classes share: in
+how many documents of the whole corpus a string occurs. A rare string is thus about as
+likely in either class, and only what one class uses markedly more often moves the score.
+
+A text scores as its most telling few successive strings do, since one insult makes a long
+text toxic while its mean over the text would hardly move. Clean text around it thus never
+lowers a score, and insults made of several ordinary words aren't seen.
 """
 
 from __future__ import annotations
