@@ -5,8 +5,10 @@ All texts, credentials among them, are made up for the tests.
 
 from __future__ import annotations
 
+import pickle
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -200,3 +202,17 @@ def test_classifiers_tell_held_out_texts_apart(spark, nothing, module, label):
     right = [(scores[i] >= 0.5) == ((i % 4 == 0) == bool(marked)) for i in range(400, 600)]
     assert np.mean(right) > 0.95 and all(0 <= s <= 1 for s in scores.values())
     assert module.with_score(nothing, module.fit(nothing, labels.limit(0))).count() == 0
+
+
+def test_strings_of_a_large_vocabulary_are_counted_apart(spark):
+    chosen = random.Random(12)
+    texts = [" ".join("".join(chosen.choices("abcdefghijklmnop", k=9)) for _ in range(2000)) for _ in range(30)]
+    strings = [{word[max(0, i - 7) : i + 1] for word in text.split() for i in range(9)} for text in texts]
+    want = Counter(string for found in strings for string in found)
+    keys, starts = toxicity.string_keys([string.encode() for string in want])
+    keys = keys[starts[1:] - 1]
+    known = toxicity.KnownStrings(keys[::2])
+    counts, every = toxicity.document_frequencies(spark.createDataFrame([(t,) for t in texts], "text string"), known)
+    assert counts[known.slots(keys[::2])].tolist() == list(want.values())[::2]
+    assert every == sum(want.values()) and not counts[known.slots(keys[1::2])].any()
+    assert np.array_equal(pickle.loads(pickle.dumps(known)).keys, known.keys)

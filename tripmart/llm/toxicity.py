@@ -25,18 +25,47 @@ from tripmart.llm.calibration import logistic_curve
 from tripmart.llm.hashing import LETTERED, batches, mixed
 from tripmart.llm.tables import held_out, sampled, table, training_rows
 
-SLOT_BITS = 20
-SLOTS = 1 << SLOT_BITS
 DISCOUNT = 0.75
 
 #: Letters in lower case, everything between words as a space.
 PLAIN = np.array([ord(" ") if not LETTERED[b] else b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
+class KnownStrings:
+    """A hash table of strings, each with a slot of its own; all other strings lead to empty slots.
+
+    The same strings get the same slots in every process, so only they are sent, not the table.
+    """
+
+    def __init__(self, keys: np.ndarray):
+        keys = np.sort(keys)
+        self.keys = np.zeros(1 << (2 * len(keys) + 1).bit_length(), np.uint64)
+        self.mask = np.uint64(len(self.keys) - 1)
+        slots = (keys & self.mask).astype(np.int64)
+        while len(keys):
+            free = self.keys[slots] == 0
+            self.keys[slots[free]] = keys[free]
+            left = self.keys[slots] != keys
+            keys, slots = keys[left], (slots[left] + 1) & int(self.mask)
+
+    def __reduce__(self) -> tuple:
+        return KnownStrings, (self.keys[self.keys != 0],)
+
+    def slots(self, keys: np.ndarray) -> np.ndarray:
+        out = (keys & self.mask).astype(np.int64)
+        left = np.arange(len(keys))
+        while len(left):
+            there = self.keys[out[left]]
+            left = left[(there != 0) & (there != keys[left])]
+            out[left] = (out[left] + 1) & int(self.mask)
+        return out
+
+
 @dataclass(frozen=True)
 class ClassModels:
     """log P(string | toxic) - log P(string | ordinary) per slot, and the curve that makes it a probability."""
 
+    known: KnownStrings
     ratios: np.ndarray
     window: int
     slope: float = 1.0
@@ -44,8 +73,8 @@ class ClassModels:
 
     def strongest(self, texts: list[bytes]) -> np.ndarray:
         """Per text the highest mean log-ratio of any ``window`` successive strings; 0 without letters."""
-        slots, starts = string_slots(texts)
-        sums = np.concatenate(([0.0], np.cumsum(self.ratios[slots], dtype=np.float64)))
+        keys, starts = string_keys(texts)
+        sums = np.concatenate(([0.0], np.cumsum(self.ratios[self.known.slots(keys)], dtype=np.float64)))
         out = np.zeros(len(texts))
         for i, (start, end) in enumerate(zip(starts[:-1], starts[1:])):
             width = min(self.window, end - start)
@@ -54,15 +83,15 @@ class ClassModels:
         return out
 
 
-def string_slots(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """One slot per letter: that of the letter and those before it in its word, eight at most.
+def string_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """One key per letter: that of the letter and those before it in its word, eight bytes at most.
 
-    Text i owns the slots from starts[i] to starts[i + 1].
+    Different strings have different keys, none of them 0. Text i owns the keys from starts[i] to starts[i + 1].
     """
     data = PLAIN[np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)]
     letters = np.flatnonzero(data != 32)
     if not len(letters):
-        return letters, np.zeros(len(texts) + 1, np.int64)
+        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     padded = np.concatenate((np.zeros(7, np.uint64), data.astype(np.uint64)))
     packed = np.zeros(len(data), np.uint64)
     for back in range(8):
@@ -71,75 +100,77 @@ def string_slots(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     place = letters - spaces[np.searchsorted(spaces, letters) - 1]
     packed = packed[letters] >> (np.uint64(64) - np.uint64(8) * np.minimum(place, 8).astype(np.uint64))
     ends = np.cumsum([0, *(len(text) + 1 for text in texts)])
-    return (mixed(packed) & np.uint64(SLOTS - 1)).astype(np.int64), np.searchsorted(letters, ends)
-
+    return mixed(packed), np.searchsorted(letters, ends)
 
-def _totals(rows: DataFrame, columns: list[str]) -> np.ndarray:
-    """Sums per slot of the columns, one dense array each: as many rows as there are slots at most."""
-    sums = rows.groupBy("slot").agg(*(F.sum(c).alias(c) for c in columns)).toArrow()
-    out = np.zeros((len(columns), SLOTS))
-    for place, column in zip(out, columns):
-        place[sums.column("slot").to_numpy()] = sums.column(column).to_numpy()
-    return out
 
-
-def _sparse(counts: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
-    used = np.flatnonzero(np.sum(counts, axis=0))
-    return pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c[used]) for c in counts)], ["slot", *names])
-
-
-def document_frequencies(documents: DataFrame) -> np.ndarray:
-    """In how many documents each slot's strings occur, over all documents."""
+def document_frequencies(documents: DataFrame, known: KnownStrings) -> tuple[np.ndarray, int]:
+    """In how many documents each known string occurs, by slot, and the sum of that over all strings there are."""
+    shared = documents.sparkSession.sparkContext.broadcast(known)
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, dtype=np.int64)
+        table, every = shared.value, 0
+        total = np.zeros(len(table.keys), dtype=np.int64)
         for batch in rows:
             texts = batch.column(0).cast(pa.binary()).fill_null(b"").to_pylist()
             for first, last in batches(texts):
-                slots, starts = string_slots(texts[first:last])
-                owner = np.repeat(np.arange(last - first), np.diff(starts))
-                packed = np.sort(owner << SLOT_BITS | slots)
-                distinct = packed[np.concatenate(([True], packed[1:] != packed[:-1]))[: len(packed)]]
-                total += np.bincount(distinct & (SLOTS - 1), minlength=SLOTS)
-        yield _sparse([total], ["n"])
-
-    return _totals(documents.select(F.col("text").cast("string")).mapInArrow(count, "slot long, n long"), ["n"])[0]
-
-
-def class_counts(labelled: DataFrame) -> np.ndarray:
-    """How often each slot's strings occur in ordinary and in toxic documents."""
+                keys, starts = string_keys(texts[first:last])
+                distinct = np.concatenate([np.unique(keys[a:b]) for a, b in zip(starts[:-1], starts[1:])])
+                every += len(distinct)
+                total += np.bincount(table.slots(distinct), minlength=len(total))
+        used = np.flatnonzero((total > 0) & (table.keys != 0))
+        # Slot -1 stands for all strings.
+        slots, counts = np.append(used, -1), np.append(total[used], every)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts)], ["slot", "n"])
+
+    rows = documents.select(F.col("text").cast("string")).mapInArrow(count, "slot long, n long")
+    sums = rows.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    slots, counts = sums.column("slot").to_numpy(), sums.column("n").to_numpy()
+    out = np.zeros(len(known.keys))
+    out[slots[slots >= 0]] = counts[slots >= 0]
+    return out, int(counts[slots < 0].sum())
+
+
+def class_counts(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the labelled documents' strings, and how often each occurs in ordinary and in toxic ones."""
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, SLOTS), dtype=np.int64)
         for batch in rows:
             texts = batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist()
             labels = batch.column("label").to_numpy()
             for first, last in batches(texts):
-                slots, starts = string_slots(texts[first:last])
+                keys, starts = string_keys(texts[first:last])
                 toxic = np.repeat(labels[first:last], np.diff(starts))
-                for label in (0, 1):
-                    total[label] += np.bincount(slots[toxic == label], minlength=SLOTS)
-        yield _sparse(list(total), ["ordinary", "toxic"])
+                distinct, place = np.unique(keys, return_inverse=True)
+                counts = [np.bincount(place[toxic == label], minlength=len(distinct)) for label in (0, 1)]
+                columns = [pa.array(distinct.view(np.int64)), *map(pa.array, counts)]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "ordinary", "toxic"])
 
-    rows = labelled.select("text", "label").mapInArrow(count, "slot long, ordinary long, toxic long")
-    return _totals(rows, ["ordinary", "toxic"])
+    rows = labelled.select("text", "label").mapInArrow(count, "key long, ordinary long, toxic long")
+    sums = rows.groupBy("key").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toArrow()
+    counts = np.array([sums.column(name).to_numpy() for name in ("ordinary", "toxic")], dtype=np.float64)
+    return sums.column("key").to_numpy().astype(np.int64).view(np.uint64), counts
 
 
 def fit(documents: DataFrame, labels: DataFrame, most_documents: int = 10_000, window: int = 6) -> ClassModels:
     """Fit both models and the curve that turns their difference into a probability.
 
     Class counts come from at most about ``most_documents`` labelled documents and
-    the curve from as many others; the shared counts come from all documents.
+    the curve from as many others; the shared counts come from all documents, but only
+    those of strings that the labelled ones hold are gathered: others say nothing.
     Without labelled documents of both classes every text scores the same.
     """
-    shared = document_frequencies(documents) + 0.5
     part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
     known = labels.where(F.col("toxic").isin(0, 1))
-    counts = class_counts(training_rows(documents, sampled(known.where(part > 1), most_documents), "toxic"))
+    keys, found = class_counts(training_rows(documents, sampled(known.where(part > 1), most_documents), "toxic"))
+    strings = KnownStrings(keys)
+    counts = np.zeros((2, len(strings.keys)))
+    counts[:, strings.slots(keys)] = found
+    frequencies, every = document_frequencies(documents, strings)
+    shared = np.maximum(frequencies, 1) / max(every, 1)
     kept = np.maximum(counts - DISCOUNT, 0)
     freed = counts.sum(axis=1, keepdims=True) - kept.sum(axis=1, keepdims=True) + 1
-    ordinary, toxic = (kept + freed * shared / shared.sum()) / (counts.sum(axis=1, keepdims=True) + 1)
-    model = ClassModels((np.log(toxic) - np.log(ordinary)).astype(np.float32), window)
+    ordinary, toxic = (kept + freed * shared) / (counts.sum(axis=1, keepdims=True) + 1)
+    model = ClassModels(strings, (np.log(toxic) - np.log(ordinary)).astype(np.float32), window)
     rest = training_rows(documents, sampled(known.where(part == 1), most_documents), "toxic")
     rows = rest.select("label", _strength(rest, model).alias("strength")).toArrow()
     slope, offset = logistic_curve(rows.column("strength").to_numpy(), rows.column("label").to_numpy())
