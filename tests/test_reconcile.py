@@ -48,3 +48,17 @@ def test_csv_columns_are_found_by_name_in_every_file(spark, tmp_path):
         (tmp_path / f"{number}.csv").write_text(",".join(header) + "\n" + ",".join(cells) + "\n")
     rows = sorted(spark_rows(read_csv_export(spark, str(tmp_path), YELLOW).select(names[0], names[3], names[5])))
     assert rows == [(" a0 ", 'x, "y"\n\\z', None), (" a1 ", 'x, "y"\n\\z', None)]
+
+
+def test_csv_files_without_line_breaks_in_fields_are_split(spark, tmp_path):
+    names = list(YELLOW.export_columns)
+    lines = [",".join(names), *(",".join([str(i)] * len(names)) for i in range(500))]
+    (tmp_path / "export.csv").write_text("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000b")
+    try:
+        rows = read_csv_export(spark, str(tmp_path), YELLOW, line_breaks=False)
+        assert rows.rdd.getNumPartitions() > 1
+        assert sorted(int(row[0]) for row in rows.collect()) == list(range(500))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -46,10 +46,14 @@ def union_wide_exports(spark: SparkSession, folder: str) -> DataFrame:
     return union_wide(normalized_exports(TripTables(spark, folder)))
 
 
-def load_export_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """The CSV exports of several fleets, given as paths by fleet name, typed and stacked at full width."""
+def load_export_files(spark: SparkSession, paths: Mapping[str, str], line_breaks: bool = True) -> DataFrame:
+    """The CSV exports of several fleets, given as paths by fleet name, typed and stacked at full width.
+
+    line_breaks is that of read_csv_export.
+    """
     use_wall_clock(spark)
-    return union_wide({name: normalize_export(read_csv_export(spark, path, name), name) for name, path in paths.items()})
+    files = {name: read_csv_export(spark, path, name, line_breaks) for name, path in paths.items()}
+    return union_wide({name: normalize_export(raw, name) for name, raw in files.items()})
 
 
 def window_trips(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,12 +32,13 @@ class TripTables:
         return self.frame(f"{as_fleet(fleet).name}_export")
 
 
-def read_csv_export(spark: SparkSession, path: str, fleet: Fleet | str) -> DataFrame:
+def read_csv_export(spark: SparkSession, path: str, fleet: Fleet | str, line_breaks: bool = True) -> DataFrame:
     """Read a yearly CSV export with its header, every column as text; empty fields are null.
 
     path is a file or a folder of files that each have a header. Columns are found
     by name, so files may order them differently. Quoted fields may hold line
-    breaks, which is why one task reads a whole file.
+    breaks, which is why one task reads a whole file; without ``line_breaks``, for
+    exports that have none in their fields, several tasks share a large file.
     """
     reader = spark.read.options(
         header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
@@ -48,7 +49,7 @@ def read_csv_export(spark: SparkSession, path: str, fleet: Fleet | str) -> DataF
     columns = as_fleet(fleet).export_columns
     parts = [
         reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in header]))
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .csv(same)
         .select(*(F.nullif(F.col(name), F.lit("")).alias(name) for name in columns))
         for header, same in files.items()
