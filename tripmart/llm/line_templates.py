@@ -2,9 +2,9 @@
 
 A passage is a sentence, or several in a row where single ones are too short.
 Passages are sorted into a tree of fixed depth: by their number of words, then by
-their leading words, with numbers and the like taken as variable. In a leaf, the
-earliest passage is the template; passages that agree with it in most places belong
-to it, and others form a template with the passages that equal them.
+their leading and last two words, with numbers and the like taken as variable. A leaf
+holds any number of templates. A word is variable if it holds a digit, or if many
+different ones stand in its place.
 """
 
 from __future__ import annotations
@@ -13,16 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.tables import stored, table
-from tripmart.operators.joins import join_checked
 
 VARIABLE = "<*>"
-MAX_BROADCAST_LEAVES = 2_000_000
-MAX_BROADCAST_TEXTS = 500_000
+LAST_WORDS = 2
 
 #: The space after a sentence's full stop, exclamation or question mark, which a quote or bracket may follow.
 SENTENCE_END = r""" (?<=[.!?]["')]{0,1} )"""
-#: More sentences than a line can have: line * MOST_SENTENCES + sentence is a place in a text.
-MOST_SENTENCES = 1 << 31
 
 
 def _fixed(text: Column) -> Column:
@@ -35,23 +31,23 @@ def _word_count(text: Column) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit(""))) + 1
 
 
-def _place(line: Column, sentence: Column) -> Column:
-    return line.cast("long") * MOST_SENTENCES + sentence
+def _pieces(text: Column) -> Column:
+    """The sentences of all lines in order, each with the number of its line."""
+
+    def of_line(line: Column, number: Column) -> Column:
+        return F.transform(F.split(line, SENTENCE_END), lambda piece: F.struct(number.alias("line"), piece.alias("text")))
+
+    return F.flatten(F.transform(F.split(text, "\n"), of_line))
 
 
 def _sentences(text: Column) -> Column:
     """The text's sentences that aren't blank, each with its place and its number of words."""
 
-    def of_line(line: Column, number: Column) -> Column:
-        def described(sentence: Column, i: Column) -> Column:
-            plain = F.trim(sentence)
-            return F.struct(
-                plain.alias("text"), _word_count(plain).alias("words"), F.array(_place(number, i)).alias("places")
-            )
-
-        return F.transform(F.split(line, SENTENCE_END), described)
+    def described(piece: Column, place: Column) -> Column:
+        plain = F.trim(piece.text)
+        return F.struct(plain.alias("text"), _word_count(plain).alias("words"), F.array(place).alias("places"))
 
-    return F.filter(F.flatten(F.transform(F.split(text, "\n"), of_line)), lambda sentence: sentence.text != "")
+    return F.filter(F.transform(_pieces(text), described), lambda sentence: sentence.text != "")
 
 
 def _passages(text: Column, least_words: int) -> Column:
@@ -65,53 +61,111 @@ def _passages(text: Column, least_words: int) -> Column:
         )
 
     def around(sentences: Column) -> Column:
-        def of(sentence: Column, i: Column) -> Column:
-            # Each of them has a word at least.
-            most = F.greatest(least_words - sentence.words, F.lit(0))
+        def of(i: Column) -> Column:
+            sentence = F.get(sentences, i)
+            # Each of the others has a word at least.
+            most = least_words - sentence.words
             after = F.slice(sentences, i + 2, most)
             before = F.reverse(F.slice(sentences, F.greatest(i + 1 - most, F.lit(1)), F.least(i, most)))
             forward = F.aggregate(after, sentence, lambda a, b: F.when(a.words < least_words, joined(a, b)).otherwise(a))
             backward = F.aggregate(before, sentence, lambda a, b: F.when(a.words < least_words, joined(b, a)).otherwise(a))
-            return F.when(sentence.words >= least_words, F.array(sentence)).otherwise(F.array(forward, backward))
+            return F.array(forward, backward)
 
-        return F.flatten(F.transform(sentences, of))
+        long = F.filter(sentences, lambda sentence: sentence.words >= least_words)
+        places = F.transform(sentences, lambda sentence, i: F.when(sentence.words < least_words, i))
+        short = F.flatten(F.transform(F.array_compact(places), of))
+        return F.concat(long, F.filter(short, lambda passage: passage.words >= least_words))
 
     # As the only element of an array, the sentences are worked out once instead of at each use.
-    found = F.flatten(F.transform(F.array(_sentences(text)), around))
-    return F.filter(found, lambda passage: passage.words >= least_words)
+    return F.flatten(F.transform(F.array(_sentences(text)), around))
+
+
+def _lines(texts: DataFrame, least_words: int, leading_words: int) -> DataFrame:
+    """Every passage with its leaf in the tree, words with digits taken as variable."""
+    lines = texts.select("doc_id", "source", F.inline(_passages(F.col("text"), least_words)))
+    lines = lines.withColumn("text", _fixed(F.col("text")))
+    ends = F.substring_index("text", " ", leading_words), F.substring_index("text", " ", -LAST_WORDS)
+    return lines.withColumn("leaf", F.xxhash64("words", *ends))
+
+
+def _recurring(lines: DataFrame, templates: DataFrame) -> DataFrame:
+    """The lines whose template an earlier text has."""
+    shared = templates.where("first is not null")
+    return lines.join(shared.drop("leaf"), "template").where("source <> first").select("doc_id", "source", "places")
+
+
+def _templates(lines: DataFrame, least_texts: int = 2) -> DataFrame:
+    """template, its leaf and first: the text with the smallest doc_id, or null when too few texts have the template."""
+    texts = F.count_distinct("source") if least_texts > 2 else F.when(F.min("source") < F.max("source"), 2).otherwise(1)
+    first = F.when(texts >= least_texts, F.min_by("source", "doc_id")).alias("first")
+    return lines.groupBy("template").agg(F.first("leaf").alias("leaf"), first)
+
+
+def _with_variable_words(lines: DataFrame, many_values: int, agreement: float) -> DataFrame:
+    """The lines of leaves in which some words take many values, with those words left out of the template."""
+    words = lines.select("leaf", "words", F.posexplode(F.split("text", " ")).alias("at", "word")).distinct()
+    varied = words.groupBy("leaf", "words", "at").count().where(F.col("count") >= many_values)
+    varied = varied.groupBy("leaf", "words").agg(F.collect_set("at").alias("variable"))
+    varied = varied.where(F.size("variable") <= (1 - agreement) * F.col("words")).select("leaf", "variable")
+    fixed = F.transform(
+        F.split("text", " "), lambda word, at: F.when(F.array_contains("variable", at), VARIABLE).otherwise(word)
+    )
+    return lines.join(varied, "leaf").select("doc_id", "source", "places", "leaf", F.xxhash64("leaf", fixed).alias("template"))
 
 
 def recurring_passages(
-    documents: DataFrame, least_words: int = 5, leading_words: int = 3, agreement: float = 0.8
+    documents: DataFrame, least_words: int = 5, leading_words: int = 3, agreement: float = 0.8, many_values: int = 10
 ) -> DataFrame:
     """Passages whose template occurred in another text with a smaller doc_id.
 
-    Returns source (the text's xxhash64) and places (which sentences the passage
-    covers). Equal texts count as one, so that each loses the same passages and they
+    Returns doc_id, source (the text's xxhash64) and places (which sentences the passage
+    covers). Words with a digit are variable. So is a word in whose place the passages of
+    a leaf have ``many_values`` different ones, as long as a share ``agreement`` of the
+    words stays fixed; a sentence that differs from another in a word is otherwise one of
+    its own. Equal texts count as one, so that each loses the same passages and they
     stay equal. Fewer than ``least_words`` words recur by chance and never count. Null
     and empty texts have no passages; one that only recurs within a text isn't returned.
     """
     texts = documents.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("source"), "text")
-    lines = texts.select("doc_id", "source", F.inline(_passages(F.col("text"), least_words)))
-    lines = lines.withColumn("leading", F.substring_index("text", " ", leading_words))
-    lines = lines.withColumn("leaf", F.xxhash64("words", _fixed(F.col("leading")))).drop("leading")
-    first = F.min_by("source", "doc_id").alias("first")
-    several = F.min("source") < F.max("source")
-    leaves = lines.groupBy("leaf").agg(first, several.alias("several")).where("several").drop("several")
-    leaves = stored(leaves, "shared-leaves")
-    shared = stored(join_checked(lines, leaves, "leaf", MAX_BROADCAST_LEAVES), "shared-passages")
-    shared = shared.withColumn("split", F.split(_fixed(F.col("text")), " "))
-
-    template = F.min_by("split", F.col("places")[0]).alias("template")
-    templates = stored(shared.where("source = first").groupBy("leaf").agg(template), "templates")
-    equal = F.zip_with("split", "template", lambda a, b: a == b)
-    agrees = F.size(F.filter(equal, lambda same: same)) >= agreement * F.size("split")
-    own = F.when(agrees, F.lit(0)).otherwise(F.xxhash64("split"))
-    named = join_checked(shared, templates, "leaf", MAX_BROADCAST_LEAVES)
-    named = named.select("doc_id", "source", "places", "leaf", own.alias("own"))
-    firsts = named.groupBy("leaf", "own").agg(first, several.alias("several")).where("several").drop("several")
-    firsts = stored(firsts, "shared-templates")
-    return join_checked(named, firsts, ["leaf", "own"], MAX_BROADCAST_LEAVES).where("source <> first").select("source", "places")
+    lines = _lines(texts, least_words, leading_words)
+    lines = stored(lines.select("doc_id", "source", "places", "leaf", F.xxhash64("text").alias("template")), "passages")
+    templates = stored(_templates(lines), "templates")
+    found = _recurring(lines, templates)
+
+    # Only leaves with many templates can hold variable words, so only their texts are cut again.
+    full = templates.groupBy("leaf").count().where(F.col("count") >= many_values).select("leaf")
+    full = stored(full, "full-leaves")
+    if full.isEmpty():
+        return found
+    holders = stored(lines.join(full, "leaf", "left_semi").select("doc_id", "source").distinct(), "texts-in-full-leaves")
+    again = _lines(texts.join(holders, ["doc_id", "source"], "left_semi"), least_words, leading_words)
+    again = stored(again.join(full, "leaf", "left_semi"), "passages-in-full-leaves")
+    varied = stored(_with_variable_words(again, many_values, agreement), "passages-with-variable-words")
+    return found.union(_recurring(varied, _templates(varied, many_values)))
+
+
+def _without(text: Column, places: Column) -> Column:
+    """The text without the sentences at the given places, which are in ascending order."""
+
+    def flags(place: Column, i: Column) -> Column:
+        before = F.when(i > 0, F.get(places, i - 1)).otherwise(-1)
+        return F.concat(F.array_repeat(F.lit(False), place - before - 1), F.array(F.lit(True)))
+
+    def mark(piece: Column, gone: Column) -> Column:
+        return F.struct(piece.alias("piece"), gone.alias("gone"))
+
+    marked = F.zip_with(_pieces(text), F.flatten(F.transform(places, flags)), mark)
+    left = F.transform(F.filter(marked, lambda pair: ~F.coalesce(pair["gone"], F.lit(False))), lambda pair: pair["piece"])
+
+    def joined(pieces: Column) -> Column:
+        def with_end(piece: Column, after: Column) -> Column:
+            end = F.when(after.line.isNull(), "").when(after.line == piece.line, " ").otherwise("\n")
+            return F.concat(piece.text, end)
+
+        return F.array_join(F.zip_with(pieces, F.slice(pieces, 2, F.size(pieces)), with_end), "")
+
+    # As the only element of an array, the sentences left are worked out once instead of at each use.
+    return F.transform(F.array(left), joined)[0]
 
 
 def drop_recurring_lines(documents: DataFrame, **options: float) -> DataFrame:
@@ -124,24 +178,22 @@ def drop_recurring_lines(documents: DataFrame, **options: float) -> DataFrame:
     went, where a line without sentence ends counts as one.
     """
     kept = [name for name in documents.columns if name.lower() != "dropped_lines"]
-    found = recurring_passages(documents, **options).groupBy("source")
-    found = found.agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("_places"))
-    found = stored(found.withColumnRenamed("source", "_source"), "recurring-passages")
-    rows = documents.select(*kept, F.xxhash64("text").alias("_source"))
-    rows = join_checked(rows, found, "_source", MAX_BROADCAST_TEXTS, "left")
-
-    def rest(line: Column, number: Column) -> Column:
-        sentences = F.split(line, SENTENCE_END)
-        return F.filter(sentences, lambda _, i: ~F.array_contains("_places", _place(number, i)))
-
-    lines = F.filter(F.transform(F.split("text", "\n"), rest), lambda line: F.size(line) > 0)
-    text = F.array_join(F.transform(lines, lambda line: F.array_join(line, " ")), "\n")
-    drops = F.col("_places").isNotNull()
-    rows = rows.withColumn("text", F.when(drops, text).otherwise(F.col("text")))
+    places = F.array_sort(F.array_distinct(F.flatten(F.collect_list("places")))).alias("places")
+    found = recurring_passages(documents, **options).groupBy("doc_id", "source").agg(places)
+    found = stored(found, "recurring-passages")
+    rows = documents.select(F.struct(*kept).alias("row"), "doc_id", F.xxhash64("text").alias("source"))
+    rows = rows.join(found, ["doc_id", "source"], "left")
+    drops = F.col("places").isNotNull()
+    changed = {"text": F.when(drops, _without(F.col("row.text"), F.col("places"))).otherwise(F.col("row.text"))}
+    rows = rows.select("row", "places", changed["text"].alias("text"))
     if "n_chars" in kept:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
-        rows = rows.withColumn("n_chars", F.when(drops, length).otherwise(F.col("n_chars")))
-    return rows.select(*kept, F.when(drops, F.size("_places")).otherwise(0).alias("dropped_lines"))
+        changed["n_chars"] = F.when(drops, length).otherwise(F.col("row.n_chars"))
+    changed["text"] = F.col("text")
+    return rows.select(
+        *(changed.get(name, F.col("row")[name]).alias(name) for name in kept),
+        F.when(drops, F.size("places")).otherwise(0).alias("dropped_lines"),
+    )
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
