@@ -19,6 +19,8 @@ from tripmart.llm.hashing import PUNCTUATED, batches, mixed, word_hashes
 from tripmart.llm.tables import held_out, sampled, table, training_rows
 
 SLOTS = 1 << 18
+#: Each learner adds one to this slot, so that its sum is their number.
+COUNT_SLOT = SLOTS
 
 
 def features(texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -66,30 +68,39 @@ def fit(
     """Weights per slot, the mean of ``learners`` models that each learn from a share of the rows.
 
     At most about ``most_documents`` labelled documents are used, so a share fits
-    in one task whatever the size of the corpus. A mean of models is too cautious,
+    in one task whatever the size of the corpus. Shares are dealt by doc_id, so the model
+    doesn't depend on how the table is partitioned. A mean of models is too cautious,
     so the weights are stretched to fit as many other labelled documents. Without
     labelled documents every text scores the same.
     """
     known = labels.where(F.col("quality").isin(0, 1))
     part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
 
-    def learn(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = []
-        for batch in rows:
-            texts = batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist()
-            found = [f for first, last in batches(texts) for f in features(texts[first:last])]
-            examples += [(s.astype(np.int32), v.astype(np.float32), y) for (s, v), y in zip(found, batch.column("label").to_pylist())]
-        if examples:
-            learner, order = Learner(), np.random.default_rng(4)
-            for _ in range(passes):
-                for i in order.permutation(len(examples)):
-                    learner.learn(*examples[i])
-            yield pa.RecordBatch.from_arrays([pa.array([learner.weights().astype(np.float32).tobytes()])], ["weights"])
+    def learn(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("doc_id")
+        examples, at = [], 0
+        texts, marks = rows.column("text").cast(pa.binary()).fill_null(b""), rows.column("label").to_pylist()
+        for column in texts.chunks:
+            found = column.to_pylist()
+            for first, last in batches(found):
+                for slots, values in features(found[first:last]):
+                    examples.append((slots.astype(np.int32), values.astype(np.float32), marks[at]))
+                    at += 1
+        learner, order = Learner(), np.random.default_rng(4)
+        for _ in range(passes):
+            for i in order.permutation(len(examples)):
+                learner.learn(*examples[i])
+        weights = learner.weights()
+        slots = np.append(np.flatnonzero(weights), COUNT_SLOT)
+        return pa.table({"slot": pa.array(slots, pa.int64()), "weight": np.append(weights, 1.0)[slots]})
 
     learning = training_rows(documents, sampled(known.where(part > 1), most_documents), "quality")
-    rows = learning.repartition(learners, "doc_id").sortWithinPartitions("doc_id")
-    models = rows.select("text", "label").mapInArrow(learn, "weights binary").collect()
-    weights = np.mean([np.frombuffer(m.weights, np.float32) for m in models] or [np.zeros(SLOTS, np.float32)], axis=0)
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(learners)).alias("share")
+    models = learning.select("doc_id", "text", "label", share).groupBy("share").applyInArrow(learn, "slot long, weight double")
+    total = models.groupBy("slot").agg(F.sum("weight").alias("weight")).toArrow()
+    weights = np.zeros(SLOTS + 1)
+    weights[total.column("slot").to_numpy()] = total.column("weight").to_numpy()
+    weights = weights[:COUNT_SLOT] / max(1.0, weights[COUNT_SLOT])
     rest = training_rows(documents, sampled(known.where(part == 1), most_documents), "quality")
     rows = rest.select("label", _product(rest, weights).alias("product")).toArrow()
     slope, offset = logistic_curve(rows.column("product").to_numpy(), rows.column("label").to_numpy())
