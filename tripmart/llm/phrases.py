@@ -25,7 +25,7 @@ from tripmart.llm.tables import stored, table
 
 LONGEST = 4
 BITMAP_BITS = 1 << 26
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = (1 << 21) - 2
 
 BREAKS = b".,;:!?\n\v\f\r"
 BLANKS = b" \t"
@@ -101,8 +101,8 @@ class Block:
         other, size = first[group], self.end - self.begin
         alike = np.flatnonzero(size == size[other])
         size, before = size[alike], np.cumsum(size[alike]) - size[alike]
-        step = np.arange(size.sum()) - np.repeat(before, size)
-        differ = self.data[np.repeat(self.begin[alike], size) + step] != self.data[np.repeat(self.begin[other[alike]], size) + step]
+        here = np.arange(size.sum()) + np.repeat(self.begin[alike] - before, size)
+        differ = self.data[here] != self.data[here + np.repeat(self.begin[other[alike]] - self.begin[alike], size)]
         wrong = np.add.reduceat(differ, before, dtype=np.int64) > 0 if len(alike) else np.empty(0, bool)
         out = np.arange(len(other))
         out[alike[~wrong]] = other[alike[~wrong]]
