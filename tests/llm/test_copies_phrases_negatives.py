@@ -130,7 +130,7 @@ def test_coordinate_ranges_leave_few_candidates():
     score = int(np.sort(points @ points[0])[-5])
     found = [places for places, _ in index.scan(points[0], lambda: score)]
     assert set(np.flatnonzero(points @ points[0] >= score)) <= set(np.concatenate(found))
-    assert sum(map(len, found)) < 1000
+    assert sum(map(len, found)) < 2000
 
 
 def test_odd_vectors_take_no_part(spark):

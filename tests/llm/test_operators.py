@@ -81,6 +81,30 @@ def test_variable_fields_are_one_template(spark):
     assert sorted((r.doc_id, r.dropped_lines) for r in kept) == [(0, 0), (1, 1)]
 
 
+def test_words_are_variable_only_if_they_take_many_values(spark):
+    names = ["anna", "ben", "carl", "dora", "emil", "fay", "gus", "hal", "ida", "jon", "kim", "lea"]
+    log = [f"The user called {name} has left the room by the back door." for name in names]
+    facts = ["The capital of France is Paris today.", "The capital of France is Rome today.", "The capital of France is Lyon today."]
+    rows = [(i, f"{prose(300 + i, 30)}\n{line}") for i, line in enumerate(log + facts)]
+    kept = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in kept if r.dropped_lines} == set(range(1, len(log)))
+    assert all(r.text == rows[r.doc_id][1].split("\n")[0] for r in kept if r.dropped_lines)
+
+
+def test_recurring_lines_match_brute_force(spark):
+    chosen = random.Random(8)
+    shared = [prose(400 + i, 6) for i in range(40)]
+    texts = ["\n".join(chosen.choice([chosen.choice(shared), prose(chosen.randrange(10**6), 7), "", "a b"]) for _ in range(30)) for _ in range(60)]
+    documents = spark.createDataFrame([(i, t, len(t), 7, 8) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int, places int, source int")
+    seen, want = {}, {}
+    for i, text in enumerate(texts):
+        want[i] = "\n".join(line for line in text.split("\n") if line in ("", "a b") or seen.setdefault(line, i) == i)
+    got = drop_recurring_lines(documents).collect()
+    short = {i: [line for line in text.split("\n") if line != "a b"] for i, text in want.items()}
+    assert {r.doc_id: [line for line in r.text.split("\n") if line != "a b"] for r in got} == short
+    assert all(r.n_chars == len(r.text) and (r.places, r.source) == (7, 8) for r in got)
+
+
 def test_copies_of_boilerplate_lose_the_same_lines(spark):
     lines = [prose(200 + i, 12) for i in range(6)]
     texts = ["\n".join(lines[:3]), "\n".join(lines[3:]), "\n".join(lines), "\n".join([*lines, prose(210, 6)])]
@@ -106,6 +130,29 @@ def test_shards_are_gapless_and_even(documents, nothing):
     assert shard_documents(nothing).count() == 0
 
 
+@pytest.mark.parametrize("common", [0, 1000, 4000])
+def test_shards_are_even_beside_a_common_text(spark, common):
+    texts = [f"text number {i}" for i in range(8000)] + ["a very common text"] * common
+    rows = spark.createDataFrame([(i, text, 5, 6) for i, text in enumerate(texts)], "doc_id long, text string, size int, group int")
+    got = shard_documents(rows).collect()
+    sizes = Counter()
+    for row in got:
+        sizes[row.shard] += len(row.text) + 8
+    (largest, size), *others = sizes.most_common()
+    assert sorted(sizes) == list(range(24)) and all((r.size, r.group) == (5, 6) for r in got)
+    assert min(n for _, n in others) > 0.95 * max(n for _, n in others)
+    # No cut can do better than the mean, or than the common text alone.
+    assert size <= max(26 * common, sum(sizes.values()) / 24) * 1.02
+
+
+def test_the_quality_model_is_the_same_however_rows_are_partitioned(spark):
+    rows = [(i, prose(2000 + i, 40) + (" ,,; ??" if i % 3 == 0 else "")) for i in range(500)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(500)], "doc_id long, quality int")
+    one, other = (quality.fit(texts.repartition(n), labels) for n in (1, 13))
+    assert np.allclose(one, other) and np.abs(one).max() > 0
+
+
 @pytest.mark.parametrize("words, percent", [(4, 85), (5, 80)])
 def test_near_duplicates_match_brute_force(spark, words, percent):
     chosen, texts = random.Random(9), [None, "", " ", "a b", "A  b"]

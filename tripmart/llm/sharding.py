@@ -20,12 +20,17 @@ def text_size(text: str = "text") -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 8
 
 
+def _fill(state: Column, size: Column, capacity: Column) -> Column:
+    """Whether the open shard takes a group: if it has room, or if it is empty."""
+    return (state.used == 0) | (state.used + size <= capacity)
+
+
 def _shards_needed(sizes: Column, capacity: Column) -> Column:
     """How many shards of a capacity the groups fill, each taking groups in order until the next doesn't fit."""
     none = F.struct(F.lit(1).alias("shards"), F.lit(0).cast("long").alias("used"))
 
     def put(state: Column, size: Column) -> Column:
-        fits = state.used + size <= capacity
+        fits = _fill(state, size, capacity)
         return F.struct(
             F.when(fits, state.shards).otherwise(state.shards + 1).alias("shards"),
             F.when(fits, state.used + size).otherwise(size).alias("used"),
@@ -35,11 +40,10 @@ def _shards_needed(sizes: Column, capacity: Column) -> Column:
 
 
 def _smallest_capacity(sizes: Column, shards: int) -> Column:
-    """Binary search between the mean (or the largest group) and that plus the largest group."""
-    largest = F.array_max(sizes)
+    """Binary search for the smallest capacity at which the shards hold all groups; a larger group fills one alone."""
     total = F.aggregate(sizes, F.lit(0).cast("long"), add)
-    low = F.greatest(largest, F.ceil(total / shards))
-    bounds = F.struct(low.alias("low"), (low + largest).alias("high"))
+    highest = F.ceil(total / shards) + F.array_max(sizes)
+    bounds = F.struct(F.lit(1).cast("long").alias("low"), highest.alias("high"))
 
     def halve(state: Column, _: Column) -> Column:
         middle = F.floor((state.low + state.high) / 2)
@@ -49,18 +53,18 @@ def _smallest_capacity(sizes: Column, shards: int) -> Column:
             F.when(enough, middle).otherwise(state.high).alias("high"),
         )
 
-    return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(largest))), bounds, halve, lambda state: state.high)
+    return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(highest))), bounds, halve, lambda state: state.high)
 
 
 def _cuts(groups: Column, capacity: Column) -> Column:
     """The groups that open a new shard when each shard is filled up to the capacity."""
-    start = F.struct(F.lit(0).cast("long").alias("used"), F.array().cast("array<long>").alias("cuts"))
+    start = F.struct(F.lit(0).cast("long").alias("used"), F.slice(groups, 1, 0).alias("cuts"))
 
     def put(state: Column, group: Column) -> Column:
-        fits = state.used + group.size <= capacity
+        fits = _fill(state, group.size, capacity)
         return F.struct(
             F.when(fits, state.used + group.size).otherwise(group.size).alias("used"),
-            F.when(fits, state.cuts).otherwise(F.array_append(state.cuts, group.group)).alias("cuts"),
+            F.when(fits, state.cuts).otherwise(F.array_append(state.cuts, group)).alias("cuts"),
         )
 
     return F.aggregate(groups, start, put, lambda state: state.cuts)
@@ -69,40 +73,41 @@ def _cuts(groups: Column, capacity: Column) -> Column:
 def shard_documents(documents: DataFrame, shards: int = 24) -> DataFrame:
     """Add shard (from 0) and slot (gapless from 0 within a shard) to every document.
 
-    The largest shard is as small as it can be when documents stay in hash order
-    and each group of texts with equal leading hash bits, hence also each set of
-    equal texts, stays in one shard. One group may hold a large part of all rows;
-    its rows are numbered in cells of bounded size. Null texts go together, rows
-    that repeat a doc_id get slots of their own, and an empty table stays empty.
-    Columns named shard or slot are replaced; all others are kept.
+    Texts move in groups of equal leading hash bits, so equal texts share a shard. The
+    groups are put in order, largest first, and cut into shards of the smallest capacity
+    that takes them all. A group beyond it, as one very common text makes, has a shard to
+    itself, and the others still get nearly equal shares. Its rows are numbered in cells
+    of bounded size. Null texts go together, rows that repeat a doc_id get slots of
+    their own, and an empty table stays empty. Columns named shard or slot are
+    replaced; all others are kept.
     """
     kept = [name for name in documents.columns if name.lower() not in ("shard", "slot")]
-    group = F.shiftrightunsigned(F.xxhash64("text"), 48)
-    rows = documents.select(*kept).withColumns({"_group": group, "_size": text_size()})
-    sizes = rows.groupBy("_group").agg(F.sum("_size").alias("size"), F.count("*").alias("rows"))
-    ordered = F.array_sort(F.collect_list(F.struct(F.col("_group").alias("group"), "size")))
+    group = F.shiftrightunsigned(F.xxhash64("text"), 48).alias("group")
+    rows = documents.select(F.struct(*kept).alias("row"), "doc_id", group, text_size().alias("size"))
+    sizes = rows.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    place = F.struct((-F.col("size")).alias("order"), "group", "size")
     plan = (
-        sizes.agg(ordered.alias("groups"), F.sum("rows").alias("rows"))
+        sizes.agg(F.array_sort(F.collect_list(place)).alias("groups"), F.sum("rows").alias("rows"))
         .where("rows > 0")
         .withColumn("capacity", _smallest_capacity(F.col("groups.size"), shards))
         .select("rows", _cuts(F.col("groups"), F.col("capacity")).alias("cuts"))
         .first()
     )
     cuts, total = (plan.cuts, plan.rows) if plan else ([], 0)
-    shard = reduce(add, [(F.col("_group") >= cut).cast("int") for cut in cuts], F.lit(0))
+    opened = [(-F.col("size") > cut.order) | ((-F.col("size") == cut.order) & (F.col("group") >= cut.group)) for cut in cuts]
+    shard = reduce(add, [passed.cast("int") for passed in opened], F.lit(0)).alias("shard")
 
     per_cell = max(ROWS_PER_CELL, total // GROUPS)  # so there are at most twice as many cells as groups
-    cells = F.broadcast(sizes.select("_group", F.ceil(F.col("rows") / per_cell).alias("_cells")))
-    placed = rows.join(cells, "_group").withColumn("shard", shard)
-    placed = placed.withColumn("_cell", F.pmod(F.xxhash64("doc_id"), "_cells"))
-    counts = placed.groupBy("shard", "_group", "_cell").agg(F.count("*").alias("rows"))
-    before = F.sum("rows").over(Window.partitionBy("shard").orderBy("_group", "_cell")) - F.col("rows")
-    offsets = F.broadcast(counts.select("_group", "_cell", before.alias("_before")))
-    within = F.row_number().over(Window.partitionBy("_group", "_cell").orderBy("doc_id")) - 1
+    cells = F.broadcast(sizes.select("group", shard, F.ceil(F.col("rows") / per_cell).alias("cells")))
+    placed = rows.drop("size").join(cells, "group").withColumn("cell", F.pmod(F.xxhash64("doc_id"), "cells"))
+    counts = placed.groupBy("shard", "group", "cell").agg(F.count("*").alias("rows"))
+    before = F.sum("rows").over(Window.partitionBy("shard").orderBy("group", "cell")) - F.col("rows")
+    offsets = F.broadcast(counts.select("group", "cell", before.alias("before")))
+    within = F.row_number().over(Window.partitionBy("group", "cell").orderBy("doc_id")) - 1
     return (
-        placed.withColumn("_within", within)
-        .join(offsets, ["_group", "_cell"])
-        .select(*kept, "shard", (F.col("_before") + F.col("_within")).alias("slot"))
+        placed.withColumn("within", within)
+        .join(offsets, ["group", "cell"])
+        .select("row.*", "shard", (F.col("before") + F.col("within")).alias("slot"))
     )
 
 
