@@ -55,11 +55,11 @@ MONTH_COLUMN = "pickup_month"
 MONTH_COLUMN_COMMENT = "First day of the pickup month; the partition rows are replaced in."
 
 
-_VENDOR = "Code of the technology provider that recorded the trip; null when unknown."
-_PICKUP = "Wall-clock time the meter was engaged (pickup)."
-_DROPOFF = "Wall-clock time the meter was disengaged (dropoff)."
-_AMOUNT = "Total charged to the passenger in dollars, taxes, tolls and fees included, cash tips excluded."
-_PASSENGERS = "Number of passengers the driver reported."
+_VENDOR = "Provider code, kept as text (1, 2, 5 or 6); null if the record has none."
+_PICKUP = "Start of the trip in local time, to the second and without a time zone."
+_DROPOFF = "End of the trip in local time; not always later than the start in uncleansed tables."
+_AMOUNT = "Dollar total of the trip, negative for refunds; null if missing or unreadable."
+_PASSENGERS = "People carried; null if not recorded, 0 if recorded as none."
 
 
 def core_table(fleet: Fleet) -> TableSpec:
@@ -267,6 +267,17 @@ PAGE_LOG = TableSpec(
     partition_by=("batch_id", "fleet", "slice_day"),
 )
 
+MERGED_PAGES = TableSpec(
+    layer="core",
+    table="page_log_merged",
+    columns=(
+        *(c for c in PAGE_LOG.columns if c.name != "batch_id"),
+        ColumnSpec("generation", "BIGINT", "Merge run that wrote the row."),
+    ),
+    comment="API fetches of many small batches, stored again in few files per fleet and day.",
+    partition_by=("generation", "fleet", "slice_day"),
+)
+
 FETCHED_PAGES = TableSpec(
     layer="core",
     table="api_page_log",
