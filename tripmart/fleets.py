@@ -58,6 +58,17 @@ GREEN = Fleet(
     ),
 )
 
+# A fleet that is about to be added; it has no core table yet.
+BLUE = Fleet(
+    name="blue",
+    prefix="bpep",
+    export_columns=(
+        "vendorid", "booking_channel", "bpep_pickup_datetime", "bpep_dropoff_datetime", "PUlocationID",
+        "DOlocationID", "passenger_count", "trip_distance", "wait_minutes", "fare_amount", "tip_amount",
+        "tolls_amount", "total_amount", "payment_type", "congestion_surcharge", "shared_ride",
+    ),
+)
+
 FLEETS: dict[str, Fleet] = {YELLOW.name: YELLOW, GREEN.name: GREEN}
 
 

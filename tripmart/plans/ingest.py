@@ -23,7 +23,7 @@ from tripmart.operators.normalize import union_fleets
 from tripmart.operators.partitioning import spread
 from tripmart.operators.quality import WINDOW_END, WINDOW_START
 from tripmart.plans.lake import fresh_lakehouse
-from tripmart.schemas import INCOMPLETE_LOADS, LOAD_AUDIT, core_table
+from tripmart.schemas import CORE_CHANGES, INCOMPLETE_LOADS, LOAD_AUDIT, core_table
 from tripmart.sources import pages as pg
 from tripmart.sources.lakehouse import Lakehouse, months_between
 from tripmart.sources.tables import TripTables
@@ -107,14 +107,24 @@ def replace_window(lake: Lakehouse, fleet: Fleet, trips: DataFrame, start, end)
     if lake.exists(spec):
         trips = lake.staged(trips)
         core = lake.read(spec)
-        late = windowed(core, fleet, start, end).where(F.col(fleet.pickup) > F.lit(end)).select(fleet.pickup)
+        # Whole months after the window can be skipped or read by their folder names.
+        later = core.where(month_start(fleet.pickup) >= month_start(F.lit(end)))
+        late = windowed(later, fleet, start, end).where(F.col(fleet.pickup) > F.lit(end)).select(fleet.pickup)
         reached = trips.select(fleet.pickup).union(late).select(month_start(fleet.pickup).alias("month")).distinct()
         months |= {row["month"] for row in reached.collect()}
         inside = F.coalesce(quality.inside_window(fleet.pickup, fleet.dropoff, start, end), F.lit(False))
         trips = lake.staged(lake.read_months(spec, sorted(months)).where(~inside).unionByName(trips))
+    mark_changed(lake, fleet, sorted(months))
     lake.replace_months(spec, trips, sorted(months))
 
 
+def mark_changed(lake: Lakehouse, fleet: Fleet, months: list[dt.date]) -> None:
+    """Note which months of core are about to change, so that later layers look at no others."""
+    run = uuid.uuid4().hex
+    rows = [(fleet.name, month, run) for month in months]
+    lake.append(CORE_CHANGES, lake.spark.createDataFrame(rows, "source string, pickup_month date, load_run string").coalesce(1))
+
+
 def ingest_pickup_range(lake: Lakehouse, log: PageLog, fleet: Fleet | str, start, end) -> str:
     """Load trips picked up in [start, end) and replace only that range's rows in the core table.
 
@@ -131,6 +141,7 @@ def ingest_pickup_range(lake: Lakehouse, log: PageLog, fleet: Fleet | str, start
         # Only the months the range overlaps are read and rewritten.
         kept = lake.read_months(spec, months).where(~quality.in_pickup_range(fl.pickup, start, end))
         fresh = lake.staged(kept.unionByName(fresh))
+    mark_changed(lake, fl, months)
     lake.replace_months(spec, fresh, months)
     record_audit(lake, log, fl)
     return lake.name(spec)
@@ -139,7 +150,10 @@ def ingest_pickup_range(lake: Lakehouse, log: PageLog, fleet: Fleet | str, start
 def append_core_loads(lake: Lakehouse, log: PageLog, fleet: Fleet | str, start=WINDOW_START, end=WINDOW_END) -> str:
     """Append the rows of every complete load to the core table by name (no replacement)."""
     fl = as_fleet(fleet)
-    lake.append(core_table(fl), windowed(log.trips(fl, log.complete_loads(fl)), fl, start, end))
+    trips = lake.staged(windowed(log.trips(fl, log.complete_loads(fl)), fl, start, end))
+    months = trips.select(month_start(fl.pickup).alias("month")).distinct().collect()
+    mark_changed(lake, fl, sorted(row["month"] for row in months))
+    lake.append(core_table(fl), trips)
     return lake.name(core_table(fl))
 
 

@@ -33,6 +33,28 @@ def vendor_activity(trips: DataFrame, fleets: tuple[str, ...] | None = (YELLOW.n
     return flag_above_mean(counts, flag=flag)
 
 
+def flags_moved_by_mean(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Vendor-days of two builds whose flag differs only because the mean over all vendor-days moved.
+
+    With the earlier mean, such a row's later count would have kept its earlier flag.
+    Rows of one build only are left out; a null vendor matches a null one.
+    """
+    old, new = before.agg(F.avg("total_trips")).scalar(), after.agg(F.avg("total_trips")).scalar()
+    earlier = before.select(
+        F.struct("vendor_id", "trip_date").alias("key"), F.col("total_trips").alias("trips_before"),
+        F.col("is_above_average").alias("above_before"), old.alias("mean_before"),
+    )
+    later = after.select(
+        F.struct("vendor_id", "trip_date").alias("later_key"), F.col("total_trips").alias("trips_after"),
+        F.col("is_above_average").alias("above_after"), new.alias("mean_after"),
+    )
+    same_flag = (F.col("trips_after") > F.col("mean_before")) == (F.col("trips_before") > F.col("mean_before"))
+    both = earlier.join(later, F.col("key").eqNullSafe(F.col("later_key")))
+    return both.where((F.col("above_before") != F.col("above_after")) & same_flag).select(
+        "key.*", "trips_before", "trips_after", "mean_before", "mean_after", "above_before", "above_after"
+    )
+
+
 def publish_gold(lake: Lakehouse, silver: DataFrame) -> None:
     """Rewrite the whole gold table: one new day moves the mean behind every flag."""
     lake.overwrite(GOLD_VENDOR_DAY, vendor_activity(silver))

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from tripmart.plans.ingest import YELLOW_CORE_FROM_PAGES_SQL, PageLog, ingest_co
 from tripmart.plans.lake import fresh_lakehouse
 from tripmart.plans.silver import publish_silver
 from tripmart.schemas import (
+    CORE_CHANGES,
     GOLD_COUNTS,
     GOLD_VENDOR_DAY,
     SILVER_MONTHS,
@@ -47,9 +50,27 @@ def refresh(lake: Lakehouse, pages: DataFrame, fleets=tuple(FLEETS), start=WINDO
     log = PageLog(pages)
     for name in fleets:
         ingest_core(lake, log, name, start, end)
-    cores = {name: lake.read(core_table(as_fleet(name))) for name in fleets}
-    refresh_silver(lake, cores, then=lambda changed: refresh_counts(lake, changed))
+    return refresh_marts(lake)
+
+
+def refresh_marts(lake: Lakehouse) -> DataFrame:
+    """Bring silver and gold up to date with the core months that loads changed; return the gold table.
+
+    Only these months of core are read. They stay on record until every layer is
+    written, so what a stopped run left undone is done by the next one.
+    """
+    lake.declare(CORE_CHANGES)
+    noted = [row.asDict() for row in lake.read(CORE_CHANGES).collect()]  # a few rows per load
+    months: dict[str, set] = {}
+    for row in noted:
+        months.setdefault(row["source"], set()).add(row["pickup_month"])
+    if months:
+        cores = {name: lake.read_months(core_table(as_fleet(name)), sorted(chosen)) for name, chosen in months.items()}
+        refresh_silver(lake, cores, then=lambda changed: refresh_counts(lake, changed), months=months)
+    lake.declare(GOLD_COUNTS)
     lake.overwrite(GOLD_VENDOR_DAY, flag_above_mean(fleet_counts(lake.read(GOLD_COUNTS))))
+    done = F.col("load_run").isin(sorted({row["load_run"] for row in noted}))
+    lake.overwrite(CORE_CHANGES, lake.staged(lake.read(CORE_CHANGES).where(~done)))
     return lake.read(GOLD_VENDOR_DAY)
 
 
@@ -154,11 +175,13 @@ def in_months(when: str, months) -> Column:
 
 
 def refresh_silver(
-    lake: Lakehouse, cores: Mapping[str, DataFrame], then: Callable[[list], None] | None = None
+    lake: Lakehouse, cores: Mapping[str, DataFrame], then: Callable[[list], None] | None = None,
+    months: Mapping[str, set[dt.date]] | None = None,
 ) -> list[tuple[str, object]]:
     """Bring silver up to date with the core frames, replacing only changed fleet-months.
 
-    Fleets that aren't given keep what they have. ``then`` gets the changed pairs
+    Fleets that aren't given keep what they have, as do months outside ``months``
+    if these are named per fleet; the frames then hold no others. ``then`` gets the changed pairs
     and updates what depends on silver; only after it are the months' fingerprints
     stored, so a run that stops before is repeated by the next one.
 
@@ -181,6 +204,9 @@ def refresh_silver(
         return changed
 
     given = F.col("source").isin([as_fleet(name).name for name in cores])
+    if months is not None:
+        named = [(F.col("source") == name) & F.col("pickup_month").isin(sorted(chosen)) for name, chosen in months.items()]
+        given = reduce(or_, named, F.lit(False))
     others = lake.staged(lake.read(SILVER_MONTHS).where(~given))
     stored = lake.read(SILVER_MONTHS).where(given)
     joined = current.alias("c").join(stored.alias("s"), ["source", "pickup_month"], "full_outer")

@@ -73,7 +73,7 @@ def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
     def n(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
 
-    return flagged.groupBy("source").agg(
+    counts = flagged.groupBy("source").agg(
         F.count(F.lit(1)).alias("core_rows"),
         n(~failed).alias("silver_rows"),
         n(failed).alias("rejected_rows"),
@@ -81,6 +81,9 @@ def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
         n(F.col("fails_passengers")).alias("fails_passengers"),
         n(F.col("fails_duration")).alias("fails_duration"),
     )
+    # A fleet whose core table is empty has a row too.
+    fleets = spark.createDataFrame([(name,) for name in FLEETS], "source string")
+    return fleets.join(counts, "source", "left").na.fill(0)
 
 
 def rejects_by_month_rule(spark: SparkSession, folder: str) -> DataFrame:

@@ -135,6 +135,31 @@ SILVER_MONTHS = TableSpec(
     comment="Fingerprint of the core rows behind each fleet and month of silver, used to refresh only changed months.",
 )
 
+CORE_CHANGES = TableSpec(
+    layer="core",
+    table="changed_months",
+    columns=(
+        ColumnSpec("source", "STRING", "Fleet whose core table a load wrote to."),
+        ColumnSpec("pickup_month", "DATE", "First day of a month that the load may have changed."),
+        ColumnSpec("load_run", "STRING", "The load that made the change."),
+    ),
+    comment="Months that loads wrote to core and that the later layers don't reflect yet.",
+)
+
+WINDOW_RUNS = TableSpec(
+    layer="core",
+    table="window_runs",
+    columns=(
+        ColumnSpec("run_id", "STRING", "One scheduled load of one window."),
+        ColumnSpec("source", "STRING", "Fleet that the run loads."),
+        ColumnSpec("window_start", "TIMESTAMP", "First pickup time of the window."),
+        ColumnSpec("window_end", "TIMESTAMP", "End of the window, exclusive."),
+        ColumnSpec("finished", "BOOLEAN", "False when the run begins, true once all layers hold its trips."),
+        ColumnSpec("recorded_at", "TIMESTAMP", "When this state was reached."),
+    ),
+    comment="Which windows the scheduled loads began and finished.",
+)
+
 GOLD_VENDOR_DAY = TableSpec(
     layer="gold",
     table="trips_by_vendor_date",
@@ -151,6 +176,32 @@ GOLD_VENDOR_DAY = TableSpec(
     sort_by=("trip_date",),
 )
 
+_RELEASE = ColumnSpec("release", "BIGINT", "Release the row belongs to.")
+
+RELEASED_TRIPS = TableSpec(
+    layer="silver",
+    table="trips_by_release",
+    columns=(*SILVER_TRIPS.columns, _RELEASE),
+    comment="Valid trips of every release; readers use the view of the published one.",
+    partition_by=("release", "source"),
+    sort_by=("pickup_datetime",),
+)
+
+RELEASED_VENDOR_DAYS = TableSpec(
+    layer="gold",
+    table="vendor_days_by_release",
+    columns=(*GOLD_VENDOR_DAY.columns, _RELEASE),
+    comment="Vendor-day mart of every release; readers use the view of the published one.",
+    partition_by=("release",),
+)
+
+RELEASES = TableSpec(
+    layer="gold",
+    table="releases",
+    columns=(_RELEASE, ColumnSpec("published", "BIGINT", "Nanoseconds at which it was published; the latest counts.")),
+    comment="Which release of silver and gold readers see.",
+)
+
 GOLD_COUNTS = TableSpec(
     layer="gold",
     table="vendor_day_counts",

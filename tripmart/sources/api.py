@@ -14,7 +14,9 @@ Options: ``url`` (an ``http(s)://`` endpoint, or a folder written by
 ``write_replay`` for offline use), ``fleet``, ``start`` and ``end`` (ISO text,
 the half-open window), ``slice_minutes`` (default 1440), ``slices`` (a JSON
 list of ``[start, end]`` pairs instead of regular slicing), ``page_size``
-(default 50000), ``pause_seconds`` (between pages, default 0),
+(default 50000), ``pause_seconds`` (between any two requests, default 0),
+``lanes`` (how many tasks share the slices and the pause; by default every slice has
+a task of its own),
 ``max_retries`` (default 3), ``timeout_seconds`` (default 60), ``token_env``
 (name of an environment variable holding the app token, so the token never
 appears in a plan or log) and ``run_id`` (any text; load and page ids derive
@@ -46,12 +48,13 @@ PAGE_LOG_SCHEMA_COLUMNS = [part.split()[0] for part in PAGE_LOG_SCHEMA.split(",
 ISO = "%Y-%m-%dT%H:%M:%S"
 
 
-class SlicePartition(InputPartition):
-    def __init__(self, index: int, start: str, end: str):
+class Lane(InputPartition):
+    """Slices that one task fetches one after another."""
+
+    def __init__(self, index: int, slices: list[tuple[str, str]]):
         super().__init__(index)
         self.index = index
-        self.start = start
-        self.end = end
+        self.slices = slices
 
 
 def _parse(text: str) -> dt.datetime:
@@ -82,6 +85,7 @@ def request_params(fleet_name: str, start: str, end: str, offset: int, limit: in
 
 def http_fetch(url: str, params: dict[str, str], token: str | None, timeout: float) -> tuple[int, str | None]:
     """One GET; returns the status and the body text, never raising on HTTP errors."""
+    import http.client
     import urllib.error
     import urllib.parse
     import urllib.request
@@ -90,11 +94,13 @@ def http_fetch(url: str, params: dict[str, str], token: str | None, timeout: flo
     if token:
         request.add_header("X-App-Token", token)
     try:
-        with urllib.request.urlopen(request, timeout=timeout) as response:
+        try:
+            response = urllib.request.urlopen(request, timeout=timeout)
+        except urllib.error.HTTPError as error:
+            response = error  # an answer too, with a status and a body
+        with response:
             return response.status, response.read().decode("utf-8", errors="replace")
-    except urllib.error.HTTPError as error:
-        return error.code, error.read().decode("utf-8", errors="replace")
-    except (urllib.error.URLError, TimeoutError, OSError) as error:
+    except (http.client.HTTPException, OSError) as error:  # no answer, or one cut off midway
         return 599, str(error)
 
 
@@ -148,8 +154,10 @@ class TripApiReader(DataSourceReader):
         else:
             self.slices = regular_slices(options["start"], options["end"], int(options.get("slice_minutes", 1440)))
 
-    def partitions(self) -> list[SlicePartition]:
-        return [SlicePartition(i, s, e) for i, (s, e) in enumerate(self.slices)]
+        self.lanes = max(1, min(int(options.get("lanes", len(self.slices))), len(self.slices)))
+
+    def partitions(self) -> list[Lane]:
+        return [Lane(i, self.slices[i :: self.lanes]) for i in range(self.lanes)]
 
     def _fetch(self, start: str, end: str, offset: int) -> tuple[int, str | None]:
         if self.url.startswith(("http://", "https://")):
@@ -157,14 +165,22 @@ class TripApiReader(DataSourceReader):
             return http_fetch(self.url, request_params(self.fleet, start, end, offset, self.page_size), token, self.timeout)
         return replay_fetch(self.url, self.fleet, start, offset, self.page_size)
 
-    def read(self, partition: SlicePartition) -> Iterator[tuple]:
-        load = f"{self.run_id}/{self.fleet}/{partition.start}/{partition.end}"
+    def read(self, partition: Lane) -> Iterator[tuple]:
+        # Each lane waits long enough for all others to send a request of theirs.
+        time.sleep(self.pause * partition.index)
+        for number, (start, end) in enumerate(partition.slices):
+            if number:
+                time.sleep(self.pause * self.lanes)
+            yield from self._slice(start, end)
+
+    def _slice(self, start: str, end: str) -> Iterator[tuple]:
+        load = f"{self.run_id}/{self.fleet}/{start}/{end}"
         load_id = _id_of(load)
-        slice_start, slice_end = _parse(partition.start), _parse(partition.end)
+        slice_start, slice_end = _parse(start), _parse(end)
         fetch_no, offset = 0, 0
         while True:
             for attempt in range(self.max_retries + 1):
-                status, body = self._fetch(partition.start, partition.end, offset)
+                status, body = self._fetch(start, end, offset)
                 fetch_no += 1
                 yield (
                     _id_of(f"{load}/{fetch_no}"), load_id, self.fleet, slice_start, slice_end,
@@ -175,16 +191,15 @@ class TripApiReader(DataSourceReader):
                     break
                 if attempt == self.max_retries:
                     raise RuntimeError(
-                        f"{self.fleet} slice {partition.start} offset {offset}: no good response "
+                        f"{self.fleet} slice {start} offset {offset}: no good response "
                         f"after {self.max_retries + 1} attempts (last status {status})"
                     )
                 # Exponential backoff, since throttled (429) and busy (503) answers come in bursts.
-                time.sleep(min(60.0, (self.pause or 1.0) * 2**attempt))
+                time.sleep(max(self.pause * self.lanes, min(60.0, (self.pause or 1.0) * 2**attempt)))
             if rows < self.page_size:
                 return
             offset += self.page_size
-            if self.pause:
-                time.sleep(self.pause)
+            time.sleep(self.pause * self.lanes)
 
 
 class TripApiSource(DataSource):
