@@ -7,6 +7,7 @@ import json
 
 import pytest
 
+from tests.replay import replayed_pages, write_replay
 from tripmart.fleets import YELLOW
 from tripmart.plans import ingest
 from tripmart.plans.lake import fresh_lakehouse
@@ -105,7 +106,7 @@ def _replay(spark, folder, objects):
     frame = spark.createDataFrame(
         [(f, s, tuple(o.get(k) for k in YELLOW.api_keys)) for f, s, o in rows], schema
     )
-    api.write_replay(frame, folder)
+    write_replay(frame, folder)
 
 
 @pytest.mark.parametrize("page_size", [1, 2, 3, 50])
@@ -114,7 +115,7 @@ def test_api_source_pages_every_row_once(spark, tmp_path, page_size):
     objects = [trip(5), trip(5, amount="11.00"), trip(5), trip(5, amount="12.00"), trip(6)]
     folder = str(tmp_path / "replay")
     _replay(spark, folder, objects)
-    pages = api.fetch_pages(spark, folder, "yellow", slices=[("2023-05-01T00:00:00", "2023-05-02T00:00:00")],
+    pages = replayed_pages(spark, folder, "yellow", slices=[("2023-05-01T00:00:00", "2023-05-02T00:00:00")],
                             page_size=page_size)
     loaded = ingest.PageLog(pages).trips(YELLOW)
     amounts = sorted(r["total_amount"] for r in loaded.collect())
@@ -141,7 +142,7 @@ def test_regular_slices_are_half_open_and_cover_the_window():
 def test_window_options_choose_the_slices(spark, tmp_path):
     folder = str(tmp_path / "replay")
     _replay(spark, folder, [trip(1), trip(2)])
-    pages = api.fetch_pages(spark, folder, "yellow", start="2023-04-30T00:00:00", end="2023-05-03T00:00:00",
+    pages = replayed_pages(spark, folder, "yellow", start="2023-04-30T00:00:00", end="2023-05-03T00:00:00",
                             slice_minutes=1440, page_size=10)
     assert pages.rdd.getNumPartitions() == 3
     rows = {r["slice_start"]: r["body"] for r in pages.collect()}

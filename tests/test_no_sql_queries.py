@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import math
 
+from tests.replay import replayed_pages, write_replay
 from tests.conftest import assert_same_bag, spark_rows
 from tripmart.fleets import FLEETS
 from tripmart.plans import ingest, reports
-from tripmart.sources.api import fetch_trip_pages
 from tripmart.sources.tables import TripTables
 
 
@@ -51,13 +51,30 @@ def test_quantiles_hold_a_rank_within_one_percent(spark, sf_dir):
             assert min(abs(p - q * n) for p in positions) <= max(1.0, 0.01 * n), (month, name)
 
 
-def test_refetching_the_log_loads_the_same_trips(spark, sf_dir):
-    refetched = ingest.PageLog(fetch_trip_pages(spark, sf_dir, page_size=300))
-    original = ingest.PageLog(TripTables(spark, sf_dir).pages())
+def same_trips(pages, want):
+    """Whether loading some pages gives the trips of a page log."""
+    got = ingest.PageLog(pages)
     for fleet in FLEETS.values():
-        got = ingest.windowed(refetched.trips(fleet), fleet)
-        want = ingest.windowed(original.trips(fleet), fleet)
-        assert_same_bag(spark_rows(got), spark_rows(want), fleet.name)
+        rows = [spark_rows(ingest.windowed(log.trips(fleet), fleet)) for log in (got, want)]
+        assert_same_bag(*rows, fleet.name)
+
+
+def test_winning_pages_load_the_same_trips(spark, sf_dir):
+    pages = TripTables(spark, sf_dir).pages()
+    won = ingest.fetch_trip_pages(spark, sf_dir)
+    assert won.columns == pages.columns and won.where("status <> 200").isEmpty()
+    assert won.count() == won.select("load_id", "page_offset").distinct().count() < pages.count()
+    same_trips(won, ingest.PageLog(pages))
+
+
+def test_paging_again_loads_the_same_trips(spark, small_dir, tmp_path):
+    log = ingest.PageLog(TripTables(spark, small_dir).pages())
+    write_replay(log.objects(log.latest_loads()), str(tmp_path / "trips"))
+    parts = []
+    for name in FLEETS:
+        slices = [(r.slice_start.isoformat(), r.slice_end.isoformat()) for r in log.latest_loads(name).collect()]
+        parts.append(replayed_pages(spark, str(tmp_path / "trips"), name, slices, page_size=300, run_id=1, lanes=5))
+    same_trips(parts[0].union(parts[1]).checkpoint(), log)
 
 
 def test_month_fingerprints_count_rows_and_ignore_order(spark, sf_dir, duck):

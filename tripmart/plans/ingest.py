@@ -266,6 +266,17 @@ def decode_trip_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fetch_trip_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages worth loading: each slice's latest complete load, one good fetch per page.
+
+    Loading them gives the same trips as loading the whole log, with failed,
+    cut-off, repeated and outdated fetches gone. Bodies stay where they are read.
+    """
+    log = _log(spark, folder)
+    won = pg.load_pages(log.chosen, log.latest_loads()).select("page_id")
+    return semi_join_checked(log.pages, won, "page_id", log.max_broadcast_rows, known_rows=log.chosen_pages).select(*log.pages.columns)
+
+
 def ingest_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Objects per chosen page with running totals and completeness, written to the audit table."""
     lake = fresh_lakehouse(spark, "audit")

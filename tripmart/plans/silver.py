@@ -171,7 +171,7 @@ def ordered_trip_page(spark: SparkSession, folder: str, offset: int = 1000, limi
     ]
     return ordered_page(
         trips.select("vendor_id", "pickup_datetime", "dropoff_datetime", "total_amount", "passenger_count"),
-        order, offset, limit,
+        order, offset, limit, when="pickup_datetime",
     )
 
 

@@ -10,8 +10,7 @@ move across a page boundary. A failed or cut-off response is logged and
 retried with an exponential backoff; after ``max_retries`` the task fails,
 and with it the job, so a partial load is never taken for a finished one.
 
-Options: ``url`` (an ``http(s)://`` endpoint, or a folder written by
-``write_replay`` for offline use), ``fleet``, ``start`` and ``end`` (ISO text,
+Options: ``url`` (an ``http(s)://`` endpoint), ``fleet``, ``start`` and ``end`` (ISO text,
 the half-open window), ``slice_minutes`` (default 1440), ``slices`` (a JSON
 list of ``[start, end]`` pairs instead of regular slicing), ``page_size``
 (default 50000), ``pause_seconds`` (between any two requests, default 0),
@@ -35,16 +34,14 @@ import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from tripmart.fleets import FLEETS, fleet as as_fleet
+from tripmart.fleets import fleet as as_fleet
 
 PAGE_LOG_SCHEMA = (
     "page_id BIGINT, load_id BIGINT, fleet STRING, slice_start TIMESTAMP, slice_end TIMESTAMP, "
     "page_offset BIGINT, page_limit INT, fetched_at TIMESTAMP, status INT, body STRING"
 )
-PAGE_LOG_SCHEMA_COLUMNS = [part.split()[0] for part in PAGE_LOG_SCHEMA.split(", ")]
 ISO = "%Y-%m-%dT%H:%M:%S"
 
 
@@ -104,23 +101,6 @@ def http_fetch(url: str, params: dict[str, str], token: str | None, timeout: flo
         return 599, str(error)
 
 
-def replay_fetch(folder: str, fleet_name: str, start: str, offset: int, limit: int) -> tuple[int, str]:
-    """Serve one page from a replay folder as the API would: ordered objects [offset, offset + limit)."""
-    fl = as_fleet(fleet_name)
-    folder = folder[len("file:"):] if folder.startswith("file:") else folder
-    path = os.path.join(folder, f"fleet={fl.name}", f"slice={start.replace(':', '')}")
-    objects = []
-    if os.path.isdir(path):
-        for name in sorted(os.listdir(path)):
-            if name.startswith("part-"):
-                with open(os.path.join(path, name), encoding="utf-8") as handle:
-                    objects += [json.loads(line) for line in handle if line.strip()]
-    keys = (fl.pickup, fl.dropoff, "vendorid", "total_amount", "passenger_count")
-    objects.sort(key=lambda o: tuple((o.get(k) is not None, o.get(k) or "") for k in keys))
-    page = [{k: v for k, v in o.items() if v is not None} for o in objects[offset:offset + limit]]
-    return 200, json.dumps(page)
-
-
 def _is_array(body: str | None) -> int | None:
     """Number of objects in a body that is a JSON array of objects, else None."""
     if body is None:
@@ -160,10 +140,8 @@ class TripApiReader(DataSourceReader):
         return [Lane(i, self.slices[i :: self.lanes]) for i in range(self.lanes)]
 
     def _fetch(self, start: str, end: str, offset: int) -> tuple[int, str | None]:
-        if self.url.startswith(("http://", "https://")):
-            token = os.environ.get(self.token_env) if self.token_env else None
-            return http_fetch(self.url, request_params(self.fleet, start, end, offset, self.page_size), token, self.timeout)
-        return replay_fetch(self.url, self.fleet, start, offset, self.page_size)
+        token = os.environ.get(self.token_env) if self.token_env else None
+        return http_fetch(self.url, request_params(self.fleet, start, end, offset, self.page_size), token, self.timeout)
 
     def read(self, partition: Lane) -> Iterator[tuple]:
         # Each lane waits long enough for all others to send a request of theirs.
@@ -218,20 +196,6 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(TripApiSource)
 
 
-def write_replay(trips: DataFrame, folder: str) -> None:
-    """Write decoded trip objects (``fleet``, ``slice_start`` and the text values) as a replay folder.
-
-    One sub-folder per fleet and slice holds the objects as JSON lines; the
-    replay transport then serves them page by page like the live API.
-    """
-    out = trips.select(
-        "fleet",
-        F.date_format("slice_start", "yyyy-MM-dd'T'HHmmss").alias("slice"),
-        F.to_json(F.col("o")).alias("value"),
-    )
-    out.write.mode("overwrite").partitionBy("fleet", "slice").text(folder)
-
-
 def fetch_pages(spark: SparkSession, url: str, fleet: str, slices: list[tuple[str, str]] | None = None,
                 start: str | None = None, end: str | None = None, **options) -> DataFrame:
     """The page log of one fleet's window fetched from the API in parallel slices.
@@ -249,40 +213,3 @@ def fetch_pages(spark: SparkSession, url: str, fleet: str, slices: list[tuple[st
     for key, value in options.items():
         reader = reader.option(key, str(value))
     return reader.load()
-
-
-def fetch_trip_pages(spark: SparkSession, folder: str, page_size: int = 1000) -> DataFrame:
-    """Re-fetch every fleet's slices of the page log through the paged source, offline.
-
-    The winning loads of the given page log are written as a replay folder that
-    answers like the API; the source then pages every slice again in parallel
-    with ``page_size`` objects per page. Loading the new page log gives the same
-    trips as loading the original one, whatever the page size.
-    """
-    from tripmart.plans.ingest import PageLog
-    from tripmart.plans.lake import fresh_lakehouse
-    from tripmart.schemas import FETCHED_PAGES
-    from tripmart.session import run_folder, use_wall_clock
-    from tripmart.sources.tables import TripTables
-
-    use_wall_clock(spark)
-    log = PageLog(TripTables(spark, folder).pages())
-    replay = f"{run_folder(spark, 'replay')}/pages"
-    # The decoded objects of every winning load, values as text, by fleet and slice.
-    write_replay(log.objects(log.latest_loads()), replay)
-    lake = fresh_lakehouse(spark, "fetch")
-    for run_id, name in enumerate(FLEETS, start=1):
-        slices = [
-            (r["s"], r["e"])
-            for r in log.latest_loads(name)
-            .select(F.date_format("slice_start", "yyyy-MM-dd'T'HH:mm:ss").alias("s"),
-                    F.date_format("slice_end", "yyyy-MM-dd'T'HH:mm:ss").alias("e"))
-            .orderBy("s")
-            .collect()
-        ]
-        if slices:
-            fetched = fetch_pages(spark, replay, name, slices=slices, page_size=page_size, run_id=run_id)
-            # Fetching is not repeatable (responses and fetch times change), so
-            # the log is written once; later reads never trigger a new fetch.
-            lake.overwrite_partition(FETCHED_PAGES, fetched, {"fleet": name})
-    return lake.read(FETCHED_PAGES).select(*PAGE_LOG_SCHEMA_COLUMNS)
