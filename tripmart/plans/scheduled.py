@@ -6,6 +6,7 @@ import datetime as dt
 import time
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,11 +61,17 @@ def load_window(lake: Lakehouse, fetch: Fetch, start: dt.datetime, end: dt.datet
     left = unfinished_windows(lake)
     _record(lake, runs, finished=False)
     store = PageStore(lake)
+    windows: dict[tuple, set[str]] = {}
     for _, name, first, last in left + runs:
+        windows.setdefault((first, last), set()).add(name)
+    for (first, last), names in windows.items():
         known = lake.staged(store.read().select("page_id"))
-        store.append(time.time_ns(), fetch(name, first, last).join(known, "page_id", "left_anti"))
-        asked = (F.col("fleet") == name) & (F.col("slice_start") < F.lit(last)) & (F.col("slice_end") > F.lit(first))
-        ingest_pickup_range(lake, PageLog(store.read().where(asked)), name, first, last)
+        fetched = reduce(DataFrame.unionByName, [fetch(name, first, last) for name in sorted(names)])
+        store.append(time.time_ns(), fetched.join(known, "page_id", "left_anti"))
+        asked = F.col("fleet").isin(sorted(names)) & (F.col("slice_start") < F.lit(last)) & (F.col("slice_end") > F.lit(first))
+        log = PageLog(store.read().where(asked))
+        for name in sorted(names):
+            ingest_pickup_range(lake, log, name, first, last)
     gold = refresh_marts(lake)
     _record(lake, left + runs, finished=True)
     return gold
