@@ -63,9 +63,8 @@ def copy_groups(documents: DataFrame, share: float = SHARE) -> DataFrame:
 def drop_exact_copies(documents: DataFrame, share: float = SHARE) -> DataFrame:
     """The documents without exact copies: of equal texts the row with the largest doc_id stays.
 
-    All columns stay, whatever their names. Texts are never shuffled: the rows to
-    drop are looked up by doc_id and digest. Null and repeated ids are treated as in
-    copy_groups.
+    All columns stay, whatever their names. The rows to drop are looked up by doc_id
+    and digest. Null and repeated ids are treated as in copy_groups.
     """
     dropped = copy_groups(documents, share).where(~F.col("kept"))
     dropped = dropped.select(F.struct("doc_id", "digest").alias("dropped")).distinct()

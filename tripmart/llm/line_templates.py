@@ -16,6 +16,8 @@ from tripmart.llm.tables import stored, table
 
 VARIABLE = "<*>"
 LAST_WORDS = 2
+#: Smaller tables are sent to every task, so that texts and passages stay where they are read.
+BROADCAST_BYTES = 32 << 20
 
 #: The space after a sentence's full stop, exclamation or question mark, which a quote or bracket may follow.
 SENTENCE_END = r""" (?<=[.!?]["')]{0,1} )"""
@@ -88,10 +90,16 @@ def _lines(texts: DataFrame, least_words: int, leading_words: int) -> DataFrame:
     return lines.withColumn("leaf", F.xxhash64("words", *ends))
 
 
+def _join(big: DataFrame, small: DataFrame, on: str | list[str], row_bytes: Column, how: str = "inner") -> DataFrame:
+    """Join with a table that is broadcast if its rows are known to take little room."""
+    size = small.agg(F.sum(row_bytes).alias("bytes")).first().bytes or 0
+    return big.join(F.broadcast(small) if size <= BROADCAST_BYTES else small, on, how)
+
+
 def _recurring(lines: DataFrame, templates: DataFrame) -> DataFrame:
     """The lines whose template an earlier text has."""
-    shared = templates.where("first is not null")
-    return lines.join(shared.drop("leaf"), "template").where("source <> first").select("doc_id", "source", "places")
+    shared = templates.where("first is not null").drop("leaf")
+    return _join(lines, shared, "template", F.lit(24)).where("source <> first").select("doc_id", "source", "places")
 
 
 def _templates(lines: DataFrame, least_texts: int = 2) -> DataFrame:
@@ -182,7 +190,7 @@ def drop_recurring_lines(documents: DataFrame, **options: float) -> DataFrame:
     found = recurring_passages(documents, **options).groupBy("doc_id", "source").agg(places)
     found = stored(found, "recurring-passages")
     rows = documents.select(F.struct(*kept).alias("row"), "doc_id", F.xxhash64("text").alias("source"))
-    rows = rows.join(found, ["doc_id", "source"], "left")
+    rows = _join(rows, found, ["doc_id", "source"], 32 + 8 * F.size("places"), "left")
     drops = F.col("places").isNotNull()
     changed = {"text": F.when(drops, _without(F.col("row.text"), F.col("places"))).otherwise(F.col("row.text"))}
     rows = rows.select("row", "places", changed["text"].alias("text"))
