@@ -186,6 +186,55 @@ def test_benchmark_passages_are_found_with_edits(spark, documents, nothing):
     assert find_passages(nothing, benchmark).count() == find_passages(rows, benchmark.limit(0)).count() == 0
 
 
+def least_edits(item: str, text: str) -> int:
+    """The fewest changed, added or missing letters that turn some part of the text into the item."""
+    costs = [0] * (len(text) + 1)
+    for row, letter in enumerate(item, 1):
+        before, costs[0] = costs[0], row
+        for i, other in enumerate(text, 1):
+            before, costs[i] = costs[i], min(before + (letter != other), costs[i] + 1, costs[i - 1] + 1)
+    return min(costs)
+
+
+def test_benchmark_search_matches_brute_force(spark):
+    chosen = random.Random(5)
+    items = [prose(200 + i, chosen.choice([1, 2, 3, 8, 15])) for i in range(20)] + [prose(200, 8), "dolor", "ß", "?!", ""]
+    texts = ["", "dolor", "the ß", "odolor"]
+    for i in range(40):
+        letters = list(chosen.choice(items))
+        for _ in range(chosen.randint(0, 5)):
+            letters.insert(chosen.randint(0, len(letters)), "x")
+        texts.append(f"{prose(300 + i, chosen.randint(0, 12))} {''.join(letters)}. {prose(400 + i, 5)}")
+
+    def plain(text: str) -> str:
+        # One sign per byte, as the search counts edits in bytes.
+        return " ".join(["", *re.findall(r"[a-z0-9\x80-\xff]+", text.lower().encode().decode("latin-1")), ""])
+
+    want = set()
+    for number, item in enumerate(map(plain, items)):
+        most = min(int(len(item) * 0.06), (len(item) - 10) // 10) if len(item) >= 24 else 0
+        for place, text in enumerate(map(plain, texts)):
+            edits = least_edits(item, text) if item.strip() else most + 1
+            if edits <= most:
+                want.add((place, number, edits))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = find_passages(rows, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in found} == want and len(found) == len(want) > 40
+    short = next(r for r in found if (r.doc_id, items[r.item_id]) == (2, "ß"))
+    assert (short.start, short.end) == (4, 5)
+
+
+def test_neighbours_of_every_length(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(12)] + [(i, [float(i), 1.0, 2.0]) for i in range(20, 23)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(2)
+    asked = spark.createDataFrame([(0, [0.0, 1.0]), (20, [20.0, 1.0, 2.0]), (50, [1.0])], vectors.schema)
+    found = sorted(map(tuple, nearest_neighbours(vectors, asked, count=3).collect()))
+    assert found == [(0, 1, 1, 1.0), (0, 2, 2, 2.0), (0, 3, 3, 3.0), (20, 1, 21, 1.0), (20, 2, 22, 2.0)]
+    assert nearest_neighbours(vectors, asked.where("vec_id = 50")).count() == 0
+    assert nearest_neighbours(vectors.limit(0), asked).count() == nearest_neighbours(vectors, asked.limit(0)).count() == 0
+
+
 def test_neighbours(spark):
     points = np.random.default_rng(1).standard_normal((300, 8))
     rows = [(i, list(map(float, p))) for i, p in enumerate(points)]

@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterator
 from functools import reduce
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ GRAM = 10  # gram_hashes puts ten letters together from eight and two
 EDIT_SHARE = 0.06
 LEAST_LENGTH = 24
 FILTER_BITS = 22
-MOST_BENCHMARK_BYTES = 1 << 25
+MOST_BENCHMARK_BYTES = 1 << 23  # an index takes up to 40 times as much while it is built
 
 #: Letters in lower case, everything between words as a space.
 PLAIN = np.array([32 if not LETTERED[b] else b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
@@ -47,11 +48,37 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return (eight[: len(data) - GRAM + 1] * factor ^ two[8:]) * factor
 
 
+class WholeTexts:
+    """Short benchmark texts, found only where a document has all their words unchanged."""
+
+    def __init__(self, items: list[tuple[object, np.ndarray]]):
+        owners: dict[str, list[object]] = {}
+        for item, text in items:
+            owners.setdefault(text.tobytes().decode("latin-1"), []).append(item)
+        self.search = ahocorasick.Automaton() if owners else None
+        for text, same in owners.items():
+            self.search.add_word(text, (len(text), same))
+        if self.search:
+            self.search.make_automaton()
+
+    def matches(self, data: np.ndarray, source: np.ndarray) -> Iterator[tuple[object, int, int, int]]:
+        """The first place of each text, like those of Passages."""
+        seen: set[int] = set()
+        found = self.search.iter(data.tobytes().decode("latin-1")) if self.search else ()
+        for last, (length, items) in found:
+            if id(items) not in seen:
+                seen.add(id(items))
+                # The spaces around the words belong to the text searched for, not to the place.
+                start, end = int(source[last - length + 2]), int(source[last - 1]) + 1
+                yield from ((item, start, end, 0) for item in items)
+
+
 class Passages:
     """An index of benchmark texts by q-gram."""
 
     def __init__(self, items: list[tuple[object, bytes]]):
         kept = [(item, normalized(text)[0]) for item, text in items]
+        self.short = WholeTexts([(item, text) for item, text in kept if 2 < len(text) < LEAST_LENGTH])
         kept = [(item, text) for item, text in kept if len(text) >= LEAST_LENGTH]
         self.items = [item for item, _ in kept]
         self.texts = [text for _, text in kept]
@@ -60,16 +87,17 @@ class Passages:
         self.edits = np.minimum(np.floor(lengths * EDIT_SHARE), (grams - 1) // GRAM).astype(np.int64)
         self.shared = grams - self.edits * GRAM
         hashes = np.concatenate([np.empty(0, np.uint64), *map(gram_hashes, self.texts)])
-        owners, places = np.repeat(np.arange(len(kept)), grams), np.concatenate([np.empty(0, int), *map(np.arange, grams)])
+        owners = np.repeat(np.arange(len(kept), dtype=np.int32), grams)
+        places = np.arange(len(hashes), dtype=np.int32) - (np.cumsum(grams) - grams).astype(np.int32)[owners]
         order = np.argsort(hashes, kind="stable")
-        self.hashes, self.owners, self.places = hashes[order], owners[order], places[order].astype(np.int64)
+        self.hashes, self.owners, self.places = hashes[order], owners[order], places[order]
         self.seen = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.seen[hashes >> np.uint64(64 - FILTER_BITS)] = True
 
     def matches(self, text: bytes) -> list[tuple[object, int, int, int]]:
         """(item, start, end, edits) of each passage in the text, in byte offsets; one place per item, the best."""
         data, source = normalized(text)
-        return self._matches(data, source, gram_hashes(data))
+        return self._matches(data, source, gram_hashes(data)) + list(self.short.matches(data, source))
 
     def _matches(self, data: np.ndarray, source: np.ndarray, grams: np.ndarray) -> list[tuple[object, int, int, int]]:
         at = np.flatnonzero(self.seen[grams >> np.uint64(64 - FILTER_BITS)])
@@ -78,7 +106,7 @@ class Passages:
         low = np.searchsorted(self.hashes, grams[at], "left")
         counts = np.searchsorted(self.hashes, grams[at], "right") - low
         hit = np.repeat(low - np.concatenate(([0], np.cumsum(counts)[:-1])), counts) + np.arange(counts.sum())
-        item, diagonal = self.owners[hit], np.repeat(at, counts) - self.places[hit] + (1 << 20)
+        item, diagonal = self.owners[hit].astype(np.int64), np.repeat(at, counts) - self.places[hit] + (1 << 20)
         band = diagonal // (self.edits[item] + 1)
         keys, shared = np.unique(np.concatenate((item << 40 | band, item << 40 | band - 1)), return_counts=True)
         best: dict[int, tuple[int, int, int]] = {}
@@ -122,9 +150,9 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark texts found in documents: doc_id, item_id, start, end (characters) and edits.
 
     Case, punctuation and spacing don't count, and a passage may differ in up to 6 %
-    of its characters. Benchmark texts of fewer than 24 characters recur by chance
-    and match nothing, as do null and empty texts. Each pair of a document row and a
-    benchmark row gives one row at most. The benchmark is read in blocks of bounded
+    of its characters; one of fewer than 22 letters and spaces is found only as it
+    is, in whole words. Null texts and those without letters or digits match nothing.
+    Each pair of a document row and a benchmark row gives one row at most. The benchmark is read in blocks of bounded
     size, and each block meets all documents.
     """
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where("text is not null")

@@ -14,6 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -70,15 +71,13 @@ class Forest:
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """vec_id and embedding (doubles) of vectors that can be compared: finite, not zero, of the usual length."""
+    """vec_id and embedding (doubles) of vectors that can be compared: finite and not zero."""
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
 
     def good(x):
         return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
 
-    rows = rows.where(F.forall("embedding", good) & F.exists("embedding", lambda x: x != 0))
-    usual = rows.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return rows.where(F.size("embedding") == (usual.size if usual else 0))
+    return rows.where(F.forall("embedding", good) & F.exists("embedding", lambda x: x != 0))
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10, enough: int = 6_000) -> DataFrame:
@@ -86,10 +85,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10,
 
     Both tables have vec_id (unique) and embedding; a vector isn't its own
     neighbour. Nearest come first, ties go to the smaller vec_id, and fewer than
-    ``count`` vectors are all returned. Vectors that are null, zero, of unusual length
-    or hold null or infinite components take no part. Each task indexes the rows it
-    holds, 20,000 at a time, and looks at ``enough`` candidates per query and index,
-    repeats between trees included. Queries go around in blocks of bounded size.
+    ``count`` vectors are all returned. Vectors that are null, zero or hold
+    null or infinite components take no part; a query meets the vectors of its own
+    length. Each task indexes the rows it holds, 20,000 at a time, and looks at
+    ``enough`` candidates per query and index, repeats between trees included. Queries
+    go around in blocks of bounded size.
     """
     rows, asked = usable(vectors), usable(queries)
     blocks = math.ceil((asked.count() + 1) / QUERIES_PER_BLOCK)
@@ -102,38 +102,46 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10,
     return ranked.where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+def _by_length(rows: list[pa.RecordBatch]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """The ids and vectors of some rows, one matrix for each length of vector."""
+    if not rows:
+        return {}
+    table = pa.Table.from_batches(rows).combine_chunks()
+    lengths = pc.list_value_length(table["embedding"])
+    matrices = {}
+    for length in lengths.unique().to_pylist():
+        same = table.filter(pc.equal(lengths, length)).combine_chunks()
+        values = pc.list_flatten(same["embedding"]).to_numpy()
+        matrices[length] = same["vec_id"].to_numpy(), values.reshape(len(same), length)
+    return matrices
 
 
 def _search(rows: DataFrame, queries: DataFrame, count: int, enough: int) -> DataFrame:
-    asked = queries.toArrow().combine_chunks()
-    ids = asked.column("vec_id").to_numpy()
-    points = _matrix(asked.column("embedding").combine_chunks()) if len(ids) else np.empty((0, 0))
-    shared = rows.sparkSession.sparkContext.broadcast((ids, points))
-
-    def answer(block: list[pa.RecordBatch]) -> pa.RecordBatch:
-        ids, points = shared.value
-        own = np.concatenate([batch.column("vec_id").to_numpy() for batch in block])
-        forest = Forest(np.concatenate([_matrix(batch.column("embedding")) for batch in block]))
-        out = []
-        for query, (found, distance) in zip(ids, forest.nearest(points, enough)):
-            found, distance = found[own[found] != query], distance[own[found] != query]
-            best = np.lexsort((own[found], distance))[:count]
-            out.append((np.full(len(best), query), own[found][best], distance[best]))
-        columns = [np.concatenate(column) for column in zip(*out)]
-        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["query_id", "vec_id", "score"])
+    shared = rows.sparkSession.sparkContext.broadcast(_by_length(queries.toArrow().to_batches()))
+
+    def answer(block: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for length, (own, vectors) in _by_length(block).items():
+            if length not in shared.value:
+                continue
+            ids, points = shared.value[length]
+            out = []
+            for query, (found, distance) in zip(ids, Forest(vectors).nearest(points, enough)):
+                found, distance = found[own[found] != query], distance[own[found] != query]
+                best = np.lexsort((own[found], distance))[:count]
+                out.append((np.full(len(best), query), own[found][best], distance[best]))
+            columns = [np.concatenate(column) for column in zip(*out)]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["query_id", "vec_id", "score"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
-            if len(batch) and len(shared.value[0]):
+            if len(batch) and shared.value:
                 waiting.append(batch)
             if sum(map(len, waiting)) >= ROWS_PER_FOREST:
-                yield answer(waiting)
+                yield from answer(waiting)
                 waiting = []
         if waiting:
-            yield answer(waiting)
+            yield from answer(waiting)
 
     return rows.mapInArrow(search, "query_id long, vec_id long, score double")
 
