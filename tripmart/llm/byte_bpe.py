@@ -211,8 +211,8 @@ def encode_documents(documents: DataFrame, rank_file: str) -> DataFrame:
             )
 
     coded = F.arrow_udf(encode, "ids array<int>, decoded binary")
-    kept = documents.drop("ids", "decoded")
-    return kept.withColumn("_coded", coded(F.col("text").cast("string"))).select(*kept.columns, "_coded.*")
+    row = F.struct("*").alias("row")
+    return documents.drop("ids", "decoded").select(row, coded(F.col("text").cast("string")).alias("coded")).select("row.*", "coded.*")
 
 
 def default_rank_file() -> str:
