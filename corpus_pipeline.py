@@ -6,6 +6,7 @@ Each stage takes (spark, docs, folder) and returns the documents that it keeps.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.llm import toxicity
 from tripmart.llm.byte_bpe import default_rank_file, encode_documents
@@ -18,7 +19,8 @@ from tripmart.llm.tables import stored, table, without
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that are likelier toxic than not."""
     model = toxicity.fit(docs, table(spark, folder, "labels"))
-    return toxicity.with_score(docs, model, "_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    score = max(docs.columns, key=len) + "_toxicity"  # longer than every name that docs has
+    return toxicity.with_score(docs, model, score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
