@@ -43,49 +43,56 @@ def _pieces(text: Column) -> Column:
 
 
 def _sentences(text: Column) -> Column:
-    """The text's sentences that aren't blank, each with its place and its number of words."""
+    """The text's sentences that aren't blank, each with its number of words and its place."""
 
     def described(piece: Column, place: Column) -> Column:
         plain = F.trim(piece.text)
-        return F.struct(plain.alias("text"), _word_count(plain).alias("words"), F.array(place).alias("places"))
+        return F.struct(plain.alias("text"), _word_count(plain).alias("words"), place.alias("place"))
 
     return F.filter(F.transform(_pieces(text), described), lambda sentence: sentence.text != "")
 
 
+def _spans(words: Column, least_words: int) -> Column:
+    """Which sentences make a passage, from the words that each has: first * least_words + how many more.
+
+    One of enough words is a passage; a shorter one makes one with those after it, and one
+    with those before it, that it takes. Each has a word at least, so fewer than least_words follow.
+    """
+
+    def others(count: Column, i: Column, step: int) -> Column:
+        found = F.when(count >= least_words, 0)
+        for far in range(1, least_words):
+            count = count + F.get(words, i + step * far)
+            found = found.when(count >= least_words, far)
+        return found
+
+    after = F.transform(words, lambda count, i: i * least_words + others(count, i, 1))
+    before = F.transform(words, lambda count, i: i * least_words - others(count, i, -1) * (least_words - 1))
+    return F.array_compact(F.array_distinct(F.concat(after, before)))
+
+
 def _passages(text: Column, least_words: int) -> Column:
     """Every sentence of enough words; a shorter one with those after it, and with those before it, that it takes."""
 
-    def joined(first: Column, second: Column) -> Column:
-        return F.struct(
-            F.concat_ws(" ", first.text, second.text).alias("text"),
-            (first.words + second.words).alias("words"),
-            F.concat(first.places, second.places).alias("places"),
-        )
-
-    def around(sentences: Column) -> Column:
-        def of(i: Column) -> Column:
-            sentence = F.get(sentences, i)
-            # Each of the others has a word at least.
-            most = least_words - sentence.words
-            after = F.slice(sentences, i + 2, most)
-            before = F.reverse(F.slice(sentences, F.greatest(i + 1 - most, F.lit(1)), F.least(i, most)))
-            forward = F.aggregate(after, sentence, lambda a, b: F.when(a.words < least_words, joined(a, b)).otherwise(a))
-            backward = F.aggregate(before, sentence, lambda a, b: F.when(a.words < least_words, joined(b, a)).otherwise(a))
-            return F.array(forward, backward)
-
-        long = F.filter(sentences, lambda sentence: sentence.words >= least_words)
-        places = F.transform(sentences, lambda sentence, i: F.when(sentence.words < least_words, i))
-        short = F.flatten(F.transform(F.array_compact(places), of))
-        return F.concat(long, F.filter(short, lambda passage: passage.words >= least_words))
-
-    # As the only element of an array, the sentences are worked out once instead of at each use.
-    return F.flatten(F.transform(F.array(_sentences(text)), around))
+    def of(all_of: Column) -> Column:
+        def passage(span: Column) -> Column:
+            first, length = F.call_function("div", span, F.lit(least_words)).cast("int") + 1, span % least_words + 1
+            return F.struct(
+                F.array_join(F.slice(all_of.text, first, length), " ").alias("text"),
+                F.slice(all_of.place, first, length).alias("places"),
+            )
+
+        return F.transform(_spans(all_of.words, least_words), passage)
+
+    # As the only element of an array, a value is worked out once instead of at each use.
+    columns = F.transform(F.array(_sentences(text)), lambda s: F.struct(s.text.alias("text"), s.words.alias("words"), s.place.alias("place")))
+    return F.flatten(F.transform(columns, of))
 
 
 def _lines(texts: DataFrame, least_words: int, leading_words: int) -> DataFrame:
     """Every passage with its leaf in the tree, words with digits taken as variable."""
     lines = texts.select("doc_id", "source", F.inline(_passages(F.col("text"), least_words)))
-    lines = lines.withColumn("text", _fixed(F.col("text")))
+    lines = lines.withColumns({"text": _fixed(F.col("text")), "words": _word_count(F.col("text"))})
     ends = F.substring_index("text", " ", leading_words), F.substring_index("text", " ", -LAST_WORDS)
     return lines.withColumn("leaf", F.xxhash64("words", *ends))
 
@@ -135,20 +142,18 @@ def recurring_passages(
     and empty texts have no passages; one that only recurs within a text isn't returned.
     """
     texts = documents.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("source"), "text")
-    lines = _lines(texts, least_words, leading_words)
-    lines = stored(lines.select("doc_id", "source", "places", "leaf", F.xxhash64("text").alias("template")), "passages")
+    lines = _lines(texts, least_words, leading_words).withColumn("template", F.xxhash64("text"))
+    lines = stored(lines, "passages")
     templates = stored(_templates(lines), "templates")
     found = _recurring(lines, templates)
 
-    # Only leaves with many templates can hold variable words, so only their texts are cut again.
+    # Only leaves with many templates can hold variable words.
     full = templates.groupBy("leaf").count().where(F.col("count") >= many_values).select("leaf")
     full = stored(full, "full-leaves")
     if full.isEmpty():
         return found
-    holders = stored(lines.join(full, "leaf", "left_semi").select("doc_id", "source").distinct(), "texts-in-full-leaves")
-    again = _lines(texts.join(holders, ["doc_id", "source"], "left_semi"), least_words, leading_words)
-    again = stored(again.join(full, "leaf", "left_semi"), "passages-in-full-leaves")
-    varied = stored(_with_variable_words(again, many_values, agreement), "passages-with-variable-words")
+    lines = _join(lines, full, "leaf", F.lit(8), "left_semi")
+    varied = stored(_with_variable_words(lines, many_values, agreement), "passages-with-variable-words")
     return found.union(_recurring(varied, _templates(varied, many_values)))
 
 
