@@ -143,7 +143,7 @@ def recurring_passages(
     """
     texts = documents.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("source"), "text")
     lines = _lines(texts, least_words, leading_words).withColumn("template", F.xxhash64("text"))
-    lines = stored(lines, "passages")
+    lines = stored(lines, "passages", compression="zstd")
     templates = stored(_templates(lines), "templates")
     found = _recurring(lines, templates)
 

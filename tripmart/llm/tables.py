@@ -16,14 +16,14 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(frame: DataFrame, label: str) -> DataFrame:
+def stored(frame: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write a frame to a new table in the shared folder and read it back.
 
     Later steps read the files instead of repeating the work, also after an
-    executor is lost.
+    executor is lost. zstd makes tables that hold much text smaller.
     """
     path = run_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
