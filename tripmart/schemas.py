@@ -219,6 +219,20 @@ GOLD_COUNTS = TableSpec(
     month_of="trip_date",
 )
 
+VENDOR_DAY_HISTORY = TableSpec(
+    layer="gold",
+    table="vendor_day_history",
+    columns=(
+        ColumnSpec("vendor_id", "STRING", "Code of the technology provider; null groups trips with no vendor."),
+        ColumnSpec("trip_date", "DATE", "Calendar date the trips started."),
+        ColumnSpec("valid_from", "TIMESTAMP", "Fetch time from which the count held."),
+        ColumnSpec("valid_to", "TIMESTAMP", "Fetch time at which it changed, exclusive; null if it still holds."),
+        ColumnSpec("total_trips", "INT", "Valid trips of the vendor and date in that period."),
+    ),
+    comment="Yellow fleet trips per vendor and pickup date, with every earlier count and when it held.",
+    sort_by=("trip_date",),
+)
+
 LOAD_AUDIT = TableSpec(
     layer="core",
     table="load_audit",
