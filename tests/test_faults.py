@@ -53,6 +53,13 @@ def test_row_count_an_exact_multiple_of_the_page_size(spark):
     assert trips_of(spark, fetches).count() == 4
 
 
+def test_repeats_at_page_boundaries_are_found_beside_an_empty_page(spark, tmp_path):
+    fetches = [fetch(1, 10, 0, 2, [trip(1), trip(2)]), fetch(2, 10, 2, 2, [trip(2), trip(3)]), fetch(3, 10, 4, 2, [])]
+    page_log(spark, fetches).write.parquet(f"{tmp_path}/trip_pages.parquet")
+    found = ingest.page_boundary_repeats(spark, str(tmp_path)).collect()
+    assert [tuple(row) for row in found] == [(10, 2, "yellow")]
+
+
 def test_key_missing_from_a_whole_page_reads_as_null(spark):
     out = trips_of(spark, [fetch(1, 10, 0, 50, [trip(1, passenger_count=None), trip(2, passenger_count=None)])])
     assert [r["passenger_count"] for r in out.collect()] == [None, None]
