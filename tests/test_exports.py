@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import check_against_sql
+from tests.conftest import assert_same_bag, check_against_sql, spark_rows
 from tripmart.fleets import YELLOW
 from tripmart.operators.normalize import ParseError, normalize_export
 from tripmart.plans import exports
+from tripmart.sources.tables import read_csv_export
 
 
 @pytest.mark.parametrize(
@@ -82,3 +83,22 @@ def test_strict_load_rejects_decimal_passenger_count(spark):
              "tpep_dropoff_datetime": "05/01/2023 12:20:00 AM", "passenger_count": "1.0", "total_amount": "1"}]
     with pytest.raises(ParseError, match="passenger_count"):
         normalize_export(_raw(spark, rows), YELLOW, strict=True)
+
+
+@pytest.mark.parametrize("quote_all", [True, False])
+def test_tasks_share_a_file_whose_fields_hold_line_breaks(spark, tmp_path, quote_all):
+    # Made-up field texts for the test.
+    texts = ["a\nb", 'say ""hi""\n', "\n\n", ' "x",\n"y" ', "1,234.50", "back\\slash", "a\r\nb", "plain", None]
+    rows = [tuple(texts[(i * 7 + j * (i % 5 + 1)) % len(texts)] for j in range(len(YELLOW.export_columns))) for i in range(60)]
+    frame = spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in YELLOW.export_columns))
+    frame.coalesce(1).write.options(
+        header=True, escape='"', quoteAll=quote_all, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(f"{tmp_path}/export")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        found = read_csv_export(spark, f"{tmp_path}/export", YELLOW)
+        assert found.rdd.getNumPartitions() > 4
+        assert_same_bag(spark_rows(found), rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from tripmart.fleets import Fleet, fleet as as_fleet
 from tripmart.session import use_wall_clock
+from tripmart.sources.csv_records import csv_records
 
 
 class TripTables:
@@ -36,22 +37,28 @@ def read_csv_export(spark: SparkSession, path: str, fleet: Fleet | str, line_bre
     """Read a yearly CSV export with its header, every column as text; empty fields are null.
 
     path is a file or a folder of files that each have a header. Columns are found
-    by name, so files may order them differently. Quoted fields may hold line
-    breaks, which is why one task reads a whole file; without ``line_breaks``, for
-    exports that have none in their fields, several tasks share a large file.
+    by name, so files may order them differently. Lines end in a line feed, with or
+    without a carriage return. Quoted fields may hold line breaks; ``line_breaks=False``,
+    for exports that have none in their fields, saves a pass over the files. Several
+    tasks share a large file either way.
     """
-    reader = spark.read.options(
-        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    options = dict(escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    reader = spark.read.options(header=True, **options)
     files: dict[tuple[str, ...], list[str]] = {}
     for file in spark.read.text(path).inputFiles():
         files.setdefault(tuple(reader.csv(file).columns), []).append(file)
     columns = as_fleet(fleet).export_columns
-    parts = [
-        reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in header]))
-        .option("multiLine", line_breaks)
-        .csv(same)
-        .select(*(F.nullif(F.col(name), F.lit("")).alias(name) for name in columns))
-        for header, same in files.items()
-    ]
+    parts = []
+    for header, same in files.items():
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in header])
+        if line_breaks:
+            fields = F.from_csv("record", _ddl(schema), {k: str(v) for k, v in options.items()} | {"multiLine": "true", "lineSep": "\n"})
+            rows = csv_records(spark, same).select(fields.alias("fields")).select("fields.*")
+        else:
+            rows = reader.schema(schema).csv(same)
+        parts.append(rows.select(*(F.nullif(F.col(name), F.lit("")).alias(name) for name in columns)))
     return reduce(DataFrame.unionByName, parts)
+
+
+def _ddl(schema: T.StructType) -> str:
+    return ", ".join("`" + field.name.replace("`", "``") + "` string" for field in schema)
