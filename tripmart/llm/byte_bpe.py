@@ -10,11 +10,10 @@ remembers which neighbours fit.
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import pyarrow as pa
@@ -181,15 +180,19 @@ def read_ranks(content: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(str.split, content.splitlines())}
 
 
-_codecs: dict[str, Codec] = {}
+class RankFile:
+    """The text of a rank file, with the codec that is built from it when first asked for.
 
+    As a broadcast value it lives in a worker just as long as tasks encode, and the
+    codec, which takes some 100 MB with what it remembers, goes with it.
+    """
+
+    def __init__(self, content: str):
+        self.content = content
 
-def codec(content: str) -> Codec:
-    """The codec of a rank file's text, built once per process."""
-    key = hashlib.sha256(content.encode()).hexdigest()
-    if key not in _codecs:
-        _codecs[key] = Codec(read_ranks(content))
-    return _codecs[key]
+    @cached_property
+    def codec(self) -> Codec:
+        return Codec(read_ranks(self.content))
 
 
 def encode_documents(documents: DataFrame, rank_file: str) -> DataFrame:
@@ -200,10 +203,10 @@ def encode_documents(documents: DataFrame, rank_file: str) -> DataFrame:
     rows stay as they are, except for columns named ids or decoded, which are replaced.
     """
     with open(rank_file, encoding="ascii") as file:
-        content = documents.sparkSession.sparkContext.broadcast(file.read())
+        ranks = documents.sparkSession.sparkContext.broadcast(RankFile(file.read()))
 
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = codec(content.value)
+        bpe = ranks.value.codec
         for batch in texts:
             ids = [bpe.encode(text.as_py() or "") for text in batch]
             yield pa.StructArray.from_arrays(
