@@ -8,16 +8,18 @@ from __future__ import annotations
 import pickle
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from tripmart.llm import quality, toxicity
 from tripmart.llm.byte_bpe import PIECES, default_rank_file, encode_documents, read_ranks
 from tripmart.llm.decontaminate import find_passages
-from tripmart.llm.jaccard_join import similar_groups
+from tripmart.llm.jaccard_join import _similar_pairs, similar_groups
 from tripmart.llm.line_templates import drop_recurring_lines
 from tripmart.llm.nearest import Forest, nearest_neighbours
 from tripmart.llm.secret_scan import find_secrets
@@ -176,6 +178,20 @@ def test_near_duplicates_match_brute_force(spark, words, percent):
     assert got == {i: (len(sets[i]), root[i]) for i in range(len(texts))}
 
 
+def test_long_batches_of_pairs_are_compared_in_little_memory():
+    text, other = prose(1, 4_000), prose(2, 4_000)
+    rows = [list(range(2_000)), list(range(2_000)), [text] * 2_000, [text, other] * 1_000]
+    batch = pa.RecordBatch.from_arrays([*map(pa.array, rows)], ["a", "b", "text_a", "text_b"])
+    tracemalloc.start()
+    try:
+        found = pa.Table.from_batches(_similar_pairs(iter([batch]), words=5, percent=80))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.column("a").to_pylist() == list(range(0, 2_000, 2))
+    assert peak < batch.nbytes  # the texts alone would take as much if all were copied at once
+
+
 def test_benchmark_passages_are_found_with_edits(spark, documents, nothing):
     item = prose(77, 30)
     edited = item.upper().replace("DOLOR", "DOLAR", 1).replace(" ", ",  ", 2)

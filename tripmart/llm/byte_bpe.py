@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.llm.hashing import text_batches
 from tripmart.llm.tables import table
 
 #: How text is split into pieces that are encoded on their own; \s is Unicode's White_Space.
@@ -205,13 +206,14 @@ def encode_documents(documents: DataFrame, rank_file: str) -> DataFrame:
     with open(rank_file, encoding="ascii") as file:
         ranks = documents.sparkSession.sparkContext.broadcast(RankFile(file.read()))
 
-    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = ranks.value.codec
-        for batch in texts:
-            ids = [bpe.encode(text.as_py() or "") for text in batch]
-            yield pa.StructArray.from_arrays(
-                [pa.array(ids, pa.list_(pa.int32())), pa.array(map(bpe.decode, ids), pa.binary())], ["ids", "decoded"]
-            )
+        for column in columns:
+            for _, _, texts in text_batches(column):  # the ids of a whole column would take many times its size
+                ids = [bpe.encode(text.decode()) for text in texts]
+                yield pa.StructArray.from_arrays(
+                    [pa.array(ids, pa.list_(pa.int32())), pa.array(map(bpe.decode, ids), pa.binary())], ["ids", "decoded"]
+                )
 
     coded = F.arrow_udf(encode, "ids array<int>, decoded binary")
     row = F.struct("*").alias("row")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.hashing import LETTERED, batches
+from tripmart.llm.hashing import LETTERED, text_batches
 from tripmart.llm.tables import table
 
 GRAM = 10  # gram_hashes puts ten letters together from eight and two
@@ -173,10 +173,9 @@ def _found(documents: DataFrame, items: DataFrame) -> DataFrame:
 
     def find(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            texts = batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist()
             owners, found = [], []
-            for first, last in batches(texts):
-                for i, text in enumerate(texts[first:last], first):
+            for first, _, texts in text_batches(batch.column("text")):
+                for i, text in enumerate(texts, first):
                     for item_id, start, end, edits in passages.value.matches(text):
                         before = len(text[:start].decode("utf-8", "ignore"))
                         length = len(text[start:end].decode("utf-8", "ignore"))

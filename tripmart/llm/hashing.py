@@ -6,10 +6,13 @@ is a few array operations per batch whatever the number of words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
@@ -91,11 +94,29 @@ def word_hashes(texts: list[bytes], lower: bool = True, kinds: np.ndarray = SPAC
 
 def batches(texts: list[bytes], most_bytes: int = 1 << 20, most_texts: int = 2048):
     """Cut a list of texts into ranges (first, last) within both limits, one text at least."""
-    first = size = 0
-    for last, text in enumerate(texts):
-        if last > first and (size + len(text) > most_bytes or last - first == most_texts):
+    return _ranges([len(text) for text in texts], most_bytes, most_texts)
+
+
+def text_batches(
+    *columns: pa.Array, most_bytes: int = 1 << 20, most_texts: int = 2048
+) -> Iterator[tuple[int, int, *tuple[list[bytes], ...]]]:
+    """Ranges (first, last) as from batches, each with its texts in UTF-8, one list per column.
+
+    Null counts as empty. The texts of several columns count together. Only one
+    range at a time is copied out of the columns, however long they are.
+    """
+    columns = [column.cast(pa.binary()) for column in columns]
+    sizes = sum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False) for column in columns)
+    for first, last in _ranges(sizes.tolist(), most_bytes, most_texts):
+        yield first, last, *(column[first:last].fill_null(b"").to_pylist() for column in columns)
+
+
+def _ranges(sizes: list[int], most_bytes: int, most_texts: int) -> Iterator[tuple[int, int]]:
+    first = total = 0
+    for last, size in enumerate(sizes):
+        if last > first and (total + size > most_bytes or last - first == most_texts):
             yield first, last
-            first, size = last, 0
-        size += len(text) + 1
-    if first < len(texts):
-        yield first, len(texts)
+            first, total = last, 0
+        total += size + 1
+    if first < len(sizes):
+        yield first, len(sizes)

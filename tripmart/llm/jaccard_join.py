@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import components
-from tripmart.llm.hashing import batches, mixed, word_hashes
+from tripmart.llm.hashing import mixed, text_batches, word_hashes
 from tripmart.llm.tables import stored, table
 from tripmart.operators.joins import semi_join_checked
 
@@ -29,6 +29,8 @@ HASH_BITS = 53
 HASH_MASK = np.uint64((1 << HASH_BITS) - 1)
 MAX_BROADCAST_ROWS = 2_000_000
 BLOCK_ROWS = 4096
+#: Bytes of text hashed at once; several 64-bit numbers per byte are kept for it.
+TEXT_BYTES = 1 << 18
 LEADERS = 256
 
 
@@ -158,9 +160,8 @@ def _shingle_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
     def describe(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in rows:
-            texts = batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist()
-            for first, last in batches(texts):
-                values, starts = shingles(texts[first:last], words)
+            for first, last, texts in text_batches(batch.column("text"), most_bytes=TEXT_BYTES):
+                values, starts = shingles(texts, words)
                 sizes, nodes, sketches, keys = np.diff(starts), [], [], []
                 for i in range(last - first):
                     own = values[starts[i] : starts[i + 1]]
@@ -228,21 +229,22 @@ def _linked(pairs: DataFrame, known: DataFrame, documents: DataFrame, words: int
     ).join(wanted, "doc_id")
     texts = texts.select("node", "text")
     sides = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return sides.mapInArrow(partial(_similar_pairs, words=words, percent=percent), "a long, b long")
 
-    def compare(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            left, right = (batch.column(c).cast(pa.binary()).to_pylist() for c in ("text_a", "text_b"))
-            same = np.zeros(len(left), dtype=bool)
-            for first, last in batches([a + b for a, b in zip(left, right)], most_texts=1024):
-                values, starts = shingles(left[first:last] + right[first:last], words)
-                for i in range(last - first):
-                    j = i + last - first
-                    a, b = values[starts[i] : starts[i + 1]], values[starts[j] : starts[j + 1]]
-                    common = len(np.intersect1d(a, b, assume_unique=True))
-                    same[first + i] = 100 * common >= percent * (len(a) + len(b) - common)
-            yield batch.select(["a", "b"]).filter(pa.array(same))
 
-    return sides.mapInArrow(compare, "a long, b long")
+def _similar_pairs(rows: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs (a, b) whose texts, text_a and text_b, share enough shingles."""
+    for batch in rows:
+        same = np.zeros(len(batch), dtype=bool)
+        texts = (batch.column(c) for c in ("text_a", "text_b"))
+        for first, last, left, right in text_batches(*texts, most_bytes=TEXT_BYTES, most_texts=1024):
+            values, starts = shingles(left + right, words)
+            for i in range(last - first):
+                j = i + last - first
+                a, b = values[starts[i] : starts[i + 1]], values[starts[j] : starts[j + 1]]
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                same[first + i] = 100 * common >= percent * (len(a) + len(b) - common)
+        yield batch.select(["a", "b"]).filter(pa.array(same))
 
 
 def folded(sketches: Sequence[bytes]) -> np.ndarray:

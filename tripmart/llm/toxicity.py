@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.calibration import logistic_curve
-from tripmart.llm.hashing import LETTERED, batches, mixed
+from tripmart.llm.hashing import LETTERED, mixed, text_batches
 from tripmart.llm.tables import held_out, sampled, table, training_rows
 
 DISCOUNT = 0.75
@@ -111,9 +111,8 @@ def document_frequencies(documents: DataFrame, known: KnownStrings) -> tuple[np.
         table, every = shared.value, 0
         total = np.zeros(len(table.keys), dtype=np.int64)
         for batch in rows:
-            texts = batch.column(0).cast(pa.binary()).fill_null(b"").to_pylist()
-            for first, last in batches(texts):
-                keys, starts = string_keys(texts[first:last])
+            for _, _, texts in text_batches(batch.column(0)):
+                keys, starts = string_keys(texts)
                 distinct = np.concatenate([np.unique(keys[a:b]) for a, b in zip(starts[:-1], starts[1:])])
                 every += len(distinct)
                 total += np.bincount(table.slots(distinct), minlength=len(total))
@@ -135,10 +134,9 @@ def class_counts(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            texts = batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist()
             labels = batch.column("label").to_numpy()
-            for first, last in batches(texts):
-                keys, starts = string_keys(texts[first:last])
+            for first, last, texts in text_batches(batch.column("text")):
+                keys, starts = string_keys(texts)
                 toxic = np.repeat(labels[first:last], np.diff(starts))
                 distinct, place = np.unique(keys, return_inverse=True)
                 counts = [np.bincount(place[toxic == label], minlength=len(distinct)) for label in (0, 1)]
@@ -183,8 +181,7 @@ def _strength(documents: DataFrame, model: ClassModels) -> Column:
 
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            texts = column.cast(pa.binary()).fill_null(b"").to_pylist()
-            found = [shared.value.strongest(texts[first:last]) for first, last in batches(texts)]
+            found = [shared.value.strongest(texts) for _, _, texts in text_batches(column)]
             yield pa.array(np.concatenate([np.empty(0), *found]))
 
     return F.arrow_udf(score, "double")(F.col("text").cast("string"))
